@@ -110,19 +110,25 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
     }
 
 
-def quarantine_pages(wh: Warehouse, pages: DataFrame, run_dir: str) -> int:
-    """Keep malformed pages and rejected items in their own tables; return rejected items.
+def parse_landed(wh: Warehouse, pages: DataFrame, run_dir: str) -> tuple[DataFrame, int]:
+    """Parse every landed page once; quarantine what cannot load.
 
-    Each run writes its own folder under ``quarantine/``, overwritten if the
-    same run is repeated, so a replay never doubles the quarantine.
+    Malformed pages and rejected items go to their own tables under
+    ``quarantine/`` (one folder per run, overwritten if the run repeats, so
+    a replay never doubles them). Returns the staged usable items and the
+    number of rejected items.
     """
     run = run_dir.rstrip("/").rsplit("/", 1)[-1]
-    bad = landing.page_status(pages).where(F.col("status") == "malformed").select("batch", "page", "fetched_at", "body")
-    bad.write.mode("overwrite").parquet(f"{wh.root}/quarantine/malformed_pages/run={run}")
-    rejected = landing.rejected_play_items(pages)
-    path = f"{wh.root}/quarantine/rejected_items/run={run}"
-    rejected.write.mode("overwrite").parquet(path)
-    return wh.spark.read.schema(rejected.schema).parquet(path).count()
+    parsed = landing.page_status(landing.spread(pages)).select(
+        "batch", "page", "fetched_at", "status",
+        F.when(F.col("status") == "malformed", F.col("body")).alias("body"), "_items")
+    parsed = stage(parsed, f"{run_dir}/pages", wh)
+    parsed.where(F.col("status") == "malformed").select("batch", "page", "fetched_at", "body") \
+        .write.mode("overwrite").parquet(f"{wh.root}/quarantine/malformed_pages/run={run}")
+    items = stage(landing.explode_items(parsed), f"{run_dir}/all_items", wh)
+    bad = landing.rejected(items)
+    bad.write.mode("overwrite").parquet(f"{wh.root}/quarantine/rejected_items/run={run}")
+    return landing.usable(items), bad.count()
 
 
 def ingest_increment(wh: Warehouse, pages: DataFrame, info: DataFrame, run_dir: str,
@@ -135,9 +141,8 @@ def ingest_increment(wh: Warehouse, pages: DataFrame, info: DataFrame, run_dir:
     """
     if from_ts == USE_HIGH_WATER_MARK:
         from_ts = ing.high_water_mark(wh.read("scrobbles")).first()[0]
-    rejected = quarantine_pages(wh, pages, run_dir)
-    items = ing.select_increment(landing.normalized_plays(pages), from_ts, to_ts)
-    counts = load_items(wh, items, info, run_dir)
+    items, rejected = parse_landed(wh, pages, run_dir)
+    counts = load_items(wh, ing.select_increment(items, from_ts, to_ts), info, run_dir)
     counts["items_rejected"] = rejected
     return wh.spark.createDataFrame([tuple(counts[f.name] for f in LOAD_COUNTS.fields)], LOAD_COUNTS)
 

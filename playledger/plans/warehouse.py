@@ -117,12 +117,12 @@ class Warehouse:
         w = df.write
         parts = PARTITIONS.get(table)
         if parts:
-            # Cluster rows by month to keep files per month few, but spread each
-            # month over several tasks so that a month holding most of the
-            # rows does not land in one writer.
+            # Range-partition on (month, timestamp): each writer task holds a
+            # contiguous time range, so a month is written as one or a few
+            # files, while the sampled range bounds split a month holding
+            # most of the rows across several tasks.
             spread = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-            df = df.repartition(spread, *[F.col(c) for c in parts], salt)
+            df = df.repartitionByRange(spread, *[F.col(c) for c in parts], F.col("timestamp"))
             w = df.write.partitionBy(*parts)
         return w
 

@@ -85,9 +85,13 @@ def page_items(pages: DataFrame) -> DataFrame:
     Fields are chosen first and trimmed after, so a blank ``name`` is not
     replaced by ``#text``.
     """
+    return explode_items(page_status(pages))
+
+
+def explode_items(parsed: DataFrame) -> DataFrame:
+    """``page_items`` for pages already run through ``page_status``."""
     exploded = (
-        page_status(pages)
-        .where(F.col("_items").isNotNull())
+        parsed.where(F.col("_items").isNotNull())
         .select("batch", "page", "fetched_at", F.posexplode("_items").alias("pos", "item"))
     )
     artist = (
@@ -123,22 +127,42 @@ def page_items(pages: DataFrame) -> DataFrame:
     return fields.withColumn("reason", reason).drop("_bad_ts")
 
 
+ITEM_COLUMNS = ["batch", "page", "pos", "fetched_at", "artist", "track", "album", "timestamp", "is_loved"]
+
+
+def usable(items: DataFrame) -> DataFrame:
+    """Items of ``page_items`` that become plays, with the normalized columns."""
+    return items.where(~F.col("now_playing") & F.col("reason").isNull()).select(*ITEM_COLUMNS)
+
+
+def rejected(items: DataFrame) -> DataFrame:
+    """Items of ``page_items`` that cannot become plays (now-playing aside)."""
+    return items.where(~F.col("now_playing") & F.col("reason").isNotNull()).select(
+        "batch", "page", "pos", "fetched_at", "reason")
+
+
 def normalized_plays(pages: DataFrame) -> DataFrame:
     """Usable play items: batch, page, pos, fetched_at, artist, track, album, timestamp, is_loved."""
-    return (
-        page_items(pages)
-        .where(~F.col("now_playing") & F.col("reason").isNull())
-        .select("batch", "page", "pos", "fetched_at", "artist", "track", "album", "timestamp", "is_loved")
-    )
+    return usable(page_items(spread(pages)))
 
 
 def rejected_play_items(pages: DataFrame) -> DataFrame:
     """Items that cannot become plays (now-playing items aside), with the reason."""
-    return (
-        page_items(pages)
-        .where(~F.col("now_playing") & F.col("reason").isNotNull())
-        .select("batch", "page", "pos", "fetched_at", "reason")
-    )
+    return rejected(page_items(spread(pages)))
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread page rows over all cores when the scan yields fewer partitions.
+
+    Parsing a page is far costlier than moving its text, and a landed file
+    with a few large row groups would otherwise be parsed by a few tasks.
+    A round-robin shuffle of the raw rows (no key, so no skew) fixes that;
+    inputs that already have enough partitions are left alone.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
 
 
 def track_info_latest(info: DataFrame) -> DataFrame:

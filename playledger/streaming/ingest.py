@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.plans.loads import load_items, quarantine_pages
+from playledger.plans.loads import load_items, parse_landed
 from playledger.plans.warehouse import Warehouse
 from playledger.schemas import PLAY_PAGES
-from playledger.sources import landing
 
 STREAM_LOG = "stream_log"
 
@@ -42,8 +41,8 @@ def ingest_stream(wh: Warehouse, pages: DataFrame, info: DataFrame, work_dir: st
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run_dir = f"{work_dir}/batches/batch={batch_id}"
-        rejected = quarantine_pages(wh, batch, run_dir)
-        counts = load_items(wh, landing.normalized_plays(batch), info, run_dir)
+        items, rejected = parse_landed(wh, batch, run_dir)
+        counts = load_items(wh, items, info, run_dir)
         row = (batch_id, counts["artists_added"], counts["tracks_added"], counts["plays_added"],
                counts["plays_attempted"], rejected)
         log = wh.spark.createDataFrame([row], "batch_id long, artists_added long, tracks_added long, "
