@@ -51,11 +51,9 @@ def page_status(pages: DataFrame) -> DataFrame:
     list of one.
     """
     parsed = pages.withColumn("_v", parse("body"))
-    items = (
-        F.when(vget("_v", "$.recenttracks.track", "array<variant>").isNotNull(),
-               vget("_v", "$.recenttracks.track", "array<variant>"))
-        .when(is_object("_v", "$.recenttracks.track"),
-              F.array(vget("_v", "$.recenttracks.track")))
+    items = F.coalesce(
+        vget("_v", "$.recenttracks.track", "array<variant>"),
+        F.when(is_object("_v", "$.recenttracks.track"), F.array(vget("_v", "$.recenttracks.track"))),
     )
     status = (
         F.when(F.col("_v").isNull(), F.lit("malformed"))
@@ -76,6 +74,92 @@ def landing_audit(pages: DataFrame) -> DataFrame:
     )
 
 
+def _typed(item: Column, path: str) -> Column:
+    """(t, v): the JSON type name of the value at ``path`` and its text."""
+    got = F.try_variant_get(item, path, "variant")
+    return F.struct(F.schema_of_variant(got).alias("t"), F.try_variant_get(item, path, "string").alias("v"))
+
+
+def _raw_fields(item: Column, pos: Column) -> Column:
+    """Every path an item rule reads, each read once."""
+    return F.struct(
+        pos.alias("pos"),
+        F.try_variant_get(item, '$["@attr"].nowplaying', "string").alias("np"),
+        _typed(item, "$.artist").alias("a"),
+        _typed(item, "$.artist.name").alias("an"),
+        _typed(item, '$.artist["#text"]').alias("at"),
+        _typed(item, "$.name").alias("n"),
+        _typed(item, '$["#text"]').alias("t"),
+        _typed(item, "$.album").alias("al"),
+        _typed(item, '$.album["#text"]').alias("alt"),
+        _typed(item, "$.album.title").alias("ali"),
+        F.try_variant_get(item, "$.date.uts", "string").alias("uts"),
+        _typed(item, "$.loved").alias("lv"),
+    )
+
+
+def _string(x: Column) -> Column:
+    return F.when(x["t"] == "STRING", x["v"])
+
+
+def _first_nonempty(x: Column, y: Column) -> Column:
+    return F.when(_nonempty(_string(x)), _string(x)).otherwise(_string(y))
+
+
+def _is_object(x: Column) -> Column:
+    return F.coalesce(x["t"].startswith("OBJECT"), F.lit(False))
+
+
+def _clean_fields(r: Column) -> Column:
+    """Field rules: choose, then trim. See ``page_items``."""
+    artist = F.when(_is_object(r["a"]), _first_nonempty(r["an"], r["at"])).otherwise(_string(r["a"]))
+    album = F.when(_is_object(r["al"]), _first_nonempty(r["alt"], r["ali"])).otherwise(_string(r["al"]))
+    uts = r["uts"]
+    good = uts.rlike("^[0-9]+$") & uts.try_cast("bigint").isNotNull()
+    return F.struct(
+        r["pos"].alias("pos"),
+        F.coalesce(r["np"] == "true", F.lit(False)).alias("now_playing"),
+        trim_unicode(artist).alias("artist"),
+        trim_unicode(_first_nonempty(r["n"], r["t"])).alias("track"),
+        blank_to_null(trim_unicode(album)).alias("album"),
+        F.when(uts.isNull(), F.lit(0).cast("bigint")).when(good, uts.try_cast("bigint")).alias("timestamp"),
+        F.coalesce(_string(r["lv"]) == "1", F.lit(False)).alias("is_loved"),
+        (uts.isNotNull() & ~good).alias("bad_ts"),
+    )
+
+
+def _with_reason(c: Column) -> Column:
+    reason = (
+        F.when(c["artist"].isNull() | (c["artist"] == ""), F.lit("blank_artist"))
+        .when(c["track"].isNull() | (c["track"] == ""), F.lit("blank_track"))
+        .when(c["bad_ts"], F.lit("bad_timestamp"))
+    )
+    return F.struct(*[c[k].alias(k) for k in
+                      ("pos", "now_playing", "artist", "track", "album", "timestamp", "is_loved")],
+                    reason.alias("reason"))
+
+
+def cleaned_items(items: Column) -> Column:
+    """The page's item array mapped to cleaned item structs (with pos and reason).
+
+    Chained ``transform``s read each JSON path once per item, then apply the
+    rules to the extracted values; keeping this inside one array expression
+    means no filter on a derived field is pushed below it and recomputed.
+    """
+    raw = F.transform(items, lambda item, i: _raw_fields(item, i))
+    return F.transform(F.transform(raw, _clean_fields), _with_reason)
+
+
+def _explode(parsed: DataFrame, keep) -> DataFrame:
+    arr = cleaned_items(F.col("_items"))
+    if keep is not None:
+        arr = F.filter(arr, keep)
+    return parsed.select("batch", "page", "fetched_at", F.explode(arr).alias("i")).select(
+        "batch", "page", F.col("i.pos").alias("pos"), "fetched_at",
+        *[F.col(f"i.{k}").alias(k) for k in ("now_playing", "artist", "track", "album", "timestamp",
+                                             "is_loved", "reason")])
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """Every item of every parsable page row, with cleaned fields and a reject reason.
 
@@ -85,46 +169,12 @@ def page_items(pages: DataFrame) -> DataFrame:
     Fields are chosen first and trimmed after, so a blank ``name`` is not
     replaced by ``#text``.
     """
-    return explode_items(page_status(pages))
+    return explode_items(page_status(spread(pages)))
 
 
 def explode_items(parsed: DataFrame) -> DataFrame:
     """``page_items`` for pages already run through ``page_status``."""
-    exploded = (
-        parsed.where(F.col("_items").isNotNull())
-        .select("batch", "page", "fetched_at", F.posexplode("_items").alias("pos", "item"))
-    )
-    artist = (
-        F.when(is_object("item", "$.artist"),
-               F.when(_nonempty(vstr("item", "$.artist.name")), vstr("item", "$.artist.name"))
-               .otherwise(vstr("item", '$.artist["#text"]')))
-        .otherwise(vstr("item", "$.artist"))
-    )
-    track = F.when(_nonempty(vstr("item", "$.name")), vstr("item", "$.name")).otherwise(vstr("item", '$["#text"]'))
-    album = (
-        F.when(is_object("item", "$.album"),
-               F.when(_nonempty(vstr("item", '$.album["#text"]')), vstr("item", '$.album["#text"]'))
-               .otherwise(vstr("item", "$.album.title")))
-        .otherwise(vstr("item", "$.album"))
-    )
-    uts = vtext("item", "$.date.uts")
-    good_uts = uts.rlike("^[0-9]+$") & uts.try_cast("bigint").isNotNull()
-    fields = exploded.select(
-        "batch", "page", "pos", "fetched_at",
-        F.coalesce(vtext("item", '$["@attr"].nowplaying') == "true", F.lit(False)).alias("now_playing"),
-        trim_unicode(artist).alias("artist"),
-        trim_unicode(track).alias("track"),
-        blank_to_null(trim_unicode(album)).alias("album"),
-        F.when(uts.isNull(), F.lit(0).cast("bigint")).when(good_uts, uts.try_cast("bigint")).alias("timestamp"),
-        F.coalesce(vstr("item", "$.loved") == "1", F.lit(False)).alias("is_loved"),
-        (uts.isNotNull() & ~good_uts).alias("_bad_ts"),
-    )
-    reason = (
-        F.when(F.col("artist").isNull() | (F.col("artist") == ""), F.lit("blank_artist"))
-        .when(F.col("track").isNull() | (F.col("track") == ""), F.lit("blank_track"))
-        .when(F.col("_bad_ts"), F.lit("bad_timestamp"))
-    )
-    return fields.withColumn("reason", reason).drop("_bad_ts")
+    return _explode(parsed, None)
 
 
 ITEM_COLUMNS = ["batch", "page", "pos", "fetched_at", "artist", "track", "album", "timestamp", "is_loved"]
@@ -143,12 +193,14 @@ def rejected(items: DataFrame) -> DataFrame:
 
 def normalized_plays(pages: DataFrame) -> DataFrame:
     """Usable play items: batch, page, pos, fetched_at, artist, track, album, timestamp, is_loved."""
-    return usable(page_items(spread(pages)))
+    keep = lambda i: ~i["now_playing"] & i["reason"].isNull()
+    return _explode(page_status(spread(pages)), keep).select(*ITEM_COLUMNS)
 
 
 def rejected_play_items(pages: DataFrame) -> DataFrame:
     """Items that cannot become plays (now-playing items aside), with the reason."""
-    return rejected(page_items(spread(pages)))
+    keep = lambda i: ~i["now_playing"] & i["reason"].isNotNull()
+    return _explode(page_status(spread(pages)), keep).select("batch", "page", "pos", "fetched_at", "reason")
 
 
 def spread(pages: DataFrame) -> DataFrame:
