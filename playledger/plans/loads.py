@@ -20,7 +20,7 @@ from playledger import schemas
 from playledger.operators import catalog, models, quality
 from playledger.operators import ingest as ing
 from playledger.operators.plays import distinct_plays, local_plays
-from playledger.plans.warehouse import Warehouse
+from playledger.plans.warehouse import Warehouse, month_of
 from playledger.sources import landing
 
 USE_HIGH_WATER_MARK = "high_water_mark"
@@ -90,17 +90,14 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
 
     lookup = catalog.track_lookup(wh.read("tracks"), wh.read("artists"))
     resolved = stage(ing.resolved_plays(items, lookup), f"{run_dir}/resolved", wh)
-    lo, hi = resolved.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if lo is None:
-        new_plays = resolved.select("track_id", "timestamp", "is_loved")
-    else:
-        # Only stored plays inside the items' time span can collide with them.
-        new_plays = ing.new_unique_plays(resolved, wh.read_plays_between(lo, hi))
+    # Only stored plays of the months the items touch can collide with them.
+    # The month list is bounded by the calendar (twelve per year of history).
+    months = [r[0] for r in resolved.select(month_of(F.col("timestamp"))).distinct().collect()]
+    new_plays = ing.new_unique_plays(resolved, wh.read_plays_in_months(months))
     staged_plays = stage(
         with_new_ids(new_plays, wh, "scrobbles").select(*[f.name for f in schemas.SCROBBLES.fields]),
         f"{run_dir}/new_plays", wh)
-    if lo is not None:
-        _append_staged(wh, "scrobbles", staged_plays, wh.read_plays_between(lo, hi))
+    _append_staged(wh, "scrobbles", staged_plays, wh.read_plays_in_months(months))
 
     return {
         "artists_added": staged_art.count(),

@@ -91,6 +91,14 @@ class Warehouse:
         df = self.spark.read.schema(self._read_schema(table)).parquet(path)
         return df.select(*[f.name for f in schema.fields])
 
+    def read_plays_in_months(self, months: list[str]) -> DataFrame:
+        """Stored plays of the given UTC months ('yyyy-MM'), reading only those folders."""
+        path = self.current("scrobbles")
+        if path is None:
+            return self.read("scrobbles")
+        df = self.spark.read.schema(self._read_schema("scrobbles")).parquet(path)
+        return df.where(F.col(MONTH).isin(list(months))).select(*[f.name for f in self.schemas["scrobbles"].fields])
+
     def read_plays_between(self, lo: int | None, hi: int | None) -> DataFrame:
         """Stored plays with lo <= timestamp <= hi, reading only the months in range."""
         path = self.current("scrobbles")
