@@ -130,21 +130,27 @@ def count_histogram_ranks(df: DataFrame, value: str, partition: Sequence[str] =
     return hist.select(*partition, value, (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("long").alias("rank"))
 
 
-def _attach_rank(df: DataFrame, value: str, rank_name: str) -> DataFrame:
-    ranks = count_histogram_ranks(df, value).withColumnRenamed("rank", rank_name)
-    # Bounded by sqrt(2 * plays) rows (see count_histogram_ranks).
-    return df.join(F.broadcast(ranks), value, "left")
-
-
 PERIODS = [("play_count_4w", "rank_4w"), ("prev_play_count_4w", "prev_rank_4w"),
            ("play_count_6m", "rank_6m"), ("prev_play_count_6m", "prev_rank_6m")]
 
 
 def period_ranks(counts: DataFrame, keep_counts: bool = False) -> DataFrame:
-    """Competition rank per period among tracks played in it; NULL otherwise."""
+    """Competition rank per period among tracks played in it; NULL otherwise.
+
+    One histogram covers all four periods (keyed by period), so the per-track
+    counts are computed once; each period's ranks are then joined back by
+    (period, count). The histogram is bounded by 4 * sqrt(2 * plays) rows.
+    """
+    long = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("period"), F.col(value).alias("c")) for i, (value, _) in enumerate(PERIODS)
+    ])).alias("x")).select("x.period", "x.c")
+    # One broadcast of the whole histogram, reused by the four joins.
+    ranks = F.broadcast(count_histogram_ranks(long, "c", ["period"]))
     out = counts
-    for value, rank in PERIODS:
-        out = _attach_rank(out, value, rank)
+    for i, (value, rank) in enumerate(PERIODS):
+        r = ranks.alias(f"r{i}")
+        out = out.join(r, (F.col(f"r{i}.period") == F.lit(i)) & (F.col(f"r{i}.c") == out[value]), "left").select(
+            *[out[c] for c in out.columns], F.col(f"r{i}.rank").alias(rank))
     cols = ["id"]
     if keep_counts:
         cols += [v for v, _ in PERIODS]

@@ -209,43 +209,66 @@ def _top_name(name: str, count: str = "scrobbles"):
     return F.min_by(F.col(name), F.struct((-F.col(count)).alias("k"), F.col(name).alias("n")))
 
 
-def overview_headline(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
-                      years: Iterable[int] | None = None) -> DataFrame:
-    """The headline row for a year selection, as one plan and one job.
+def _day_track_counts(plays: DataFrame) -> DataFrame:
+    """Plays per (local day, track): the one aggregate the summaries derive from.
 
-    Each figure is computed as a one-row aggregate; the rows are stacked by
-    name and folded into one row, so no cross join is needed.
+    Every figure of a summary is a roll-up of this table, so all branches of
+    the plan share its single dedup and aggregation exchange.
     """
-    sel = _in_years(plays, years)
-    counts = _track_counts(sel)
-    dims = (
+    return plays.groupBy("listen_date", "track_id").agg(F.count(F.lit(1)).alias("plays"))
+
+
+def _summary(day_track: DataFrame, tracks: DataFrame, artists: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
+    """Per-``keys`` roll-ups of a (day, track) count table, each keyed by ``keys``."""
+    per_track = day_track.groupBy(*keys, "track_id").agg(F.sum("plays").alias("plays"))
+    named = per_track.join(
         tracks.select(F.col("id").alias("track_id"), "artist_id", F.col("name").alias("track"),
-                      F.col("album_name").alias("album"), "duration_ms")
-    )
-    named = counts.join(dims, "track_id")
+                      F.col("album_name").alias("album"), "duration_ms"), "track_id")
     with_artist = named.join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist")),
                              "artist_id")
-    daily_sel = sel.groupBy("listen_date").agg(F.count(F.lit(1)).alias("n"))
-    daily_all = plays.groupBy("listen_date").agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        sel.agg(F.count(F.lit(1)).alias("total_scrobbles")),
-        artists.agg(F.count_distinct("id").alias("catalog_artists")),
-        with_artist.agg(F.count_distinct("artist_id").alias("active_artists")),
-        named.agg((F.sum(F.col("plays") * F.col("duration_ms")) / F.lit(float(MS_PER_MINUTE))).alias("total_minutes")),
-        with_artist.groupBy("artist").agg(F.sum("plays").alias("scrobbles"))
-        .agg(_top_name("artist").alias("top_artist")),
-        named.where(F.col("album").isNotNull()).groupBy("album").agg(F.sum("plays").alias("scrobbles"))
-        .agg(_top_name("album").alias("top_album")),
-        named.groupBy("track").agg(F.sum("plays").alias("scrobbles"))
-        .agg(_top_name("track").alias("top_track")),
-        daily_sel.agg(F.avg("n").cast("double").alias("avg_daily_plays")),
-        daily_all.agg(
+    per_day = day_track.groupBy(*keys, "listen_date").agg(F.sum("plays").alias("n"))
+
+    def top(df: DataFrame, name: str, out: str) -> DataFrame:
+        return (df.groupBy(*keys, name).agg(F.sum("plays").alias("scrobbles"))
+                .groupBy(*keys).agg(_top_name(name).alias(out)))
+
+    return {
+        "plays": day_track.groupBy(*keys).agg(F.sum("plays").cast("long").alias("plays")),
+        "minutes": named.groupBy(*keys).agg(
+            (F.sum(F.col("plays") * F.col("duration_ms")) / F.lit(float(MS_PER_MINUTE))).alias("minutes")),
+        "active": with_artist.groupBy(*keys).agg(F.count_distinct("artist_id").alias("active_artists")),
+        "top_artist": top(with_artist, "artist", "top_artist"),
+        "top_album": top(named.where(F.col("album").isNotNull()), "album", "top_album"),
+        "top_track": top(named, "track", "top_track"),
+        "avg_daily": per_day.groupBy(*keys).agg(F.avg("n").cast("double").alias("avg_daily_plays")),
+        "peak": per_day.groupBy(*keys).agg(
             F.min_by(F.struct(F.col("listen_date").alias("d"), F.col("n").alias("c")),
-                     F.struct((-F.col("n")).alias("k"), F.col("listen_date").alias("d2"))).alias("peak")
-        ).select(F.col("peak.d").alias("peak_day"), F.col("peak.c").alias("peak_day_scrobbles")),
+                     F.struct((-F.col("n")).alias("k"), F.col("listen_date").alias("d2"))).alias("peak")),
+    }
+
+
+def overview_headline(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
+                      years: Iterable[int] | None = None) -> DataFrame:
+    """The headline row for a year selection, as one plan and one job.
+
+    Figures are roll-ups of one (day, track) count table; the one-row
+    results are stacked by name and folded into one row, so no cross join
+    is needed. The peak day always covers all years.
+    """
+    everything = _day_track_counts(plays)
+    chosen = everything if years is None else _day_track_counts(_in_years(plays, years))
+    part = _summary(chosen, tracks, artists, [])
+    peak_all = _summary(everything, tracks, artists, [])["peak"]
+    pieces = [
+        part["plays"].select(F.col("plays").alias("total_scrobbles")),
+        artists.agg(F.count_distinct("id").alias("catalog_artists")),
+        part["active"],
+        part["minutes"].select(F.col("minutes").alias("total_minutes")),
+        part["top_artist"], part["top_album"], part["top_track"], part["avg_daily"],
+        peak_all.select(F.col("peak.d").alias("peak_day"), F.col("peak.c").alias("peak_day_scrobbles")),
     ]
-    stacked = parts[0]
-    for p in parts[1:]:
+    stacked = pieces[0]
+    for p in pieces[1:]:
         stacked = stacked.unionByName(p, allowMissingColumns=True)
     cols = ["total_scrobbles", "catalog_artists", "active_artists", "total_minutes", "top_artist",
             "top_album", "top_track", "avg_daily_plays", "peak_day", "peak_day_scrobbles"]
@@ -261,42 +284,16 @@ def overview_headline(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
 def year_in_review(plays: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Per local year: plays, minutes, active artists, top artist and track, busiest day.
 
-    All per-year results are keyed by year and joined on it; each side has
-    one row per year.
+    Every figure is a per-year roll-up of one (day, track) count table; the
+    per-year results have one row per year and are joined on it.
     """
-    yplays = plays.withColumn("year", F.year("listen_date"))
-    base = yplays.groupBy("year").agg(F.count(F.lit(1)).alias("plays"))
-    peak = (
-        yplays.groupBy("year", "listen_date").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("year")
-        .agg(F.min_by(F.col("listen_date"), F.struct((-F.col("n")).alias("k"), F.col("listen_date").alias("d")))
-             .alias("peak_day"))
-    )
-    counts = _track_counts(yplays, "year")
-    named = counts.join(
-        tracks.select(F.col("id").alias("track_id"), "artist_id", F.col("name").alias("track"), "duration_ms"),
-        "track_id")
-    minutes = named.groupBy("year").agg(
-        (F.sum(F.col("plays") * F.col("duration_ms")) / F.lit(float(MS_PER_MINUTE))).alias("minutes"),
-    )
-    top_track = (
-        named.groupBy("year", "track").agg(F.sum("plays").alias("scrobbles"))
-        .groupBy("year").agg(_top_name("track").alias("top_track"))
-    )
-    with_artist = named.join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist")),
-                             "artist_id")
-    artist_side = (
-        with_artist.groupBy("year", "artist").agg(F.sum("plays").alias("scrobbles"),
-                                                  F.count_distinct("artist_id").alias("ids"))
-        .groupBy("year")
-        .agg(F.sum("ids").alias("active_artists"), _top_name("artist").alias("top_artist"))
-    )
+    day_track = _day_track_counts(plays).withColumn("year", F.year("listen_date"))
+    part = _summary(day_track, tracks, artists, ["year"])
+    out = part["plays"]
+    for name in ("minutes", "active", "top_artist", "top_track", "peak"):
+        out = out.join(part[name], "year", "left")
     return (
-        base.join(minutes, "year", "left")
-        .join(artist_side, "year", "left")
-        .join(top_track, "year", "left")
-        .join(peak, "year", "left")
-        .select(F.col("year").cast("int"), "plays", "minutes", F.col("active_artists").cast("long"),
-                "top_artist", "top_track", "peak_day")
+        out.select(F.col("year").cast("int"), "plays", "minutes", F.col("active_artists").cast("long"),
+                   "top_artist", "top_track", F.col("peak.d").alias("peak_day"))
         .orderBy("year")
     )

@@ -29,15 +29,12 @@ def distinct_plays(scrobbles: DataFrame, where: Column | None = None) -> DataFra
     rows = scrobbles.where(F.col("track_id").isNotNull() & F.col("timestamp").isNotNull())
     if where is not None:
         rows = rows.where(where)
+    # Fixed-width aggregates keep both sides of the shuffle hash-based;
+    # copies sharing the smallest id are identical, so min_by is exact.
     return (
         rows.groupBy("track_id", "timestamp")
-        .agg(F.min(F.struct("id", "is_loved")).alias("_first"))
-        .select(
-            F.col("_first.id").alias("id"),
-            "track_id",
-            "timestamp",
-            F.col("_first.is_loved").alias("is_loved"),
-        )
+        .agg(F.min("id").alias("id"), F.min_by("is_loved", "id").alias("is_loved"))
+        .select("id", "track_id", "timestamp", "is_loved")
     )
 
 

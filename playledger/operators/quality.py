@@ -81,8 +81,7 @@ def accepted_fixes(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col("status") == "ok")
         .groupBy("track_id")
-        .agg(F.min(F.struct("seq", "duration_ms")).alias("_f"))
-        .select("track_id", F.col("_f.seq").alias("seq"), F.col("_f.duration_ms").alias("duration_ms"))
+        .agg(F.min("seq").alias("seq"), F.min_by("duration_ms", "seq").alias("duration_ms"))
     )
 
 

@@ -37,7 +37,11 @@ NATURAL_KEYS = {"artists": ["name"], "tracks": ["artist_id", "name"], "scrobbles
 
 
 def stage(df: DataFrame, path: str, wh: Warehouse) -> DataFrame:
-    """Write ``df`` to ``path`` once and read it back; reuse an earlier complete write."""
+    """Write ``df`` to ``path`` once and read it back; reuse an earlier complete write.
+
+    A committed write (``_SUCCESS`` present) is never replaced; only an
+    unfinished attempt of the same run is overwritten.
+    """
     if not wh.exists(f"{path}/_SUCCESS"):
         df.write.mode("overwrite").parquet(path)
     return wh.spark.read.schema(df.schema).parquet(path)
@@ -120,11 +124,10 @@ def parse_landed(wh: Warehouse, pages: DataFrame, run_dir: str) -> tuple[DataFra
         "batch", "page", "fetched_at", "status",
         F.when(F.col("status") == "malformed", F.col("body")).alias("body"), "_items")
     parsed = stage(parsed, f"{run_dir}/pages", wh)
-    parsed.where(F.col("status") == "malformed").select("batch", "page", "fetched_at", "body") \
-        .write.mode("overwrite").parquet(f"{wh.root}/quarantine/malformed_pages/run={run}")
+    stage(parsed.where(F.col("status") == "malformed").select("batch", "page", "fetched_at", "body"),
+          f"{wh.root}/quarantine/malformed_pages/run={run}", wh)
     items = stage(landing.explode_items(parsed), f"{run_dir}/all_items", wh)
-    bad = landing.rejected(items)
-    bad.write.mode("overwrite").parquet(f"{wh.root}/quarantine/rejected_items/run={run}")
+    bad = stage(landing.rejected(items), f"{wh.root}/quarantine/rejected_items/run={run}", wh)
     return landing.usable(items), bad.count()
 
 

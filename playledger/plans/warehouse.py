@@ -28,8 +28,11 @@ PARTITIONS = {"scrobbles": [MONTH]}
 
 
 def month_of(ts: Column) -> Column:
-    """UTC month 'yyyy-MM' of epoch seconds; the play table's partition value."""
-    return F.date_format(F.timestamp_seconds(ts), "yyyy-MM")
+    """UTC month 'yyyy-MM' of epoch seconds; the play table's partition value.
+
+    Computed from the epoch day, so it does not depend on the session zone.
+    """
+    return F.date_format(F.date_from_unix_date(F.floor(ts / 86400).cast("int")), "yyyy-MM")
 
 
 class Warehouse:
