@@ -47,16 +47,32 @@ def stage(df: DataFrame, path: str, wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(df.schema).parquet(path)
 
 
-def with_new_ids(rows: DataFrame, wh: Warehouse, table: str) -> DataFrame:
-    """Give rows ids above every stored id: unique, disjoint, otherwise opaque.
+def stored_max_ids(wh: Warehouse) -> dict[str, int]:
+    """The largest stored id of each table, from Parquet footers, in one job."""
+    parts = [wh.read(t).agg(F.max("id").alias("top")).select(F.lit(t).alias("table"), "top") for t in NATURAL_KEYS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["table"]: (r["top"] or 0) for r in out.collect()}
 
-    The stored maximum comes from Parquet footers; the offset per row is
-    ``monotonically_increasing_id``, unique across partitions. Rows must be
-    staged right after, since the offsets depend on partitioning.
+
+def with_new_ids(rows: DataFrame, base: int) -> DataFrame:
+    """Give rows ids above ``base`` (the stored maximum): unique, disjoint, otherwise opaque.
+
+    The offset per row is ``monotonically_increasing_id``, unique across
+    partitions. Rows must be staged right after, since the offsets depend on
+    partitioning.
     """
-    top = wh.read(table).agg(F.max("id")).first()[0]
-    base = (top or 0) + 1
-    return rows.withColumn("id", F.lit(base) + F.monotonically_increasing_id())
+    return rows.withColumn("id", F.lit(base + 1) + F.monotonically_increasing_id())
+
+
+def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several (staged) frames in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("k"), "n") for k, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["k"]: r["n"] for r in out.collect()}
 
 
 def _append_staged(wh: Warehouse, table: str, staged: DataFrame, existing: DataFrame) -> None:
@@ -65,20 +81,24 @@ def _append_staged(wh: Warehouse, table: str, staged: DataFrame, existing: DataF
 
 
 def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir: str,
-               albums=ing.first_seen_album) -> dict[str, int]:
+               albums=ing.first_seen_album, staged: bool = False) -> dict[str, int]:
     """Append the new artists, tracks and plays of cleaned play ``items``.
 
     ``items`` has the normalized play columns; ``info`` the landed track
     metadata (None: no metadata, so lengths and play counts are 0).
     ``albums`` picks each new track's fallback album from the items.
-    Returns the appended row counts and the attempted plays.
+    ``staged`` says ``items`` already reads a staged table, so it is cheap
+    to read again and needs no copy. Returns the appended row counts and
+    the attempted plays.
     """
-    items = stage(items, f"{run_dir}/items", wh)
+    if not staged:
+        items = stage(items, f"{run_dir}/items", wh)
+    tops = stored_max_ids(wh)
     if info is None:
         info = wh.spark.createDataFrame([], schemas.TRACK_INFO)
 
     new_art = ing.new_artists(items, wh.read("artists"))
-    staged_art = stage(with_new_ids(new_art, wh, "artists").select("id", "name"), f"{run_dir}/new_artists", wh)
+    staged_art = stage(with_new_ids(new_art, tops["artists"]).select("id", "name"), f"{run_dir}/new_artists", wh)
     _append_staged(wh, "artists", staged_art, wh.read("artists"))
 
     artists = wh.read("artists")
@@ -88,7 +108,7 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
         enriched.join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist")), "artist")
         .select("artist_id", F.col("track").alias("name"), "album_name", "duration_ms", "global_playcount")
     )
-    staged_trk = stage(with_new_ids(rows, wh, "tracks").select(*[f.name for f in schemas.TRACKS.fields]),
+    staged_trk = stage(with_new_ids(rows, tops["tracks"]).select(*[f.name for f in schemas.TRACKS.fields]),
                        f"{run_dir}/new_tracks", wh)
     _append_staged(wh, "tracks", staged_trk, wh.read("tracks"))
 
@@ -97,18 +117,17 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
     # Only stored plays of the months the items touch can collide with them.
     # The month list is bounded by the calendar (twelve per year of history).
     months = [r[0] for r in resolved.select(month_of(F.col("timestamp"))).distinct().collect()]
-    new_plays = ing.new_unique_plays(resolved, wh.read_plays_in_months(months))
+    touched = wh.read_plays_in_months(months)
+    new_plays = ing.new_unique_plays(resolved, touched)
     staged_plays = stage(
-        with_new_ids(new_plays, wh, "scrobbles").select(*[f.name for f in schemas.SCROBBLES.fields]),
+        with_new_ids(new_plays, tops["scrobbles"]).select(*[f.name for f in schemas.SCROBBLES.fields]),
         f"{run_dir}/new_plays", wh)
-    _append_staged(wh, "scrobbles", staged_plays, wh.read_plays_in_months(months))
+    # ``touched`` was listed before this append, so a row already appended by
+    # an interrupted earlier attempt of this run is skipped, and none twice.
+    _append_staged(wh, "scrobbles", staged_plays, touched)
 
-    return {
-        "artists_added": staged_art.count(),
-        "tracks_added": staged_trk.count(),
-        "plays_added": staged_plays.count(),
-        "plays_attempted": resolved.count(),
-    }
+    return count_rows({"artists_added": staged_art, "tracks_added": staged_trk, "plays_added": staged_plays,
+                       "plays_attempted": resolved})
 
 
 def parse_landed(wh: Warehouse, pages: DataFrame, run_dir: str) -> tuple[DataFrame, int]:
@@ -142,7 +161,7 @@ def ingest_increment(wh: Warehouse, pages: DataFrame, info: DataFrame, run_dir:
     if from_ts == USE_HIGH_WATER_MARK:
         from_ts = ing.high_water_mark(wh.read("scrobbles")).first()[0]
     items, rejected = parse_landed(wh, pages, run_dir)
-    counts = load_items(wh, ing.select_increment(items, from_ts, to_ts), info, run_dir)
+    counts = load_items(wh, ing.select_increment(items, from_ts, to_ts), info, run_dir, staged=True)
     counts["items_rejected"] = rejected
     return wh.spark.createDataFrame([tuple(counts[f.name] for f in LOAD_COUNTS.fields)], LOAD_COUNTS)
 

@@ -35,12 +35,21 @@ def month_of(ts: Column) -> Column:
     return F.date_format(F.date_from_unix_date(F.floor(ts / 86400).cast("int")), "yyyy-MM")
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, schemas_by_table: dict[str, StructType] | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.schemas = dict(schemas.TABLES)
         self.schemas.update(schemas_by_table or {})
+        # Listed relations per table, so that one load lists a table's files
+        # once; a write to the table drops its entry.
+        self._listed: dict[str, tuple[str, DataFrame]] = {}
 
     # File system --------------------------------------------------------
     def _path(self, p: str):
@@ -77,29 +86,41 @@ class Warehouse:
         extra = [StructField(c, StringType(), True) for c in PARTITIONS.get(table, [])]
         return StructType(list(schema.fields) + extra)
 
+    def _relation(self, table: str) -> DataFrame | None:
+        """The current copy with partition columns, listed once per version."""
+        path = self.current(table)
+        if path is None:
+            return None
+        hit = self._listed.get(table)
+        if hit is None or hit[0] != path:
+            reader = self.spark.read
+            if table in self.schemas:
+                reader = reader.schema(self._read_schema(table))
+            hit = (path, reader.parquet(path))
+            self._listed[table] = hit
+        return hit[1]
+
     def read(self, table: str) -> DataFrame:
         """The current copy with its declared schema; empty before the first write.
 
         Tables without a declared schema (published models) are read with the
         schema their writer stored in the Parquet footers.
         """
-        path = self.current(table)
+        df = self._relation(table)
         if table not in self.schemas:
-            if path is None:
+            if df is None:
                 raise FileNotFoundError(f"no committed copy of {table} under {self.root}")
-            return self.spark.read.parquet(path)
+            return df
         schema = self.schemas[table]
-        if path is None:
+        if df is None:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(self._read_schema(table)).parquet(path)
         return df.select(*[f.name for f in schema.fields])
 
     def read_plays_in_months(self, months: list[str]) -> DataFrame:
         """Stored plays of the given UTC months ('yyyy-MM'), reading only those folders."""
-        path = self.current("scrobbles")
-        if path is None:
+        df = self._relation("scrobbles")
+        if df is None:
             return self.read("scrobbles")
-        df = self.spark.read.schema(self._read_schema("scrobbles")).parquet(path)
         return df.where(F.col(MONTH).isin(list(months))).select(*[f.name for f in self.schemas["scrobbles"].fields])
 
     def read_plays_between(self, lo: int | None, hi: int | None) -> DataFrame:
@@ -141,6 +162,7 @@ class Warehouse:
         """Append rows to the current copy (the first append creates version 1)."""
         path = self.current(table) or self._next_version(table)
         self._writer(table, self._prepare(table, df)).mode("append").parquet(path)
+        self._listed.pop(table, None)
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write a whole new copy as the next version and return its path.
@@ -150,6 +172,7 @@ class Warehouse:
         """
         path = self._next_version(table)
         self._writer(table, self._prepare(table, df)).mode("errorifexists").parquet(path)
+        self._listed.pop(table, None)
         return path
 
 

@@ -211,6 +211,8 @@ def spread(pages: DataFrame) -> DataFrame:
     A round-robin shuffle of the raw rows (no key, so no skew) fixes that;
     inputs that already have enough partitions are left alone.
     """
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)

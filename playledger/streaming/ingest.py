@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.plans.loads import load_items, parse_landed
-from playledger.plans.warehouse import Warehouse
+from playledger.plans.warehouse import Warehouse, committed
 from playledger.schemas import PLAY_PAGES
 
 STREAM_LOG = "stream_log"
@@ -42,12 +42,14 @@ def ingest_stream(wh: Warehouse, pages: DataFrame, info: DataFrame, work_dir: st
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run_dir = f"{work_dir}/batches/batch={batch_id}"
         items, rejected = parse_landed(wh, batch, run_dir)
-        counts = load_items(wh, items, info, run_dir)
+        counts = load_items(wh, items, info, run_dir, staged=True)
         row = (batch_id, counts["artists_added"], counts["tracks_added"], counts["plays_added"],
                counts["plays_attempted"], rejected)
         log = wh.spark.createDataFrame([row], "batch_id long, artists_added long, tracks_added long, "
                                               "plays_added long, plays_attempted long, items_rejected long")
-        log.write.mode("overwrite").parquet(f"{wh.root}/{STREAM_LOG}/batch_id={batch_id}")
+        path = f"{wh.root}/{STREAM_LOG}/batch_id={batch_id}"
+        if not committed(wh.spark, path):
+            log.write.mode("overwrite").parquet(path)
 
     writer = pages.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{work_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

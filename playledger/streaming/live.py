@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.timefn import local_date
+from playledger.plans.warehouse import committed
 from playledger.sources import landing
 
 
 def _changes_sink(counts: DataFrame, out_dir: str, work_dir: str, available_now: bool):
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # A replayed micro-batch carries the same rows; a committed copy stays.
+        path = f"{out_dir}/batch_id={batch_id}"
+        if not committed(batch.sparkSession, path):
+            batch.write.mode("overwrite").parquet(path)
 
     writer = (
         counts.writeStream.outputMode("update").foreachBatch(write_changes)
