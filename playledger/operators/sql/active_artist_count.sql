@@ -1,5 +1,5 @@
 WITH lp AS (
-  SELECT min(id) AS id, track_id, "timestamp" AS ts_utc, arg_min(is_loved, id) AS is_loved,
+  SELECT min(id) AS id, track_id, "timestamp" AS ts_utc, first(is_loved ORDER BY id) AS is_loved,
          make_timestamp(("timestamp" + 14400) * 1000000) AS ts_local
   FROM scrobbles WHERE track_id IS NOT NULL AND "timestamp" IS NOT NULL
   GROUP BY track_id, "timestamp"

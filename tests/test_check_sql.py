@@ -8,19 +8,24 @@ import duckdb
 import pytest
 
 from playledger.operators import sql as check_sql
-from playledger.plans import jobs
+from playledger.plans import jobs, runs
 from tests.conftest import as_bag
 
-TABLES = ["artists", "tracks", "scrobbles"]
+TABLES = ["artists", "tracks", "scrobbles", "duration_fixes", "listening_export"]
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
-    return con
+FOLDERS = ["sf0.01", "odd"]
+_connections = {}
+
+
+def _duck(folder):
+    if folder not in _connections:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+        _connections[folder] = con
+    return _connections[folder]
 
 
 def _duck_rows(con, sql):
@@ -30,11 +35,17 @@ def _duck_rows(con, sql):
     return rows, cols
 
 
+def _job(name):
+    return getattr(jobs, name, None) or getattr(runs, name)
+
+
+@pytest.mark.parametrize("data", FOLDERS)
 @pytest.mark.parametrize("name", check_sql.names())
-def test_matches_sql(spark, sf001, duck, name):
-    result = getattr(jobs, name)(spark, sf001)
+def test_matches_sql(spark, data, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    result = _job(name)(spark, folder)
     got = result.collect()
-    want, cols = _duck_rows(duck, check_sql.load(name))
+    want, cols = _duck_rows(_duck(folder), check_sql.load(name))
     assert result.columns == cols
     assert len(got) == len(want)
     assert as_bag(got) == as_bag(want)
