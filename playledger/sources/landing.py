@@ -15,6 +15,32 @@ from pyspark.sql import functions as F
 from playledger.functions.text import blank_to_null, trim_unicode
 
 
+def read_landed_pages(spark, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed pages as (batch, page, fetched_at, body) rows.
+
+    ``fmt='parquet'`` reads the landing table as written by the fetcher.
+    ``fmt='jsonl'`` reads text files holding one JSON envelope per line,
+    ``{"batch": .., "page": .., "fetched_at": "..", "response": {..}}``; the
+    response is kept as JSON text, exactly as a body column would hold it.
+    A line that is not JSON keeps its text as the body, so the audit still
+    reports it as malformed.
+    """
+    from playledger.schemas import PLAY_PAGES
+
+    if fmt == "parquet":
+        return spark.read.schema(PLAY_PAGES).parquet(path)
+    if fmt != "jsonl":
+        raise ValueError(f"unknown landing format: {fmt!r}")
+    lines = spark.read.text(path).withColumn("_e", F.expr("try_parse_json(value)"))
+    return lines.select(
+        vget("_e", "$.batch", "bigint").alias("batch"),
+        vget("_e", "$.page", "int").alias("page"),
+        F.to_timestamp(vget("_e", "$.fetched_at", "string")).alias("fetched_at"),
+        F.when(F.col("_e").isNull(), F.col("value"))
+        .otherwise(F.to_json(vget("_e", "$.response"))).alias("body"),
+    )
+
+
 def parse(col: str) -> Column:
     """VARIANT of a JSON text; NULL when the text is not valid JSON."""
     return F.expr(f"try_parse_json({col})")
