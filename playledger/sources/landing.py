@@ -239,10 +239,13 @@ def spread(pages: DataFrame) -> DataFrame:
     """
     if pages.isStreaming:
         return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    try:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        partitions = pages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan's split.
+        return pages
+    return pages.repartition(cores) if partitions < cores else pages
 
 
 def track_info_latest(info: DataFrame) -> DataFrame:
