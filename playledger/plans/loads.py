@@ -75,9 +75,15 @@ def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {r["k"]: r["n"] for r in out.collect()}
 
 
-def _append_staged(wh: Warehouse, table: str, staged: DataFrame, existing: DataFrame) -> None:
+def append_new(wh: Warehouse, table: str, rows: DataFrame, existing: DataFrame | None = None) -> None:
+    """Insert-if-absent: append the rows whose natural key the table lacks.
+
+    A stored row always wins. ``existing`` may be a pre-pruned view of the
+    table (for plays, only the months the rows touch).
+    """
     keys = NATURAL_KEYS[table]
-    wh.append(table, staged.join(existing.select(*keys), keys, "left_anti"))
+    existing = wh.read(table) if existing is None else existing
+    wh.append(table, rows.join(existing.select(*keys), keys, "left_anti"))
 
 
 def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir: str,
@@ -99,7 +105,7 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
 
     new_art = ing.new_artists(items, wh.read("artists"))
     staged_art = stage(with_new_ids(new_art, tops["artists"]).select("id", "name"), f"{run_dir}/new_artists", wh)
-    _append_staged(wh, "artists", staged_art, wh.read("artists"))
+    append_new(wh, "artists", staged_art, wh.read("artists"))
 
     artists = wh.read("artists")
     new_trk = ing.new_tracks(items, catalog.track_lookup(wh.read("tracks"), artists))
@@ -110,7 +116,7 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
     )
     staged_trk = stage(with_new_ids(rows, tops["tracks"]).select(*[f.name for f in schemas.TRACKS.fields]),
                        f"{run_dir}/new_tracks", wh)
-    _append_staged(wh, "tracks", staged_trk, wh.read("tracks"))
+    append_new(wh, "tracks", staged_trk, wh.read("tracks"))
 
     lookup = catalog.track_lookup(wh.read("tracks"), wh.read("artists"))
     resolved = stage(ing.resolved_plays(items, lookup), f"{run_dir}/resolved", wh)
@@ -124,7 +130,7 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
         f"{run_dir}/new_plays", wh)
     # ``touched`` was listed before this append, so a row already appended by
     # an interrupted earlier attempt of this run is skipped, and none twice.
-    _append_staged(wh, "scrobbles", staged_plays, touched)
+    append_new(wh, "scrobbles", staged_plays, touched)
 
     return count_rows({"artists_added": staged_art, "tracks_added": staged_trk, "plays_added": staged_plays,
                        "plays_attempted": resolved})
