@@ -258,7 +258,7 @@ def overview_headline(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
     everything = _day_track_counts(plays)
     chosen = everything if years is None else _day_track_counts(_in_years(plays, years))
     part = _summary(chosen, tracks, artists, [])
-    peak_all = _summary(everything, tracks, artists, [])["peak"]
+    peak_all = part["peak"] if years is None else _summary(everything, tracks, artists, [])["peak"]
     pieces = [
         part["plays"].select(F.col("plays").alias("total_scrobbles")),
         artists.agg(F.count_distinct("id").alias("catalog_artists")),

@@ -143,12 +143,12 @@ def export_ingest(spark, folder):
 # Estimates -------------------------------------------------------------------
 
 def approx_active_artists(spark, folder):
-    return approx.approx_active_artists(local_plays(read_table(spark, folder, "scrobbles")),
+    return approx.approx_active_artists(read_table(spark, folder, "scrobbles"),
                                         read_table(spark, folder, "tracks"), read_table(spark, folder, "artists"))
 
 
 def approx_top_tracks(spark, folder):
-    return approx.approx_top_tracks(local_plays(read_table(spark, folder, "scrobbles")))
+    return approx.approx_top_tracks(read_table(spark, folder, "scrobbles"))
 
 
 def approx_daily_play_quantiles(spark, folder):
