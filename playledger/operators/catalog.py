@@ -144,9 +144,17 @@ def track_daily_history(plays: DataFrame, tracks: DataFrame, track_id: int | Non
     )
 
 
-def track_hourly_plays(plays: DataFrame, tracks: DataFrame, track_id: int | None = None) -> DataFrame:
-    return _joined_counts(_only(plays, "track_id", track_id), tracks, "listen_hour").select(
+def track_hourly_plays(plays: DataFrame, tracks: DataFrame, track_id: int | None = None,
+                       dense: bool = False) -> DataFrame:
+    """Plays per track and local hour; with one ``track_id`` and ``dense``, all 24 hours."""
+    counts = _joined_counts(_only(plays, "track_id", track_id), tracks, "listen_hour").select(
         "track_id", F.col("listen_hour").alias("hour"), "plays")
+    if dense and track_id is not None:
+        from playledger.operators.overview import dense_hours
+
+        counts = dense_hours(counts.select("hour", "plays")).select(
+            F.lit(track_id).cast("long").alias("track_id"), "hour", "plays")
+    return counts
 
 
 def track_weekday_plays(plays: DataFrame, tracks: DataFrame, track_id: int | None = None) -> DataFrame:

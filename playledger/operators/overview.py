@@ -151,13 +151,23 @@ def avg_daily_hours(plays: DataFrame, tracks: DataFrame, years: Iterable[int] |
     return daily_hours(plays, tracks, years).agg(F.avg("total_listen_time_hrs").alias("avg_time"))
 
 
-def hourly_plays(plays: DataFrame) -> DataFrame:
-    """Plays per local hour of day over the whole history; silent hours absent."""
-    return (
-        plays.groupBy(F.col("listen_hour").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("plays"))
-        .orderBy("hour")
-    )
+def hourly_plays(plays: DataFrame, dense: bool = False) -> DataFrame:
+    """Plays per local hour of day over the whole history.
+
+    Silent hours are absent, or 0 with ``dense`` (as the clock chart draws them).
+    """
+    counts = plays.groupBy(F.col("listen_hour").alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
+    if dense:
+        counts = dense_hours(counts)
+    return counts.orderBy("hour")
+
+
+def dense_hours(counts: DataFrame) -> DataFrame:
+    """All 24 hours (hour, plays) from sparse hourly counts, 0 where absent."""
+    hours = counts.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    # 24 rows on the build side, a fixed bound.
+    return hours.join(F.broadcast(counts), "hour", "left").select(
+        "hour", F.coalesce(F.col("plays"), F.lit(0).cast("long")).alias("plays"))
 
 
 def hour_label(hour):
@@ -168,13 +178,9 @@ def hour_label(hour):
 
 def hour_clock(plays: DataFrame) -> DataFrame:
     """All 24 hours with labels and play counts, zero for silent hours."""
-    spark = plays.sparkSession
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    # 24 rows on the build side, a fixed bound.
     return (
-        hours.join(F.broadcast(hourly_plays(plays)), "hour", "left")
-        .select("hour", hour_label(F.col("hour")).alias("label"),
-                F.coalesce(F.col("plays"), F.lit(0).cast("long")).alias("plays"))
+        hourly_plays(plays, dense=True)
+        .select("hour", hour_label(F.col("hour")).alias("label"), "plays")
         .orderBy("hour")
     )
 

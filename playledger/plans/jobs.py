@@ -7,12 +7,10 @@ dashboard's default parameters and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.timefn import epoch_seconds
 from playledger.operators import catalog, models, overview, quality
 from playledger.operators import ingest as ing
 from playledger.operators.plays import local_plays as _local_plays

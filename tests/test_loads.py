@@ -1,9 +1,7 @@
 """Write jobs: replays, restarts, ids and referential integrity."""
 
-import os
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators.plays import distinct_plays
