@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from playledger.operators.catalog import track_lookup
 from playledger.operators.plays import distinct_plays
 from playledger.plans import loads, runs
 from playledger.plans.warehouse import Warehouse
@@ -122,3 +123,36 @@ def test_refresh_models_counts(spark, sf0001):
     assert rows["tracks"] == wh.read("tracks").count()
     assert rows["local_plays"] == distinct_plays(wh.read("scrobbles")).count()
     assert set(rows) == set(loads.MODEL_NAMES)
+
+
+def test_export_ingest_counts_and_replay(spark, sf0001):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    from playledger.sources.export import export_plays
+
+    folder = sf0001
+    read = lambda t: pq.read_table(f"{folder}/{t}.parquet").to_pylist()
+    names = {a["id"]: a["name"] for a in read("artists")}
+    lookup = {(names[t["artist_id"]], t["name"]) for t in read("tracks") if t["artist_id"] in names}
+    items = set()
+    for r in read("listening_export"):
+        a = (r["master_metadata_album_artist_name"] or "").strip()
+        t = (r["master_metadata_track_name"] or "").strip()
+        if a and t:
+            ts = int(dt.datetime.strptime(r["ts"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc).timestamp())
+            items.add((a, t, ts))
+    want_artists = {a for a, _, _ in items} - set(names.values())
+    want_tracks = {(a, t) for a, t, _ in items} - lookup
+    wh, run = _fresh(spark, folder, "export")
+    counts = loads.load_export(wh, export_plays(read_table(spark, folder, "listening_export")), f"{run}/a")
+    assert counts["artists_added"] == len(want_artists)
+    assert counts["tracks_added"] == len(want_tracks)
+    stored = {(s["track_id"], s["timestamp"]) for s in read("scrobbles")}
+    ids = {(r["artist_name"], r["track_name"]): r["id"]
+           for r in track_lookup(wh.read("tracks"), wh.read("artists")).collect()}
+    want_plays = {(ids[(a, t)], ts) for a, t, ts in items} - stored
+    assert counts["plays_added"] == len(want_plays)
+    again = loads.load_export(wh, export_plays(read_table(spark, folder, "listening_export")), f"{run}/b")
+    assert [again[c] for c in COUNTS] == [0, 0, 0]
