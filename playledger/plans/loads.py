@@ -109,7 +109,9 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
 
     artists = wh.read("artists")
     new_trk = ing.new_tracks(items, catalog.track_lookup(wh.read("tracks"), artists))
-    enriched = ing.enriched_new_tracks(new_trk, landing.track_info_latest(info), albums(items))
+    # Parse only the metadata responses of the new tracks, not every landed one.
+    needed = info.join(new_trk.select("artist", "track"), ["artist", "track"], "left_semi")
+    enriched = ing.enriched_new_tracks(new_trk, landing.track_info_latest(needed), albums(items))
     rows = (
         enriched.join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist")), "artist")
         .select("artist_id", F.col("track").alias("name"), "album_name", "duration_ms", "global_playcount")
