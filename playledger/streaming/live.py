@@ -18,6 +18,22 @@ from playledger.plans.warehouse import committed
 from playledger.sources import landing
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_backed_state(spark) -> None:
+    """Keep the dedup state in RocksDB unless the session chose a provider.
+
+    Without a watermark the state holds every distinct play ever seen, which
+    outgrows executor heaps; RocksDB keeps it on local disk with the
+    checkpoint as the durable copy.
+    """
+    current = spark.conf.get(STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
+
 def _changes_sink(counts: DataFrame, out_dir: str, work_dir: str, available_now: bool):
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch carries the same rows; a committed copy stays.
@@ -25,6 +41,7 @@ def _changes_sink(counts: DataFrame, out_dir: str, work_dir: str, available_now:
         if not committed(batch.sparkSession, path):
             batch.write.mode("overwrite").parquet(path)
 
+    _use_disk_backed_state(counts.sparkSession)
     writer = (
         counts.writeStream.outputMode("update").foreachBatch(write_changes)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
