@@ -42,12 +42,14 @@ def open_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Wareho
 
 
 def ingest_increment(spark, folder):
+    """Load the landed increment into a fresh copy of the warehouse; counts."""
     wh, run = open_warehouse(spark, folder, "ingest")
     return loads.ingest_increment(wh, read_table(spark, folder, "play_pages"),
                                   read_table(spark, folder, "track_info"), f"{run}/stage")
 
 
 def backfill_ingest(spark, folder, from_ts=None, to_ts=None):
+    """Load only the landed plays of an explicit past range (default 2019 and 2020); counts."""
     from_ts = from_ts if from_ts is not None else epoch_seconds(BACKFILL_RANGE[0])
     to_ts = to_ts if to_ts is not None else epoch_seconds(BACKFILL_RANGE[1])
     wh, run = open_warehouse(spark, folder, "backfill")
@@ -70,16 +72,19 @@ def scheduled_refresh(spark, folder, as_of=REFRESH_AS_OF):
 
 
 def refresh_models(spark, folder, as_of=loads.models.DEFAULT_AS_OF):
+    """Publish the five reader-facing models; rows written per model."""
     wh, run = open_warehouse(spark, folder, "models")
     return loads.refresh_models(wh, Warehouse(spark, f"{run}/models"), as_of)
 
 
 def compact_scrobbles(spark, folder):
+    """Rewrite the play table with one row per (track, second)."""
     wh, _ = open_warehouse(spark, folder, "compact")
     return loads.compact_scrobbles(wh)
 
 
 def duration_repair(spark, folder):
+    """Fill missing track lengths from the typed fixes; the repaired track table."""
     wh, run = open_warehouse(spark, folder, "repair")
     return loads.duration_repair(wh, read_table(spark, folder, "duration_fixes"), run.rsplit("/", 1)[-1])
 
@@ -94,6 +99,7 @@ def ingest_stream(spark, folder):
 
 
 def live_track_counts(spark, folder):
+    """Play counts per landed artist and track, kept by a stream."""
     run = new_run_dir(spark, "live-tracks")
     pages = stream_ingest.landed_pages_stream(spark, folder, glob="play_pages.parquet")
     live.live_track_counts(pages, f"{run}/changes", run).awaitTermination()
@@ -102,6 +108,7 @@ def live_track_counts(spark, folder):
 
 
 def live_daily_plays(spark, folder):
+    """Play counts per local day of the landed plays, kept by a stream."""
     run = new_run_dir(spark, "live-days")
     pages = stream_ingest.landed_pages_stream(spark, folder, glob="play_pages.parquet")
     live.live_daily_plays(pages, f"{run}/changes", run).awaitTermination()
@@ -111,14 +118,17 @@ def live_daily_plays(spark, folder):
 # Export --------------------------------------------------------------------
 
 def export_plays(spark, folder):
+    """The export's music rows shaped like landed plays."""
     return _export_plays(read_table(spark, folder, "listening_export"))
 
 
 def export_track_time(spark, folder):
+    """Listening time, plays and skips per artist and track in the export."""
     return exp.export_track_time(export_plays(spark, folder))
 
 
 def export_reconciliation(spark, folder):
+    """Export plays against stored plays per (artist, track), 2024 and 2025."""
     lo, hi = (epoch_seconds(t) for t in exp.EXPORT_WINDOW)
     plays = local_plays(read_table(spark, folder, "scrobbles"),
                         where=(F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
@@ -127,6 +137,7 @@ def export_reconciliation(spark, folder):
 
 
 def export_play_matching(spark, folder):
+    """Each export play matched to the stored play of the same listen."""
     ex = export_plays(spark, folder)
     return exp.export_play_matching(ex, local_plays(read_table(spark, folder, "scrobbles")),
                                     read_table(spark, folder, "tracks"), read_table(spark, folder, "artists"))
@@ -143,13 +154,16 @@ def export_ingest(spark, folder):
 # Estimates -------------------------------------------------------------------
 
 def approx_active_artists(spark, folder):
+    """Estimated distinct artists per local year."""
     return approx.approx_active_artists(read_table(spark, folder, "scrobbles"),
                                         read_table(spark, folder, "tracks"), read_table(spark, folder, "artists"))
 
 
 def approx_top_tracks(spark, folder):
+    """Heavily played tracks with their plays, without counting every track."""
     return approx.approx_top_tracks(read_table(spark, folder, "scrobbles"))
 
 
 def approx_daily_play_quantiles(spark, folder):
+    """Median and high percentiles of plays per listening day."""
     return approx.approx_daily_play_quantiles(daily_plays(local_plays(read_table(spark, folder, "scrobbles"))))
