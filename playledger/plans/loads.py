@@ -147,13 +147,11 @@ def parse_landed(wh: Warehouse, pages: DataFrame, run_dir: str) -> tuple[DataFra
     number of rejected items.
     """
     run = run_dir.rstrip("/").rsplit("/", 1)[-1]
-    parsed = landing.page_status(landing.spread(pages)).select(
-        "batch", "page", "fetched_at", "status",
-        F.when(F.col("status") == "malformed", F.col("body")).alias("body"), "_items")
-    parsed = stage(parsed, f"{run_dir}/pages", wh)
-    stage(parsed.where(F.col("status") == "malformed").select("batch", "page", "fetched_at", "body"),
+    rows = stage(landing.landed_rows(pages), f"{run_dir}/landed_rows", wh)
+    is_marker = F.coalesce(F.col("reason") == landing.MALFORMED_PAGE, F.lit(False))
+    stage(rows.where(is_marker).select("batch", "page", "fetched_at", "body"),
           f"{wh.root}/quarantine/malformed_pages/run={run}", wh)
-    items = stage(landing.explode_items(parsed), f"{run_dir}/all_items", wh)
+    items = rows.where(~is_marker).drop("body")
     bad = stage(landing.rejected(items), f"{wh.root}/quarantine/rejected_items/run={run}", wh)
     return landing.usable(items), bad.count()
 

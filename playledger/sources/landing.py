@@ -186,6 +186,33 @@ def _explode(parsed: DataFrame, keep) -> DataFrame:
                                              "is_loved", "reason")])
 
 
+MALFORMED_PAGE = "malformed_page"
+
+
+def landed_rows(pages: DataFrame) -> DataFrame:
+    """Every item of every page, plus one marker row per malformed page.
+
+    ``page_items`` columns plus ``body``, which only the markers carry
+    (reason 'malformed_page', pos NULL). A load stages this one table and
+    takes items, rejected items and quarantined pages from it, so every
+    page is parsed once.
+    """
+    parsed = page_status(spread(pages))
+    marker = F.array(F.struct(
+        F.lit(None).cast("int").alias("pos"), F.lit(False).alias("now_playing"),
+        F.lit(None).cast("string").alias("artist"), F.lit(None).cast("string").alias("track"),
+        F.lit(None).cast("string").alias("album"), F.lit(None).cast("bigint").alias("timestamp"),
+        F.lit(False).alias("is_loved"), F.lit(MALFORMED_PAGE).alias("reason"),
+    ))
+    arr = F.when(F.col("status") == "malformed", marker).otherwise(cleaned_items(F.col("_items")))
+    return parsed.select("batch", "page", "fetched_at", "body", F.explode(arr).alias("i")).select(
+        "batch", "page", F.col("i.pos").alias("pos"), "fetched_at",
+        *[F.col(f"i.{k}").alias(k) for k in ("now_playing", "artist", "track", "album", "timestamp",
+                                             "is_loved", "reason")],
+        F.when(F.col("i.reason") == MALFORMED_PAGE, F.col("body")).alias("body"),
+    )
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """Every item of every parsable page row, with cleaned fields and a reject reason.
 

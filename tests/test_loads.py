@@ -156,3 +156,17 @@ def test_export_ingest_counts_and_replay(spark, sf0001):
     assert counts["plays_added"] == len(want_plays)
     again = loads.load_export(wh, export_plays(read_table(spark, folder, "listening_export")), f"{run}/b")
     assert [again[c] for c in COUNTS] == [0, 0, 0]
+
+
+def test_quarantine_holds_malformed_pages_and_rejected_items(spark, odd):
+    from playledger.sources import landing
+
+    wh, run = _fresh(spark, odd, "quarantine")
+    pages = read_table(spark, odd, "play_pages")
+    counts = _load(spark, odd, wh, run, "q", from_ts=None)
+    malformed = spark.read.parquet(f"{wh.root}/quarantine/malformed_pages")
+    audit = landing.landing_audit(pages)
+    assert malformed.count() == audit.where(F.col("status") == "malformed").count()
+    assert malformed.where(F.col("body").isNull()).count() == 0
+    rejected = spark.read.parquet(f"{wh.root}/quarantine/rejected_items")
+    assert rejected.count() == counts["items_rejected"] == landing.rejected_play_items(pages).count()
