@@ -27,15 +27,6 @@ def blank_to_null(col: Column) -> Column:
     return F.when(col.isNull() | (col == ""), F.lit(None).cast("string")).otherwise(col)
 
 
-def digits_to_long(col: Column) -> Column:
-    """The value of a non-empty all-ASCII-digit string, else NULL.
-
-    Anything else ('', '-5', '1.5', ' 7', '1_0') gives NULL; an overflow
-    also gives NULL instead of failing the job.
-    """
-    return F.when(col.rlike("^[0-9]+$"), col.try_cast("bigint"))
-
-
 def base_title(name: Column) -> Column:
     """Reduce a track title to its base title for matching versions.
 

@@ -67,8 +67,3 @@ def local_plays(
         F.date_format(day, "EEEE").alias("day_of_week"),
         F.trunc(day, "month").alias("listen_month"),
     )
-
-
-def plays_per_track(plays: DataFrame) -> DataFrame:
-    """track_id, plays. Partial aggregation runs before the shuffle."""
-    return plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))

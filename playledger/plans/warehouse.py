@@ -14,8 +14,6 @@ cluster file system.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -123,18 +121,6 @@ class Warehouse:
             return self.read("scrobbles")
         return df.where(F.col(MONTH).isin(list(months))).select(*[f.name for f in self.schemas["scrobbles"].fields])
 
-    def read_plays_between(self, lo: int | None, hi: int | None) -> DataFrame:
-        """Stored plays with lo <= timestamp <= hi, reading only the months in range."""
-        path = self.current("scrobbles")
-        if path is None:
-            return self.read("scrobbles")
-        df = self.spark.read.schema(self._read_schema("scrobbles")).parquet(path)
-        if lo is not None:
-            df = df.where((F.col(MONTH) >= _month(lo)) & (F.col("timestamp") >= F.lit(lo)))
-        if hi is not None:
-            df = df.where((F.col(MONTH) <= _month(hi)) & (F.col("timestamp") <= F.lit(hi)))
-        return df.select(*[f.name for f in self.schemas["scrobbles"].fields])
-
     # Writing ------------------------------------------------------------
     def _prepare(self, table: str, df: DataFrame) -> DataFrame:
         if table not in self.schemas:
@@ -174,7 +160,3 @@ class Warehouse:
         self._writer(table, self._prepare(table, df)).mode("errorifexists").parquet(path)
         self._listed.pop(table, None)
         return path
-
-
-def _month(ts: int) -> str:
-    return dt.datetime.fromtimestamp(ts, dt.timezone.utc).strftime("%Y-%m")
