@@ -164,25 +164,43 @@ def track_weekday_plays(plays: DataFrame, tracks: DataFrame, track_id: int | Non
     return counts.orderBy("track_id", order).select("track_id", "day_of_week", "plays")
 
 
-def similar_tracks(tracks: DataFrame, track_id: int | None = None) -> DataFrame:
+def similar_tracks(tracks: DataFrame, track_id: int | None = None, hot_title_rows: int = 5_000) -> DataFrame:
     """Other tracks, by any artist, whose title reduces to the same base title.
 
-    A hash equi-join on the base title; rows of one title meet in one join
-    partition, and AQE splits a skewed partition. For all tracks, an empty
-    base title matches nothing (every title starting with a parenthesis would
-    otherwise match every other); for one given track it matches other empty
-    ones.
+    A hash equi-join on the base title. For all tracks, an empty base title
+    matches nothing (every title starting with a parenthesis would otherwise
+    match every other); for one given track it matches other empty ones.
+
+    A common title ("Intro") can hold a large share of the catalogue, and
+    its pairs would all be produced by one task. Titles with more than
+    ``hot_title_rows`` tracks are therefore salted: their probing rows are
+    split over ceil(n / hot_title_rows) salts by a hash of the track id and
+    their matching rows are repeated once per salt, so each task produces at
+    most about ``hot_title_rows`` times the group's size in pairs. The list
+    of hot titles has at most (tracks / hot_title_rows) rows, which bounds
+    its broadcast.
     """
     titled = tracks.select("id", "name", base_title(F.col("name")).alias("base"))
-    if track_id is None:
-        left = titled.where(F.col("base") != "")
+    if track_id is not None:
+        left = titled.where(F.col("id") == F.lit(track_id)).select(F.col("id").alias("track_id"), "base")
+        other = titled.select(F.col("id").alias("other_id"), F.col("name").alias("other_name"), "base")
+        pairs = left.join(other, "base")
     else:
-        left = titled.where(F.col("id") == F.lit(track_id))
-    other = titled.select(F.col("id").alias("other_id"), F.col("name").alias("other_name"), "base")
+        titled = titled.where(F.col("base") != "")
+        hot = (
+            titled.groupBy("base").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > hot_title_rows)
+            .select("base", F.ceil(F.col("n") / F.lit(hot_title_rows)).cast("int").alias("salts"))
+        )
+        with_salts = titled.join(F.broadcast(hot), "base", "left").withColumn(
+            "salts", F.coalesce(F.col("salts"), F.lit(1)))
+        left = with_salts.select(F.col("id").alias("track_id"), "base",
+                                 F.pmod(F.xxhash64("id"), F.col("salts")).cast("int").alias("salt"))
+        other = with_salts.select(F.col("id").alias("other_id"), F.col("name").alias("other_name"), "base",
+                                  F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+        pairs = left.join(other, ["base", "salt"])
     return (
-        left.select(F.col("id").alias("track_id"), "base")
-        .join(other, "base")
-        .where(F.col("track_id") != F.col("other_id"))
+        pairs.where(F.col("track_id") != F.col("other_id"))
         .select("track_id", F.col("other_id").alias("id"), F.col("other_name").alias("track"),
                 F.concat(F.lit("/tracks/"), F.col("other_id").cast("string")).alias("track_url"))
     )

@@ -178,3 +178,13 @@ def test_search_wildcards(spark):
         catalog.search_tracks(cat, "tides", 10)).collect()}
     assert facets == {("track", "Harbor"): 5, ("track", "Hxrbor"): 2, ("artist", "Alder"): 5,
                       ("artist", "Dune"): 2, ("album", "Tides"): 5, ("album", "TIDES"): 2}
+
+
+def test_salted_similar_titles_match_plain_join(spark, sf0001):
+    from playledger.sources.tables import read_table
+
+    tracks = read_table(spark, sf0001, "tracks")
+    plain = catalog.similar_tracks(tracks)
+    salted = catalog.similar_tracks(tracks, hot_title_rows=1)
+    assert sorted(plain.collect()) == sorted(salted.collect())
+    assert plain.count() > 0
