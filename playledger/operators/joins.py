@@ -1,0 +1,35 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SALT, _SALTS = "_salt", "_salts"
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int = 1_000_000) -> DataFrame:
+    """Inner equi-join on ``keys`` that splits hot keys over several tasks.
+
+    Keys with more than ``hot_rows`` rows on the left are found by a
+    map-side-combined count; their left rows are spread over
+    ceil(n / hot_rows) salts by a hash of the whole row, and their right rows
+    are repeated once per salt. Other keys join unchanged (one salt). The
+    hot-key list has at most (left rows / hot_rows) entries, which bounds its
+    broadcast. The result equals ``left.join(right, keys)``.
+    """
+    keys = list(keys)
+    hot = (
+        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(*keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias(_SALTS))
+    )
+    def salts(df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(hot), keys, "left").withColumn(_SALTS, F.coalesce(F.col(_SALTS), F.lit(1)))
+
+    l2 = salts(left)
+    l2 = l2.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col(_SALTS)).cast("int"))
+    r2 = salts(right).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+    return l2.drop(_SALTS).join(r2.drop(_SALTS), keys + [_SALT]).drop(_SALT)

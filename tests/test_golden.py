@@ -188,3 +188,18 @@ def test_salted_similar_titles_match_plain_join(spark, sf0001):
     salted = catalog.similar_tracks(tracks, hot_title_rows=1)
     assert sorted(plain.collect()) == sorted(salted.collect())
     assert plain.count() > 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from playledger.operators.joins import salted_join
+
+    # Made-up rows: one name is "hot" (most rows), one key has no match.
+    left = spark.createDataFrame(
+        [("Alder", "Harbor", i) for i in range(40)] + [("Birch", "Quiet", 1), ("Cedar", "None", 2),
+                                                       ("Alder", "Harbor", 3)],
+        "artist string, track string, ts long")
+    right = spark.createDataFrame([("Alder", "Harbor", 10), ("Birch", "Quiet", 11)],
+                                  "artist string, track string, track_id long")
+    plain = sorted(left.join(right, ["artist", "track"]).collect())
+    assert sorted(salted_join(left, right, ["artist", "track"], hot_rows=5).collect()) == plain
+    assert len(plain) == 42
