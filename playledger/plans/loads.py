@@ -231,3 +231,24 @@ def refresh_models(wh: Warehouse, out: Warehouse, as_of: dt.datetime = models.DE
     out.replace("rank_movement", models.rank_movement(models.period_counts(plays.where(start), tracks, as_of)))
     rows = [(name, out.read(name).count()) for name in MODEL_NAMES]
     return wh.spark.createDataFrame(rows, "model string, row_count long")
+
+
+def scheduled_refresh(wh: Warehouse, out: Warehouse, pages: DataFrame, info: DataFrame, run_dir: str,
+                      as_of: dt.datetime = dt.datetime(2027, 1, 1)) -> DataFrame:
+    """The whole refresh: ingest the landed increment, then publish the models.
+
+    Publishing starts only after the ingest returned; if the ingest raises,
+    no model is written and readers keep the previous versions. Returns
+    plays_added, total_plays (rows of the published plays model),
+    total_artists and ranked_tracks_4w.
+    """
+    counts = ingest_increment(wh, pages, info, run_dir).first()
+    refresh_models(wh, out, as_of)
+    totals = count_rows({
+        "total_plays": out.read("local_plays"),
+        "total_artists": wh.read("artists"),
+        "ranked_tracks_4w": out.read("rank_movement").where(F.col("rank_4w").isNotNull()),
+    })
+    return wh.spark.createDataFrame(
+        [(counts["plays_added"], totals["total_plays"], totals["total_artists"], totals["ranked_tracks_4w"])],
+        "plays_added long, total_plays long, total_artists long, ranked_tracks_4w long")

@@ -60,15 +60,8 @@ def backfill_ingest(spark, folder, from_ts=None, to_ts=None):
 def scheduled_refresh(spark, folder, as_of=REFRESH_AS_OF):
     """Ingest the landed increment, then publish the models from the updated tables."""
     wh, run = open_warehouse(spark, folder, "refresh")
-    counts = loads.ingest_increment(wh, read_table(spark, folder, "play_pages"),
-                                    read_table(spark, folder, "track_info"), f"{run}/stage").first()
-    out = Warehouse(spark, f"{run}/models")
-    loads.refresh_models(wh, out, as_of)
-    plays = out.read("local_plays").count()
-    artists = wh.read("artists").count()
-    ranked = out.read("rank_movement").where(F.col("rank_4w").isNotNull()).count()
-    return spark.createDataFrame([(counts["plays_added"], plays, artists, ranked)],
-                                 "plays_added long, total_plays long, total_artists long, ranked_tracks_4w long")
+    return loads.scheduled_refresh(wh, Warehouse(spark, f"{run}/models"), read_table(spark, folder, "play_pages"),
+                                   read_table(spark, folder, "track_info"), f"{run}/stage", as_of)
 
 
 def refresh_models(spark, folder, as_of=loads.models.DEFAULT_AS_OF):

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators.catalog import track_lookup
@@ -170,3 +171,16 @@ def test_quarantine_holds_malformed_pages_and_rejected_items(spark, odd):
     assert malformed.where(F.col("body").isNull()).count() == 0
     rejected = spark.read.parquet(f"{wh.root}/quarantine/rejected_items")
     assert rejected.count() == counts["items_rejected"] == landing.rejected_play_items(pages).count()
+
+
+def test_failed_ingest_publishes_nothing(spark, sf0001):
+    wh, run = _fresh(spark, sf0001, "sched")
+    out = Warehouse(spark, f"{run}/models")
+    pages, info = read_table(spark, sf0001, "play_pages"), read_table(spark, sf0001, "track_info")
+    first = loads.scheduled_refresh(wh, out, pages, info, f"{run}/a").first()
+    assert first["total_plays"] == distinct_plays(wh.read("scrobbles")).count()
+    before = {m: out.current(m) for m in loads.MODEL_NAMES}
+    broken = info.drop("body")  # metadata without its response column makes the ingest fail
+    with pytest.raises(Exception):
+        loads.scheduled_refresh(wh, out, pages, broken, f"{run}/b")
+    assert {m: out.current(m) for m in loads.MODEL_NAMES} == before
