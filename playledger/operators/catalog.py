@@ -53,6 +53,46 @@ def track_catalog(tracks: DataFrame, artists: DataFrame, plays: DataFrame,
     return out if limit is None else out.limit(limit)
 
 
+def catalog_where(tracks: DataFrame, artists: DataFrame, scrobbles: DataFrame, predicate,
+                  max_broadcast_ids: int = 2_000_000) -> DataFrame:
+    """``track_catalog`` rows (unordered) for the tracks matching ``predicate``.
+
+    ``predicate`` is a Column over track, artist and album. When at most
+    ``max_broadcast_ids`` tracks match (checked with a count), their ids are
+    broadcast and semi-joined to the raw play rows, so only their plays are
+    scanned out, de-duplicated and counted; beyond that bound every play is
+    counted and the catalogue rows are joined as usual.
+    """
+    from playledger.operators.plays import distinct_plays
+
+    named = (
+        tracks.select(F.col("id").alias("track_id"), F.col("name").alias("track"), "artist_id",
+                      F.col("album_name").alias("album"))
+        .join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist")), "artist_id")
+        .where(predicate)
+    )
+    rows = scrobbles
+    ids = named.select("track_id")
+    if ids.count() <= max_broadcast_ids:
+        rows = scrobbles.join(F.broadcast(ids), "track_id", "left_semi")
+    counts = distinct_plays(rows).groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
+    return named.join(counts, "track_id", "left").select(
+        "track_id", "track", "artist", "album", F.coalesce(F.col("plays"), F.lit(0).cast("long")).alias("scrobbles"))
+
+
+def search_predicate(text: str):
+    """The search match: track, artist or album contains ``text``, ignoring case; blank matches all."""
+    needle = text.strip()
+    if not needle:
+        return F.lit(True)
+    pattern = like_contains_pattern(needle)
+    return (
+        F.coalesce(F.col("track").ilike(pattern), F.lit(False))
+        | F.coalesce(F.col("artist").ilike(pattern), F.lit(False))
+        | F.coalesce(F.col("album").ilike(pattern), F.lit(False))
+    )
+
+
 def track_links(tracks: DataFrame) -> DataFrame:
     return tracks.select("id", "name", F.concat(F.lit("tracks/"), F.col("id").cast("string")).alias("link"))
 
@@ -63,16 +103,7 @@ def search_tracks(catalog: DataFrame, text: str = "", n: int | None = 10) -> Dat
     '%' and '_' in the text are wildcards; every other character is literal.
     The text is passed as a pattern value, never spliced into SQL.
     """
-    needle = text.strip()
-    hits = catalog
-    if needle:
-        pattern = like_contains_pattern(needle)
-        hits = catalog.where(
-            F.coalesce(F.col("track").ilike(pattern), F.lit(False))
-            | F.coalesce(F.col("artist").ilike(pattern), F.lit(False))
-            | F.coalesce(F.col("album").ilike(pattern), F.lit(False))
-        )
-    hits = hits.orderBy(F.col("scrobbles").desc(), F.col("track_id").asc())
+    hits = catalog.where(search_predicate(text)).orderBy(F.col("scrobbles").desc(), F.col("track_id").asc())
     return hits if n is None else hits.limit(n)
 
 

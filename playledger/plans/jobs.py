@@ -199,23 +199,29 @@ def track_lookup(spark, folder):
     return catalog.track_lookup(_t(spark, folder, "tracks"), _t(spark, folder, "artists"))
 
 
+def _matching(spark, folder, predicate):
+    return catalog.catalog_where(_t(spark, folder, "tracks"), _t(spark, folder, "artists"),
+                                 _t(spark, folder, "scrobbles"), predicate)
+
+
 def search_tracks(spark, folder, text=SEARCH_TEXT, n=10):
     """Catalogue tracks whose title, artist or album contains the search text."""
-    return catalog.search_tracks(_catalog(spark, folder), text, n)
+    return catalog.search_tracks(_matching(spark, folder, catalog.search_predicate(text)), text, n)
 
 
 def search_facets(spark, folder, text=SEARCH_TEXT, n=10):
     """Summed plays of the search hits per track title, artist and album."""
-    return catalog.search_facets(catalog.search_tracks(_catalog(spark, folder), text, n), n)
+    hits = catalog.search_tracks(_matching(spark, folder, catalog.search_predicate(text)), text, n)
+    return catalog.search_facets(hits, n)
 
 
 def select_track(spark, folder, dimension="track", value=None, text=SEARCH_TEXT):
     """The track a facet selection points to; by default the top track facet of the search."""
-    cat = _catalog(spark, folder)
     if value is not None:
-        return catalog.select_track(cat, dimension, value)
-    facets = catalog.search_facets(catalog.search_tracks(cat, text, 10), 10)
-    return catalog.select_track_by_facet(cat, facets, dimension)
+        return catalog.select_track(_matching(spark, folder, F.col(dimension) == F.lit(value)), dimension, value)
+    hits = catalog.search_tracks(_matching(spark, folder, catalog.search_predicate(text)), text, 10)
+    facets = catalog.search_facets(hits, 10)
+    return catalog.select_track_by_facet(_catalog(spark, folder), facets, dimension)
 
 
 def track_card(spark, folder, track_id=DEFAULT_TRACK_ID, as_of=MODELS_AS_OF):
