@@ -261,9 +261,20 @@ def track_weekday_plays(spark, folder, track_id=None):
     return catalog.track_weekday_plays(_plays(spark, folder), _t(spark, folder, "tracks"), track_id)
 
 
-def album_share(spark, folder, scope="album", track_id=None):
-    """Each played track's share of its album's plays, top ten per album."""
-    return catalog.album_share(_plays(spark, folder), _t(spark, folder, "tracks"), track_id, scope)
+def album_share(spark, folder, scope="album", track_id=None, max_broadcast_ids=2_000_000):
+    """Each played track's share of its album's plays, top ten per album.
+
+    For one selected track, only the plays of that album's tracks are read
+    and counted when the album's track ids fit under the broadcast limit.
+    """
+    tracks = _t(spark, folder, "tracks")
+    scrobbles = _t(spark, folder, "scrobbles")
+    if track_id is not None:
+        chosen = tracks.where(F.col("id") == F.lit(track_id)).select("artist_id", "album_name")
+        ids = tracks.join(chosen, ["artist_id", "album_name"], "left_semi").select(F.col("id").alias("track_id"))
+        if ids.count() <= max_broadcast_ids:
+            scrobbles = scrobbles.join(F.broadcast(ids), "track_id", "left_semi")
+    return catalog.album_share(_local_plays(scrobbles), tracks, track_id, scope)
 
 
 # Data quality -------------------------------------------------------------

@@ -203,3 +203,15 @@ def test_salted_join_equals_plain_join(spark):
     plain = sorted(left.join(right, ["artist", "track"]).collect())
     assert sorted(salted_join(left, right, ["artist", "track"], hot_rows=5).collect()) == plain
     assert len(plain) == 42
+
+
+def test_album_share_for_one_track_matches_all_albums(spark, sf0001):
+    from playledger.plans import jobs
+
+    every = {(r["artist_id"], r["album"], r["track_id"]): r for r in jobs.album_share(spark, sf0001).collect()}
+    one = jobs.album_share(spark, sf0001, track_id=1).collect()
+    assert one
+    for r in one:
+        assert every[(r["artist_id"], r["album"], r["track_id"])] == r
+    only = jobs.album_share(spark, sf0001, scope="track", track_id=1).collect()
+    assert [(r["track_id"], r["pct_of_album"]) for r in only] == [(1, 1.0)]
