@@ -255,15 +255,16 @@ def album_share(plays: DataFrame, tracks: DataFrame, track_id: int | None = None
         else:
             album_tracks = album_tracks.join(chosen, ["artist_id", "album"], "left_semi")
     per_track = counts.join(album_tracks, "track_id")
-    album = Window.partitionBy("artist_id", "album")
-    order = album.orderBy(F.col("plays").desc(), F.col("track").asc(), F.col("track_id").asc())
-    return (
-        per_track.withColumn("total_album_plays", F.sum("plays").over(album))
-        .withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") <= n)
-        .select("artist_id", "album", "track_id", "track", "plays", "total_album_plays",
-                (F.col("plays") / F.col("total_album_plays")).cast("double").alias("pct_of_album"))
-    )
+    # Album totals by a grouped aggregate (combined map-side), and the top n
+    # by a rank-only window, which Spark limits per partition before the
+    # shuffle; no window has to hold a whole album.
+    totals = per_track.groupBy("artist_id", "album").agg(F.sum("plays").alias("total_album_plays"))
+    order = Window.partitionBy("artist_id", "album").orderBy(
+        F.col("plays").desc(), F.col("track").asc(), F.col("track_id").asc())
+    top = per_track.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n).drop("_r")
+    return top.join(totals, ["artist_id", "album"]).select(
+        "artist_id", "album", "track_id", "track", "plays", "total_album_plays",
+        (F.col("plays") / F.col("total_album_plays")).cast("double").alias("pct_of_album"))
 
 
 def select_track_by_facet(catalog: DataFrame, facets: DataFrame, dimension: str = "track") -> DataFrame:
