@@ -262,7 +262,11 @@ def album_share(plays: DataFrame, tracks: DataFrame, track_id: int | None = None
     order = Window.partitionBy("artist_id", "album").orderBy(
         F.col("plays").desc(), F.col("track").asc(), F.col("track_id").asc())
     top = per_track.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n).drop("_r")
-    return top.join(totals, ["artist_id", "album"]).select(
+    # Null-safe on artist_id: tracks without an artist still form one album
+    # per name, as they do in the window partition.
+    t = totals.select(F.col("artist_id").alias("_a"), F.col("album").alias("_al"), "total_album_plays")
+    joined = top.join(t, F.col("artist_id").eqNullSafe(F.col("_a")) & (F.col("album") == F.col("_al")))
+    return joined.select(
         "artist_id", "album", "track_id", "track", "plays", "total_album_plays",
         (F.col("plays") / F.col("total_album_plays")).cast("double").alias("pct_of_album"))
 
