@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import bpe, exact_dedup, line_dedup, sharding, url_filter
+from playledger.llm import bpe, decontamination, exact_dedup, line_dedup, near_dedup, sharding, substring_dedup, toxicity, url_filter
 from playledger.llm.common import text_of
 
 #: Which parts of the web a crawl takes, as host and start of path.
@@ -19,6 +19,9 @@ URL_RULES = [
     ("com/de/", "block"),
 ]
 
+#: Documents that score this or more are taken for toxic.
+TOXIC = 0.7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -70,3 +73,40 @@ def line_drops(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each one among equal texts."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold most of a benchmark item, with the item and its coverage."""
+    return decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A third of all ids, whose labels are only for measuring."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A calibrated toxicity score for every document."""
+    labels = _table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), labels).select(
+        "doc_id",
+        F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"),
+    )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
