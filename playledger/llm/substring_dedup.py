@@ -28,7 +28,7 @@ from playledger.llm.common import find_package_on_workers, stored, text_of
 from playledger.llm.rolling import Windows, mixed
 
 LENGTH = 100
-SEED = 24
+SEED = 40
 #: How a block goes on: to be compared, known to be repeated, or known to share its anchor with other
 #: blocks (``TELLS`` is the one of those that tells the other tasks).
 OPEN, REPEATED, EDGE, TELLS = range(4)
