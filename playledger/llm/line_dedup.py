@@ -101,9 +101,9 @@ def repeated_line_bitmaps(
     )
 
 
-def drop_repeated_lines(documents: DataFrame, **rules: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_lines`` before dropping, ``n_dropped``, and
-    ``kept_text``, the other lines joined by newlines.
+def drop_repeated_lines(documents: DataFrame, carry: tuple[str, ...] = (), **rules: int) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_lines`` before dropping, ``n_dropped``, ``kept_text``,
+    the other lines joined by newlines, and ``carried``, a struct of the columns in ``carry``.
 
     A line's key is the line without white space at its ends, A-Z in lower case. A key of at
     least ``min_chars`` characters in at least ``min_documents`` documents loses all its lines
@@ -112,7 +112,8 @@ def drop_repeated_lines(documents: DataFrame, **rules: int) -> DataFrame:
     count as one document, before all others. No documents give no rows.
     """
     bitmaps = repeated_line_bitmaps(documents, **rules).withColumnsRenamed({"doc_id": "id", "body_hash": "hash"})
-    own = documents.select("doc_id", text_of().alias("text"), F.xxhash64("text").alias("body_hash"))
+    carried = (F.struct(*carry) if carry else F.lit(None)).alias("carried")
+    own = documents.select("doc_id", text_of().alias("text"), F.xxhash64("text").alias("body_hash"), carried)
     joined = own.join(
         bitmaps,
         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("body_hash") == F.col("hash")),
@@ -128,4 +129,5 @@ def drop_repeated_lines(documents: DataFrame, **rules: int) -> DataFrame:
         F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"),
         F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("words").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept_text"),
+        "carried",
     )

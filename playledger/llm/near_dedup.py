@@ -1,10 +1,10 @@
 """Near-duplicate documents by word shingles: an inverted join of MinHash signatures finds
 what may be linked, and comparing the full shingle sets decides.
 
-1. Each text gives a set of three-word shingles and a signature of COORDINATES minima. Documents
+1. Each text gives a set of word shingles and a signature of COORDINATES minima. Documents
    with equal sets are one from here on.
 2. Every document is posted under its rarest coordinate values only. Two documents that agree
-   in MIN_MATCHES coordinates share at least one such posting (the prefix filter), so the long
+   in enough coordinates share at least one such posting (the prefix filter), so the long
    lists of popular passages are never read.
 3. Inside a list, signatures are compared and enough pairs are kept to hold together whatever
    agrees; connected lists make a family.
@@ -12,13 +12,14 @@ what may be linked, and comparing the full shingle sets decides.
    the result.
 
 Lists and families that are too large for a task are split into blocks, and every pair of blocks
-is compared, so nothing is left out. The chance that a pair at the similarity threshold agrees in
-fewer than MIN_MATCHES of its coordinates is below one in a million.
+is compared, so nothing is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,30 +32,41 @@ from playledger.llm.common import find_package_on_workers, stored
 from playledger.llm.components import connected_components
 from playledger.llm.rolling import mixed
 
-SHINGLE_WORDS = 3
 COORDINATES = 32
-MIN_MATCHES = 15
-#: Percent of the union that two sets must share.
-MIN_SIMILARITY = 85
+#: The most that a pair at the similarity threshold may risk to agree in too few coordinates.
+MISS_CHANCE = 1e-6
 #: Documents of a list, and shingles of a family, that one block holds.
 LIST_BLOCK = 2048
 FAMILY_BLOCK = 1_000_000
 
 _FACTORS = mixed(np.arange(COORDINATES)) | np.uint64(1)
-_PLACES = mixed(np.arange(100, 100 + SHINGLE_WORDS)) | np.uint64(1)
 
 
-def shingles(text: str | None) -> np.ndarray:
+def needed_matches(min_similarity: int) -> int:
+    """How many coordinates two documents must agree in to be compared in full.
+
+    Each coordinate agrees with the probability of the similarity, so the number is binomial.
+    """
+    p, below = min_similarity / 100, 0.0
+    for matches in range(COORDINATES + 1):
+        below += comb(COORDINATES, matches) * p**matches * (1 - p) ** (COORDINATES - matches)
+        if below > MISS_CHANCE:
+            return max(matches, 1)
+    return COORDINATES
+
+
+def shingles(text: str | None, size: int) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles. Words are split at ASCII white space,
     with A-Z in lower case; a text of fewer words is one shingle, one without words none."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(words) < SHINGLE_WORDS:
-        return mixed((hashes * _PLACES[: len(words)]).sum(keepdims=True) + np.uint64(len(words)))
-    n = len(words) - SHINGLE_WORDS + 1
-    found = np.sort(mixed(sum(hashes[k : k + n] * _PLACES[k] for k in range(SHINGLE_WORDS))))
+    places = mixed(np.arange(100, 100 + size)) | np.uint64(1)
+    if len(words) < size:
+        return mixed((hashes * places[: len(words)]).sum(keepdims=True) + np.uint64(len(words)))
+    n = len(words) - size + 1
+    found = np.sort(mixed(sum(hashes[k : k + n] * places[k] for k in range(size))))
     return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
@@ -66,13 +78,13 @@ def signature(found: np.ndarray) -> np.ndarray:
     return least
 
 
-def text_signatures(documents: DataFrame) -> DataFrame:
+def text_signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_digest``, ``minima`` (one number per coordinate and value) and
     ``sketch`` (16 bits of each minimum)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t) for t in batch.column("text").to_pylist()]
+            sets = [shingles(t, shingle_words) for t in batch.column("text").to_pylist()]
             least = [signature(s) for s in sets]
             minima = [mixed(m + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64) for m in least]
             yield pa.RecordBatch.from_arrays(
@@ -109,14 +121,14 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> lis
     return links
 
 
-def similar_signatures(sketches: list[bytes]) -> list[tuple[int, int]]:
+def similar_signatures(sketches: list[bytes], min_matches: int) -> list[tuple[int, int]]:
     table = np.frombuffer(b"".join(sketches), np.uint16).reshape(-1, COORDINATES)
-    return spanning_links(len(table), lambda u, rest: (table[rest] == table[u]).sum(axis=1) >= MIN_MATCHES)
+    return spanning_links(len(table), lambda u, rest: (table[rest] == table[u]).sum(axis=1) >= min_matches)
 
 
-def similar_texts(texts: list[str]) -> list[tuple[int, int]]:
+def similar_texts(texts: list[str], shingle_words: int, min_similarity: int) -> list[tuple[int, int]]:
     """Spanning links between texts whose shingle sets are similar enough."""
-    sets = [shingles(t) for t in texts]
+    sets = [shingles(t, shingle_words) for t in texts]
     sizes = np.array([len(s) for s in sets])
     seen, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     own = np.split(numbers, np.cumsum(sizes)[:-1])
@@ -128,7 +140,7 @@ def similar_texts(texts: list[str]) -> list[tuple[int, int]]:
         marks[own[u]] = True
         shared = np.add.reduceat(marks[kept["flat"]], kept["at"], dtype=np.int64)
         marks[own[u]] = False
-        return 100 * shared >= MIN_SIMILARITY * (sizes[u] + sizes[rest] - shared)
+        return 100 * shared >= min_similarity * (sizes[u] + sizes[rest] - shared)
 
     return spanning_links(len(sets), near)
 
@@ -174,12 +186,12 @@ def _edge_batch(found: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([e[k] for e in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def rare_postings(distinct: DataFrame) -> DataFrame:
+def rare_postings(distinct: DataFrame, min_matches: int) -> DataFrame:
     """``minimum``, ``holders``, ``doc_id`` and ``sketch``: each document under its rarest coordinate values.
 
-    Of a document's COORDINATES values, the MIN_MATCHES - 1 most frequent are skipped, and so are those
+    Of a document's COORDINATES values, the ``min_matches - 1`` most frequent are skipped, and so are those
     that no other document has. Every list thus leaves out the documents that can't reach
-    MIN_MATCHES through it.
+    that many matches through it.
     """
     posted = distinct.select("doc_id", F.explode("minima").alias("minimum"))
     shared = posted.groupBy("minimum").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -188,30 +200,33 @@ def rare_postings(distinct: DataFrame) -> DataFrame:
         posted.join(shared, "minimum")
         .withColumn("place", F.row_number().over(own.orderBy("holders", "minimum")))
         .withColumn("shared", F.count("*").over(own))
-        .where(F.col("place") <= F.col("shared") - (MIN_MATCHES - 1))
+        .where(F.col("place") <= F.col("shared") - (min_matches - 1))
     )
     return ranked.select("minimum", "holders", "doc_id").join(distinct.select("doc_id", "sketch"), "doc_id")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_similarity: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to, itself included) and ``kept`` (whether that is its own).
 
-    Documents are linked when their shingle sets share at least MIN_SIMILARITY percent of their union.
+    Documents are linked when their shingle sets share at least ``min_similarity`` percent of their union.
     Null and empty texts, and texts of white space only, have no shingles and no links. Rows
     that repeat an id are returned as often as they occur. A null id has a null component and is kept.
     No documents give no rows.
     """
-    signed = stored(text_signatures(documents), "signatures")
+    min_matches = needed_matches(min_similarity)
+    similar = partial(similar_texts, shingle_words=shingle_words, min_similarity=min_similarity)
+    agreeing = partial(similar_signatures, min_matches=min_matches)
+    signed = stored(text_signatures(documents, shingle_words), "signatures")
     distinct = stored(
         signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy("set_digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"), F.first("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "minima", "sketch"))),
         "distinct-sets",
     )
-    lists = _in_blocks(rare_postings(distinct), "minimum", F.ceil(F.col("holders") / LIST_BLOCK))
+    lists = _in_blocks(rare_postings(distinct, min_matches), "minimum", F.ceil(F.col("holders") / LIST_BLOCK))
     families = stored(
-        connected_components(_link_groups(lists, "minimum", "sketch", similar_signatures)).withColumnsRenamed(
+        connected_components(_link_groups(lists, "minimum", "sketch", agreeing)).withColumnsRenamed(
             {"node": "doc_id", "component": "family"}
         ),
         "families",
@@ -220,7 +235,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("family_blocks"))
     texts = documents.select("doc_id", "text").join(members.join(sizes, "family").drop("n_shingles"), "doc_id")
     blocks = _in_blocks(texts, "family", F.col("family_blocks"))
-    components = connected_components(_link_groups(blocks, "family", "text", similar_texts))
+    components = connected_components(_link_groups(blocks, "family", "text", similar))
     classes = distinct.select("set_digest", F.col("doc_id").alias("node")).join(components, "node", "left")
     return signed.join(
         classes.select("set_digest", F.coalesce("component", "node").alias("component")), "set_digest", "left"

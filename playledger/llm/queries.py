@@ -98,7 +98,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, min_similarity=85)
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,9 +97,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 50_0
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) of the documents to learn from. About
     ``max_rows`` of them at most are used, chosen by a hash of the id, so that the sample fits a
-    broadcast and no text is shuffled. Two fifths of the sample yield a lexicon of toxic terms, two
-    fifths train gradient-boosted trees on densities and style, and the rest calibrate the trees'
-    output by isotonic regression: of the texts scored 0.7, seven in ten are labelled toxic.
+    broadcast and no text is shuffled. Three tenths of the sample yield a lexicon of toxic terms,
+    three tenths train gradient-boosted trees on densities and style, and the rest calibrate the
+    trees' output by isotonic regression: of the texts scored 0.7, seven in ten are labelled toxic.
 
     Null and empty texts are scored like any other, from features of zero. Labels that are null or
     of unknown documents are left out. Without labels of both classes there is nothing to tell
@@ -112,10 +112,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 50_0
         known.where(F.pmod(draw, F.lit(max(total, 1))) < max_rows)
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("double").alias("label"))
-        .withColumn("fold", F.pmod(F.shiftright(draw, 20), F.lit(5)).cast("int")),
+        .withColumn("fold", F.pmod(F.shiftright(draw, 20), F.lit(10)).cast("int")),
         "toxicity-sample",
     )
-    learn, boost, calibrate = F.col("fold") < 2, F.col("fold").between(2, 3), F.col("fold") == 4
+    learn, boost, calibrate = F.col("fold") < 3, F.col("fold").between(3, 5), F.col("fold") > 5
     texts = documents.select("doc_id", text_of().alias("text"))
     lexicon = toxic_terms(texts.join(F.broadcast(sample.where(learn)), "doc_id").select("text", "label"))
     values = stored(text_features(documents, lexicon), "text-features")
