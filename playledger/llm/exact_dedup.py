@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.common import text_of
+from playledger.llm.common import WHITESPACE, text_of
 
 
 def squeezed(text: Column) -> Column:
-    """Every run of white space as one space. Single spaces, nearly all runs, never match."""
-    return F.regexp_replace(text, "[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
+    """Every run of white space as one space. Only texts with longer runs pay for a pattern."""
+    for sign in WHITESPACE.strip(" "):
+        text = F.replace(text, F.lit(sign), F.lit(" "))
+    return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
 
 
 def content_digest(text: Column) -> Column:
