@@ -10,7 +10,7 @@ from playledger.functions.text import trim_unicode
 # Words a person types to pass over a track instead of giving its length.
 SKIP_WORDS = ["skip", "s", "done", "d", "q"]
 
-_NUMBER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _number(part: Column) -> Column:

@@ -18,8 +18,14 @@ LOCAL_OFFSET_S = 14400
 _DAY_S = 86400
 
 
+def in_calendar(ts: Column) -> Column:
+    """Whether epoch seconds fall in the years 1 to 9998, which dates and timestamps can hold."""
+    return ts.between(-62_135_596_800 + 86_400, 253_370_764_800 - 1)
+
+
 def local_seconds(ts: Column, offset: int = LOCAL_OFFSET_S) -> Column:
-    return ts + F.lit(offset)
+    """Seconds on the local clock; NULL for times outside the calendar."""
+    return F.when(in_calendar(ts), ts + F.lit(offset))
 
 
 def local_ts(ts: Column, offset: int = LOCAL_OFFSET_S) -> Column:
@@ -87,6 +93,3 @@ def in_local_years(ts: Column, years: Iterable[int] | None, offset: int = LOCAL_
         p = (ts >= F.lit(lo)) & (ts < F.lit(hi))
         pred = p if pred is None else (pred | p)
     return pred
-
-
-HOUR_LABELS = [f"{(h % 12) or 12} {'AM' if h < 12 else 'PM'}" for h in range(24)]

@@ -53,15 +53,12 @@ def track_catalog(tracks: DataFrame, artists: DataFrame, plays: DataFrame,
     return out if limit is None else out.limit(limit)
 
 
-def catalog_where(tracks: DataFrame, artists: DataFrame, scrobbles: DataFrame, predicate,
-                  max_broadcast_ids: int = 2_000_000) -> DataFrame:
+def catalog_where(tracks: DataFrame, artists: DataFrame, scrobbles: DataFrame, predicate) -> DataFrame:
     """``track_catalog`` rows (unordered) for the tracks matching ``predicate``.
 
-    ``predicate`` is a Column over track, artist and album. When at most
-    ``max_broadcast_ids`` tracks match (checked with a count), their ids are
-    broadcast and semi-joined to the raw play rows, so only their plays are
-    scanned out, de-duplicated and counted; beyond that bound every play is
-    counted and the catalogue rows are joined as usual.
+    ``predicate`` is a Column over track, artist and album. The matching ids are
+    semi-joined to the raw play rows, so only their plays are de-duplicated and counted; how
+    to join is left to the planner.
     """
     from playledger.operators.plays import distinct_plays
 
@@ -71,10 +68,7 @@ def catalog_where(tracks: DataFrame, artists: DataFrame, scrobbles: DataFrame, p
         .join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist")), "artist_id")
         .where(predicate)
     )
-    rows = scrobbles
-    ids = named.select("track_id")
-    if ids.count() <= max_broadcast_ids:
-        rows = scrobbles.join(F.broadcast(ids), "track_id", "left_semi")
+    rows = scrobbles.join(named.select("track_id"), "track_id", "left_semi")
     counts = distinct_plays(rows).groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
     return named.join(counts, "track_id", "left").select(
         "track_id", "track", "artist", "album", F.coalesce(F.col("plays"), F.lit(0).cast("long")).alias("scrobbles"))
@@ -195,7 +189,7 @@ def track_weekday_plays(plays: DataFrame, tracks: DataFrame, track_id: int | Non
     return counts.orderBy("track_id", order).select("track_id", "day_of_week", "plays")
 
 
-def similar_tracks(tracks: DataFrame, track_id: int | None = None, hot_title_rows: int = 5_000) -> DataFrame:
+def similar_tracks(tracks: DataFrame, track_id: int | None = None, rows_per_salt: int = 5_000) -> DataFrame:
     """Other tracks, by any artist, whose title reduces to the same base title.
 
     A hash equi-join on the base title. For all tracks, an empty base title
@@ -203,13 +197,9 @@ def similar_tracks(tracks: DataFrame, track_id: int | None = None, hot_title_row
     match every other); for one given track it matches other empty ones.
 
     A common title ("Intro") can hold a large share of the catalogue, and
-    its pairs would all be produced by one task. Titles with more than
-    ``hot_title_rows`` tracks are therefore salted: their probing rows are
-    split over ceil(n / hot_title_rows) salts by a hash of the track id and
-    their matching rows are repeated once per salt, so each task produces at
-    most about ``hot_title_rows`` times the group's size in pairs. The list
-    of hot titles has at most (tracks / hot_title_rows) rows, which bounds
-    its broadcast.
+    its pairs would all be produced by one task. Every title's probing rows
+    are therefore split over ceil(n / rows_per_salt) salts by a hash of the
+    track id, and its matching rows are repeated once per salt.
     """
     titled = tracks.select("id", "name", base_title(F.col("name")).alias("base"))
     if track_id is not None:
@@ -218,13 +208,8 @@ def similar_tracks(tracks: DataFrame, track_id: int | None = None, hot_title_row
         pairs = left.join(other, "base")
     else:
         titled = titled.where(F.col("base") != "")
-        hot = (
-            titled.groupBy("base").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > hot_title_rows)
-            .select("base", F.ceil(F.col("n") / F.lit(hot_title_rows)).cast("int").alias("salts"))
-        )
-        with_salts = titled.join(F.broadcast(hot), "base", "left").withColumn(
-            "salts", F.coalesce(F.col("salts"), F.lit(1)))
+        sizes = titled.groupBy("base").agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_salt)).cast("int").alias("salts"))
+        with_salts = titled.join(sizes, "base")
         left = with_salts.select(F.col("id").alias("track_id"), "base",
                                  F.pmod(F.xxhash64("id"), F.col("salts")).cast("int").alias("salt"))
         other = with_salts.select(F.col("id").alias("other_id"), F.col("name").alias("other_name"), "base",
@@ -253,7 +238,10 @@ def album_share(plays: DataFrame, tracks: DataFrame, track_id: int | None = None
         if scope == "track":
             album_tracks = album_tracks.where(F.col("track_id") == F.lit(track_id))
         else:
-            album_tracks = album_tracks.join(chosen, ["artist_id", "album"], "left_semi")
+            # Null-safe: the tracks without an artist form one album per name.
+            own = chosen.select(F.col("artist_id").alias("_a"), F.col("album").alias("_al"))
+            same = F.col("artist_id").eqNullSafe(F.col("_a")) & (F.col("album") == F.col("_al"))
+            album_tracks = album_tracks.join(own, same, "left_semi")
     per_track = counts.join(album_tracks, "track_id")
     # Album totals by a grouped aggregate (combined map-side), and the top n
     # by a rank-only window, which Spark limits per partition before the

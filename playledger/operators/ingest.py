@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import salted_join
 
 FETCH_ORDER = ["batch", "page", "pos"]
 
@@ -79,16 +78,14 @@ def enriched_new_tracks(new: DataFrame, info_latest: DataFrame, albums: DataFram
     )
 
 
-def resolved_plays(items: DataFrame, lookup: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def resolved_plays(items: DataFrame, lookup: DataFrame) -> DataFrame:
     """Items with names swapped for the stored track id; unknown tracks drop out.
 
-    One track can account for a large share of the items, so the join salts
-    names with more than ``hot_rows`` items (see ``joins.salted_join``).
+    One track can account for a large share of the items; adaptive execution splits its partition.
     """
     keys = lookup.select(F.col("id").alias("track_id"), F.col("artist_name").alias("artist"),
                          F.col("track_name").alias("track"))
-    return salted_join(items, keys, ["artist", "track"], hot_rows).select(
-        "track_id", "timestamp", "is_loved", *FETCH_ORDER)
+    return items.join(keys, ["artist", "track"]).select("track_id", "timestamp", "is_loved", *FETCH_ORDER)
 
 
 def new_unique_plays(resolved: DataFrame, stored: DataFrame) -> DataFrame:

@@ -126,6 +126,29 @@ def daily_plays(plays: DataFrame, years: Iterable[int] | None = None) -> DataFra
     )
 
 
+def listening_streaks(plays: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` longest runs of consecutive local days with plays, in scope 'all' and per year.
+
+    A streak over New Year counts whole in 'all' and is cut in two for the years. Ties
+    go to the earlier start. Windows hold one row per day, so they are bounded by the calendar.
+    """
+    days = plays.where(F.col("listen_date").isNotNull()).groupBy(F.col("listen_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("plays"))
+    scoped = days.select("day", "plays", F.explode(F.array(F.lit("all"), F.date_format("day", "yyyy"))).alias("scope"))
+    # In an unbroken run, the day minus its number stays the same.
+    number = F.row_number().over(Window.partitionBy("scope").orderBy("day"))
+    streaks = (
+        scoped.withColumn("run", F.date_sub("day", number)).groupBy("scope", "run")
+        .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).alias("days"),
+             F.sum("plays").alias("scrobbles"))
+    )
+    longest = Window.partitionBy("scope").orderBy(F.col("days").desc(), F.col("start_day"))
+    return (
+        streaks.withColumn("position", F.row_number().over(longest).cast("long")).where(F.col("position") <= n)
+        .select("scope", "position", "start_day", "end_day", "days", "scrobbles")
+    )
+
+
 def peak_day(plays: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """The busiest local day; ties go to the earliest day."""
     return daily_plays(plays, years).orderBy(F.col("scrobbles").desc(), F.col("day").asc()).limit(1)

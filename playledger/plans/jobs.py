@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playledger.operators import catalog, models, overview, quality
 from playledger.operators import ingest as ing
 from playledger.operators.plays import local_plays as _local_plays
+from playledger.session import new_run_dir
 from playledger.sources import landing
 from playledger.sources.tables import read_table
 
@@ -32,6 +33,13 @@ def _plays(spark, folder, years=None, where=None) -> DataFrame:
     return _local_plays(_t(spark, folder, "scrobbles"), years=years, where=where)
 
 
+def _quarantined(spark, rows: DataFrame, table: str) -> DataFrame:
+    """Write rows to a table of their own under the shared folder and return what was written."""
+    path = f"{new_run_dir(spark, 'quarantine')}/{table}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Plays model and overview ------------------------------------------------
 
 def local_plays(spark, folder):
@@ -86,6 +94,11 @@ def daily_plays(spark, folder, years=None):
     return overview.daily_plays(_plays(spark, folder, years))
 
 
+def listening_streaks(spark, folder, n=10):
+    """The longest runs of consecutive days with plays, over the whole history and per year."""
+    return overview.listening_streaks(_plays(spark, folder), n)
+
+
 def peak_day(spark, folder, years=None):
     """The local day with the most plays; ties go to the earliest day."""
     return overview.peak_day(_plays(spark, folder, years))
@@ -261,19 +274,19 @@ def track_weekday_plays(spark, folder, track_id=None):
     return catalog.track_weekday_plays(_plays(spark, folder), _t(spark, folder, "tracks"), track_id)
 
 
-def album_share(spark, folder, scope="album", track_id=None, max_broadcast_ids=2_000_000):
+def album_share(spark, folder, scope="album", track_id=None):
     """Each played track's share of its album's plays, top ten per album.
 
-    For one selected track, only the plays of that album's tracks are read
-    and counted when the album's track ids fit under the broadcast limit.
+    For one selected track, only the plays of that album's tracks are counted.
     """
     tracks = _t(spark, folder, "tracks")
     scrobbles = _t(spark, folder, "scrobbles")
     if track_id is not None:
-        chosen = tracks.where(F.col("id") == F.lit(track_id)).select("artist_id", "album_name")
-        ids = tracks.join(chosen, ["artist_id", "album_name"], "left_semi").select(F.col("id").alias("track_id"))
-        if ids.count() <= max_broadcast_ids:
-            scrobbles = scrobbles.join(F.broadcast(ids), "track_id", "left_semi")
+        chosen = tracks.where(F.col("id") == F.lit(track_id)).select(
+            F.col("artist_id").alias("_a"), F.col("album_name").alias("_al"))
+        same = F.col("artist_id").eqNullSafe(F.col("_a")) & (F.col("album_name") == F.col("_al"))
+        ids = tracks.join(chosen, same, "left_semi").select(F.col("id").alias("track_id"))
+        scrobbles = scrobbles.join(ids, "track_id", "left_semi")
     return catalog.album_share(_local_plays(scrobbles), tracks, track_id, scope)
 
 
@@ -320,13 +333,19 @@ def normalized_plays(spark, folder):
 
 
 def rejected_play_items(spark, folder):
-    """Landed items that cannot become plays, with the reason."""
-    return landing.rejected_play_items(_t(spark, folder, "play_pages"))
+    """Landed items that cannot become plays, with the reason, written to a quarantine table."""
+    return _quarantined(spark, landing.rejected_play_items(_t(spark, folder, "play_pages")), "rejected_items")
 
 
 def landing_audit(spark, folder):
-    """Every landed page row classified: ok, error, no plays or malformed."""
-    return landing.landing_audit(_t(spark, folder, "play_pages"))
+    """Every landed page row classified: ok, error, no plays or malformed.
+
+    The bodies that can't be parsed are written to a quarantine table.
+    """
+    pages = _t(spark, folder, "play_pages")
+    parsed = landing.landed_rows(pages).where(F.col("reason") == landing.MALFORMED_PAGE)
+    _quarantined(spark, parsed.select("batch", "page", "fetched_at", "body"), "malformed_pages")
+    return landing.landing_audit(pages)
 
 
 def track_info_latest(spark, folder):

@@ -10,6 +10,8 @@ exactly-once across restarts.
 
 from __future__ import annotations
 
+import hashlib
+
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playledger import schemas
+from playledger.functions.timefn import in_calendar
 from playledger.operators import catalog, models, quality
 from playledger.operators import ingest as ing
 from playledger.operators.plays import distinct_plays, local_plays
@@ -48,7 +51,7 @@ def stage(df: DataFrame, path: str, wh: Warehouse) -> DataFrame:
 
 
 def stored_max_ids(wh: Warehouse) -> dict[str, int]:
-    """The largest stored id of each table, from Parquet footers, in one job."""
+    """The largest stored id of each table, in one job that reads only the id columns."""
     parts = [wh.read(t).agg(F.max("id").alias("top")).select(F.lit(t).alias("table"), "top") for t in NATURAL_KEYS]
     out = parts[0]
     for p in parts[1:]:
@@ -138,6 +141,11 @@ def load_items(wh: Warehouse, items: DataFrame, info: DataFrame | None, run_dir:
                        "plays_attempted": resolved})
 
 
+def run_key(run_dir: str) -> str:
+    """A folder name that belongs to this run alone: the same for a replay, another for any other folder."""
+    return hashlib.sha256(run_dir.rstrip("/").encode()).hexdigest()[:32]
+
+
 def parse_landed(wh: Warehouse, pages: DataFrame, run_dir: str) -> tuple[DataFrame, int]:
     """Parse every landed page once; quarantine what cannot load.
 
@@ -146,8 +154,11 @@ def parse_landed(wh: Warehouse, pages: DataFrame, run_dir: str) -> tuple[DataFra
     a replay never doubles them). Returns the staged usable items and the
     number of rejected items.
     """
-    run = run_dir.rstrip("/").rsplit("/", 1)[-1]
+    run = run_key(run_dir)
     rows = stage(landing.landed_rows(pages), f"{run_dir}/landed_rows", wh)
+    # A time no calendar holds would also become the high-water mark and hide all later plays.
+    no_time = F.col("reason").isNull() & ~in_calendar(F.col("timestamp"))
+    rows = rows.withColumn("reason", F.when(no_time, F.lit("impossible_time")).otherwise(F.col("reason")))
     is_marker = F.coalesce(F.col("reason") == landing.MALFORMED_PAGE, F.lit(False))
     stage(rows.where(is_marker).select("batch", "page", "fetched_at", "body"),
           f"{wh.root}/quarantine/malformed_pages/run={run}", wh)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from playledger import schemas
+from playledger.functions.timefn import in_calendar
 from playledger.session import configure
 
 MONTH = "month"
@@ -28,9 +29,11 @@ PARTITIONS = {"scrobbles": [MONTH]}
 def month_of(ts: Column) -> Column:
     """UTC month 'yyyy-MM' of epoch seconds; the play table's partition value.
 
-    Computed from the epoch day, so it does not depend on the session zone.
+    Computed from the epoch day, so it does not depend on the session zone. Times
+    outside the calendar share one partition of their own.
     """
-    return F.date_format(F.date_from_unix_date(F.floor(ts / 86400).cast("int")), "yyyy-MM")
+    day = F.when(in_calendar(ts), F.floor(ts / 86400).cast("int"))
+    return F.coalesce(F.date_format(F.date_from_unix_date(day), "yyyy-MM"), F.lit("none"))
 
 
 def committed(spark: SparkSession, path: str) -> bool:

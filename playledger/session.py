@@ -14,8 +14,6 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # MIN/MAX/COUNT over a whole Parquet table are answered from footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
@@ -31,13 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir`` or
-    one set with ``SparkContext.setCheckpointDir``). Only when neither is set,
-    as in a local session, a fresh folder is created and registered.
+    one set with ``SparkContext.setCheckpointDir``). When neither is set, a local
+    session gets a fresh folder; on a cluster, whose machines don't share theirs, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     folder = tempfile.mkdtemp(prefix="playledger-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")

@@ -96,7 +96,7 @@ def landing_audit(pages: DataFrame) -> DataFrame:
     return page_status(pages).select(
         "batch", "page", "fetched_at", "status",
         F.when(F.col("status") == "ok", F.size("_items")).otherwise(F.lit(0)).cast("long").alias("items"),
-        F.when(total.rlike("^[0-9]+$"), total.try_cast("bigint")).alias("total_pages"),
+        F.when(total.rlike(r"^[0-9]+\z"), total.try_cast("bigint")).alias("total_pages"),
     )
 
 
@@ -141,7 +141,7 @@ def _clean_fields(r: Column) -> Column:
     artist = F.when(_is_object(r["a"]), _first_nonempty(r["an"], r["at"])).otherwise(_string(r["a"]))
     album = F.when(_is_object(r["al"]), _first_nonempty(r["alt"], r["ali"])).otherwise(_string(r["al"]))
     uts = r["uts"]
-    good = uts.rlike("^[0-9]+$") & uts.try_cast("bigint").isNotNull()
+    good = uts.rlike(r"^[0-9]+\z") & uts.try_cast("bigint").isNotNull()
     return F.struct(
         r["pos"].alias("pos"),
         F.coalesce(r["np"] == "true", F.lit(False)).alias("now_playing"),
@@ -292,7 +292,7 @@ def track_info_latest(info: DataFrame) -> DataFrame:
 
     def digits(path: str) -> Column:
         s = vstr("_v", path)
-        return F.coalesce(F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint")), F.lit(0).cast("bigint"))
+        return F.coalesce(F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint")), F.lit(0).cast("bigint"))
 
     best = (
         parsed.groupBy("artist", "track")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.plans.loads import load_items, parse_landed
+from playledger.plans.loads import load_items, parse_landed, run_key
 from playledger.plans.warehouse import Warehouse, committed
 from playledger.schemas import PLAY_PAGES
 
@@ -47,7 +47,7 @@ def ingest_stream(wh: Warehouse, pages: DataFrame, info: DataFrame, work_dir: st
                counts["plays_attempted"], rejected)
         log = wh.spark.createDataFrame([row], "batch_id long, artists_added long, tracks_added long, "
                                               "plays_added long, plays_attempted long, items_rejected long")
-        path = f"{wh.root}/{STREAM_LOG}/batch_id={batch_id}"
+        path = f"{wh.root}/{STREAM_LOG}/stream={run_key(work_dir)}/batch_id={batch_id}"
         if not committed(wh.spark, path):
             log.write.mode("overwrite").parquet(path)
 
@@ -57,7 +57,7 @@ def ingest_stream(wh: Warehouse, pages: DataFrame, info: DataFrame, work_dir: st
 
 
 def stream_totals(wh: Warehouse) -> DataFrame:
-    """Rows appended to each table over the whole run, from the per-batch log."""
+    """Rows appended to each table by all streams into the warehouse, from their per-batch logs."""
     spark = wh.spark
     schema = "artists_added long, tracks_added long, plays_added long"
     path = f"{wh.root}/{STREAM_LOG}"

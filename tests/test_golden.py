@@ -185,26 +185,11 @@ def test_salted_similar_titles_match_plain_join(spark, sf0001):
 
     tracks = read_table(spark, sf0001, "tracks")
     plain = catalog.similar_tracks(tracks)
-    salted = catalog.similar_tracks(tracks, hot_title_rows=1)
+    salted = catalog.similar_tracks(tracks, rows_per_salt=1)
     assert sorted(plain.collect()) == sorted(salted.collect())
     assert plain.count() > 0
 
 
-def test_salted_join_equals_plain_join(spark):
-    from playledger.operators.joins import salted_join
-
-    # Made-up rows: one name is "hot" (most rows), one key has no match.
-    left = spark.createDataFrame(
-        [("Alder", "Harbor", i) for i in range(40)] + [("Birch", "Quiet", 1), ("Cedar", "None", 2),
-                                                       ("Alder", "Harbor", 3)],
-        "artist string, track string, ts long")
-    right = spark.createDataFrame([("Alder", "Harbor", 10), ("Birch", "Quiet", 11)],
-                                  "artist string, track string, track_id long")
-    plain = sorted(left.join(right, ["artist", "track"]).collect())
-    assert sorted(salted_join(left, right, ["artist", "track"], hot_rows=5).collect()) == plain
-    assert len(plain) == 42
-
-
 def test_album_share_for_one_track_matches_all_albums(spark, sf0001):
     from playledger.plans import jobs
 
@@ -215,3 +200,35 @@ def test_album_share_for_one_track_matches_all_albums(spark, sf0001):
         assert every[(r["artist_id"], r["album"], r["track_id"])] == r
     only = jobs.album_share(spark, sf0001, scope="track", track_id=1).collect()
     assert [(r["track_id"], r["pct_of_album"]) for r in only] == [(1, 1.0)]
+
+
+def test_album_share_of_artistless_tracks(spark, odd):
+    from playledger.plans import jobs
+    from playledger.sources.tables import read_table
+
+    every = {tuple(r) for r in jobs.album_share(spark, odd).where("artist_id is null").collect()}
+    assert every
+    track = min(r[2] for r in every)
+    found = {tuple(r) for r in jobs.album_share(spark, odd, track_id=track).collect()}
+    album = read_table(spark, odd, "tracks").where(f"id = {track}").first()["album_name"]
+    assert found == {r for r in every if r[1] == album}
+
+
+def test_listening_streaks_match_plain_python(spark, sf0001):
+    import datetime as dt
+
+    from playledger.plans import jobs
+
+    plays = {r["day"]: r["scrobbles"] for r in jobs.daily_plays(spark, sf0001).collect()}
+    expected = []
+    for scope in ["all", *sorted({f"{d.year:04}" for d in plays})]:
+        days = sorted(d for d in plays if scope in ("all", f"{d.year:04}"))
+        runs = []
+        for d in days:
+            if runs and d - runs[-1][-1] == dt.timedelta(1):
+                runs[-1].append(d)
+            else:
+                runs.append([d])
+        runs.sort(key=lambda r: (-len(r), r[0]))
+        expected += [(scope, k, r[0], r[-1], len(r), sum(map(plays.get, r))) for k, r in enumerate(runs[:10], 1)]
+    assert sorted(tuple(r) for r in jobs.listening_streaks(spark, sf0001).collect()) == sorted(expected)

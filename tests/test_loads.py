@@ -184,3 +184,49 @@ def test_failed_ingest_publishes_nothing(spark, sf0001):
     with pytest.raises(Exception):
         loads.scheduled_refresh(wh, out, pages, broken, f"{run}/b")
     assert {m: out.current(m) for m in loads.MODEL_NAMES} == before
+
+
+def _page(batch, *items):
+    """A landed page of made-up plays, given as (track, uts)."""
+    import datetime as dt
+    import json
+
+    tracks = [{"name": t, "artist": {"#text": "Made Up"}, "date": {"uts": u}} for t, u in items]
+    body = {"recenttracks": {"track": tracks, "@attr": {"page": "1", "totalPages": "1"}}}
+    return (batch, 1, dt.datetime(2026, 11, 1), json.dumps(body))
+
+
+def test_loads_keep_their_own_quarantine_and_survive_any_time(spark, tmp_path):
+    from playledger import schemas
+    from playledger.operators.overview import daily_plays
+    from playledger.operators.plays import local_plays
+    from playledger.plans import loads
+    from playledger.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    info = spark.createDataFrame([], schemas.TRACK_INFO)
+    far = "99999999999999999"
+    for day, items in (("day1", [("a", "1700000000"), ("b", "x")]), ("day2", [("c", "1700000100"), ("d", far), ("e", "5\n")])):
+        pages = spark.createDataFrame([_page(1, *items)], schemas.PLAY_PAGES)
+        row = loads.ingest_increment(wh, pages, info, str(tmp_path / day / "stage")).first()
+        assert (row["plays_added"], row["plays_attempted"], row["items_rejected"]) == (1, 1, len(items) - 1)
+    reasons = spark.read.parquet(f"{wh.root}/quarantine/rejected_items").select("reason").collect()
+    assert sorted(r[0] for r in reasons) == ["bad_timestamp", "bad_timestamp", "impossible_time"]
+    stored = wh.read("scrobbles")
+    assert stored.count() == 2
+    extreme = stored.union(stored.limit(1).selectExpr("id + 9", "track_id", f"{far}L", "is_loved"))
+    assert sum(r["scrobbles"] for r in daily_plays(local_plays(extreme)).collect()) == 3
+
+
+def test_two_streams_into_one_warehouse_are_both_counted(spark, tmp_path):
+    from playledger import schemas
+    from playledger.plans.warehouse import Warehouse
+    from playledger.streaming import ingest
+
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    info = spark.createDataFrame([], schemas.TRACK_INFO)
+    for k, items in enumerate([[("a", "1700000000")], [("b", "1700000100"), ("c", "1700000200")]]):
+        landed = str(tmp_path / f"landed{k}")
+        spark.createDataFrame([_page(k, *items)], schemas.PLAY_PAGES).write.parquet(landed)
+        ingest.ingest_stream(wh, ingest.landed_pages_stream(spark, landed), info, str(tmp_path / f"work{k}")).awaitTermination()
+    assert ingest.stream_totals(wh).first()["plays_added"] == 3
