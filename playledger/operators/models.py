@@ -31,6 +31,18 @@ def trailing_cutoffs(as_of: dt.datetime = DEFAULT_AS_OF, offset: int = LOCAL_OFF
     return out
 
 
+def _play_statistics(as_of: dt.datetime, offset: int) -> list[Column]:
+    """Play count, first and last play and the trailing counts, as aggregates over plays."""
+    cut = trailing_cutoffs(as_of, offset)
+    return [
+        F.count(F.lit(1)).alias("scrobbles"),
+        F.min("ts_local").alias("first_scrobble"),
+        F.max("ts_local").alias("last_scrobble"),
+        *[F.count_if(F.col("ts_utc") >= F.lit(epoch_seconds(cut[name]) - offset)).alias(f"scrobbles_{name}")
+          for name, _, _ in TRAILING_WINDOWS],
+    ]
+
+
 def track_details(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
                   as_of: dt.datetime = DEFAULT_AS_OF, offset: int = LOCAL_OFFSET_S) -> DataFrame:
     """Lifetime and trailing statistics per played track.
@@ -39,18 +51,7 @@ def track_details(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
     counts) runs before the dimension joins. Trailing windows have no upper
     bound: plays after ``as_of`` count.
     """
-    cut = trailing_cutoffs(as_of, offset)
-    ts = F.col("ts_utc")
-    trailing = [
-        F.count_if(ts >= F.lit(epoch_seconds(cut[name]) - offset)).alias(f"scrobbles_{name}")
-        for name, _, _ in TRAILING_WINDOWS
-    ]
-    per_track = plays.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("scrobbles"),
-        F.min("ts_local").alias("first_scrobble"),
-        F.max("ts_local").alias("last_scrobble"),
-        *trailing,
-    )
+    per_track = plays.groupBy("track_id").agg(*_play_statistics(as_of, offset))
     gpc = F.col("global_playcount")
     return (
         per_track.join(tracks.select(F.col("id").alias("track_id"), "artist_id", "name",
@@ -74,6 +75,42 @@ def track_details(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
     )
 
 
+def artist_details(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
+                   as_of: dt.datetime = DEFAULT_AS_OF, n: int = 10, offset: int = LOCAL_OFFSET_S) -> DataFrame:
+    """Lifetime and trailing statistics per played artist, with its ``n`` most played tracks.
+
+    Plays are reduced to one row per track before the joins. The top tracks come from a
+    rank limit, which Spark applies before the shuffle, so no task holds all tracks of an artist.
+    """
+    per_track = plays.groupBy("track_id").agg(*_play_statistics(as_of, offset)).join(
+        tracks.select(F.col("id").alias("track_id"), "artist_id", F.col("name").alias("track"), "duration_ms"),
+        "track_id")
+    trailing = [f"scrobbles_{name}" for name, _, _ in TRAILING_WINDOWS]
+    totals = per_track.groupBy("artist_id").agg(
+        F.sum("scrobbles").alias("scrobbles"),
+        F.count(F.lit(1)).alias("tracks_played"),
+        (F.sum(F.col("scrobbles") * F.col("duration_ms")) / F.lit(60_000.0)).alias("total_minutes"),
+        F.min("first_scrobble").alias("first_scrobble"),
+        F.max("last_scrobble").alias("last_scrobble"),
+        *[F.sum(c).alias(c) for c in trailing],
+    )
+    most_played = Window.partitionBy("artist_id").orderBy(F.col("scrobbles").desc(), "track", "track_id")
+    top = (
+        per_track.select("artist_id", "track_id", "track", "scrobbles")
+        .withColumn("position", F.row_number().over(most_played)).where(F.col("position") <= n)
+        .groupBy("artist_id")
+        .agg(F.array_sort(F.collect_list(F.struct("position", "track_id", "track", "scrobbles"))).alias("ranked"))
+    )
+    return (
+        totals.join(top, "artist_id")
+        .join(artists.select(F.col("id").alias("artist_id"), "name"), "artist_id")
+        .select(F.col("artist_id").alias("id"), "name", "scrobbles", "tracks_played", "total_minutes",
+                "first_scrobble", "last_scrobble", *trailing,
+                F.transform("ranked", lambda r: F.struct(r["track_id"].alias("track_id"), r["track"].alias("track"),
+                                                         r["scrobbles"].alias("scrobbles"))).alias("top_tracks"))
+    )
+
+
 def period_bounds(as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, int]:
     """UTC epoch bounds of the four comparison periods."""
     return {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.durations import parse_duration
@@ -106,6 +106,27 @@ def repaired_tracks(tracks: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def tracks_with_metadata(tracks: DataFrame, artists: DataFrame, answers: DataFrame) -> DataFrame:
+    """The track table with unknown albums, lengths and play counts filled from metadata.
+
+    ``answers`` has one row per (artist, track) name pair. A NULL album takes the answer's; a
+    length or play count that is NULL or 0 takes the answer's if that is above 0. Known values never change.
+    """
+    found = answers.where(F.col("status") == "ok").select(
+        F.col("artist").alias("artist_name"), F.col("track").alias("name"), F.col("album").alias("_album"),
+        F.col("duration_ms").alias("_duration_ms"), F.col("global_playcount").alias("_global_playcount"))
+    named = tracks.join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name")),
+                        "artist_id", "left")
+
+    def filled(column: str) -> Column:
+        unknown = F.coalesce(F.col(column), F.lit(0)) == 0
+        return F.when(unknown & (F.col(f"_{column}") > 0), F.col(f"_{column}")).otherwise(F.col(column)).alias(column)
+
+    return named.join(found, ["artist_name", "name"], "left").select(
+        "id", "artist_id", "name", F.coalesce("album_name", "_album").alias("album_name"),
+        filled("duration_ms"), filled("global_playcount"))
+
+
 def integrity_report(artists: DataFrame, tracks: DataFrame, scrobbles: DataFrame) -> DataFrame:
     """Violations of the constraints the stored tables should meet, nine checks."""
     def dup_rows(df: DataFrame, keys: list[str], check: str) -> DataFrame:

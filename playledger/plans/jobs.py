@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators import catalog, models, overview, quality
+from playledger.operators import catalog, habits, models, overview, quality
 from playledger.operators import ingest as ing
 from playledger.operators.plays import local_plays as _local_plays
 from playledger.session import new_run_dir
@@ -164,6 +164,22 @@ def track_details(spark, folder, as_of=MODELS_AS_OF):
                                 as_of)
 
 
+def artist_details(spark, folder, as_of=MODELS_AS_OF, n=10):
+    """Lifetime and trailing play statistics for every played artist, with its top tracks."""
+    return models.artist_details(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"),
+                                 as_of, n)
+
+
+def listening_sessions(spark, folder, gap_minutes=30):
+    """When, how long and how varied each sitting was."""
+    return habits.listening_sessions(_plays(spark, folder), _t(spark, folder, "tracks"), gap_minutes)
+
+
+def discovery_history(spark, folder):
+    """How much new music each month brought."""
+    return habits.discovery_history(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"))
+
+
 def _period_counts(spark, folder, as_of):
     lo = models.period_window_start(as_of)
     plays = _plays(spark, folder, where=F.col("timestamp") >= F.lit(lo))
@@ -348,6 +364,11 @@ def landing_audit(spark, folder):
     return landing.landing_audit(pages)
 
 
+def missing_pages(spark, folder):
+    """The history pages that each fetch run never got, with the time range to fetch again."""
+    return landing.missing_pages(_t(spark, folder, "page_requests"))
+
+
 def track_info_latest(spark, folder):
     """One usable metadata answer per requested artist and track."""
     return landing.track_info_latest(_t(spark, folder, "track_info"))

@@ -223,6 +223,13 @@ def duration_repair(wh: Warehouse, fixes: DataFrame, run: str) -> DataFrame:
     return wh.read("tracks")
 
 
+def metadata_repair(wh: Warehouse, info: DataFrame) -> DataFrame:
+    """Fill what stored tracks lack from landed metadata; publish the track table as a new version."""
+    answers = landing.track_info_latest(info)
+    wh.replace("tracks", quality.tracks_with_metadata(wh.read("tracks"), wh.read("artists"), answers))
+    return wh.read("tracks")
+
+
 MODEL_NAMES = ["artists", "tracks", "local_plays", "track_details", "rank_movement"]
 
 

@@ -2,9 +2,9 @@
 
 ``folder`` holds the stored tables and the landing zone as
 ``<name>.parquet``. Write jobs never touch it: each run opens a fresh
-warehouse under the session's shared folder (``session.shared_dir``),
-seeded with a copy of the stored tables, and returns its result as a
-DataFrame read back from what it wrote.
+warehouse under the session's shared folder (``session.shared_dir``) on top
+of the stored tables, writes only new rows or rewritten tables there, and
+returns its result as a DataFrame read back from what it wrote.
 """
 
 from __future__ import annotations
@@ -33,16 +33,14 @@ STORED = ("artists", "tracks", "scrobbles")
 
 
 def open_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, str]:
-    """A new warehouse holding a copy of the stored tables, and its run folder."""
+    """A new warehouse on top of the stored tables, which it only reads, and its run folder."""
     run_dir = new_run_dir(spark, label)
-    wh = Warehouse(spark, f"{run_dir}/warehouse")
-    for name in STORED:
-        wh.append(name, read_table(spark, folder, name))
-    return wh, run_dir
+    base = {name: read_table(spark, folder, name) for name in STORED}
+    return Warehouse(spark, f"{run_dir}/warehouse", base=base), run_dir
 
 
 def ingest_increment(spark, folder):
-    """Load the landed increment into a fresh copy of the warehouse; counts."""
+    """Load the landed increment into a new warehouse over the stored tables; counts."""
     wh, run = open_warehouse(spark, folder, "ingest")
     return loads.ingest_increment(wh, read_table(spark, folder, "play_pages"),
                                   read_table(spark, folder, "track_info"), f"{run}/stage")
@@ -82,6 +80,12 @@ def duration_repair(spark, folder):
     return loads.duration_repair(wh, read_table(spark, folder, "duration_fixes"), run.rsplit("/", 1)[-1])
 
 
+def metadata_repair(spark, folder):
+    """Fill unknown albums, lengths and play counts from landed metadata; the repaired track table."""
+    wh, _ = open_warehouse(spark, folder, "metadata")
+    return loads.metadata_repair(wh, read_table(spark, folder, "track_info"))
+
+
 def ingest_stream(spark, folder):
     """Stream every landed page file into a fresh warehouse; totals appended."""
     wh, run = open_warehouse(spark, folder, "stream")
@@ -137,7 +141,7 @@ def export_play_matching(spark, folder):
 
 
 def export_ingest(spark, folder):
-    """Merge the export's music rows into a fresh copy of the warehouse."""
+    """Merge the export's music rows into a new warehouse over the stored tables."""
     wh, run = open_warehouse(spark, folder, "export")
     counts = loads.load_export(wh, export_plays(spark, folder), f"{run}/stage")
     return spark.createDataFrame([tuple(counts[c] for c in ("artists_added", "tracks_added", "plays_added"))],

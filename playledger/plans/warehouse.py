@@ -23,6 +23,8 @@ from playledger.functions.timefn import in_calendar
 from playledger.session import configure
 
 MONTH = "month"
+#: The version that holds the rows appended to a base table.
+APPENDED = "v=00000001"
 PARTITIONS = {"scrobbles": [MONTH]}
 
 
@@ -43,13 +45,22 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, schemas_by_table: dict[str, StructType] | None = None):
+    """Versioned tables under ``root``, on top of tables that are only read.
+
+    ``base`` holds stored tables that live elsewhere. Rows appended to one of them go to version 1,
+    which is read together with the base; a rewrite is version 2 or later and stands alone. So a load
+    writes only its new rows, and the base is never copied or changed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas_by_table: dict[str, StructType] | None = None,
+                 base: dict[str, DataFrame] | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.schemas = dict(schemas.TABLES)
         self.schemas.update(schemas_by_table or {})
         # Listed relations per table, so that one load lists a table's files
         # once; a write to the table drops its entry.
+        self._base = dict(base or {})
         self._listed: dict[str, tuple[str, DataFrame]] = {}
 
     # File system --------------------------------------------------------
@@ -73,11 +84,11 @@ class Warehouse:
         v = self.versions(table)
         return f"{self.root}/{table}/{v[-1]}" if v else None
 
-    def _next_version(self, table: str) -> str:
+    def _next_version(self, table: str, rewrite: bool = False) -> str:
         base = f"{self.root}/{table}"
-        taken = []
+        taken = [APPENDED] if rewrite and table in self._base else []
         if self.exists(base):
-            taken = [s.getPath().getName() for s in self._fs(base).listStatus(self._path(base))]
+            taken += [s.getPath().getName() for s in self._fs(base).listStatus(self._path(base))]
         nums = [int(n[2:]) for n in taken if n.startswith("v=") and n[2:].isdigit()]
         return f"{base}/v={(max(nums) + 1 if nums else 1):08d}"
 
@@ -90,14 +101,18 @@ class Warehouse:
     def _relation(self, table: str) -> DataFrame | None:
         """The current copy with partition columns, listed once per version."""
         path = self.current(table)
+        base = self._base.get(table)
         if path is None:
-            return None
+            return None if base is None else self._prepare(table, base)
         hit = self._listed.get(table)
         if hit is None or hit[0] != path:
             reader = self.spark.read
             if table in self.schemas:
                 reader = reader.schema(self._read_schema(table))
-            hit = (path, reader.parquet(path))
+            rows = reader.parquet(path)
+            if base is not None and path.endswith(f"/{APPENDED}"):
+                rows = self._prepare(table, base).unionByName(rows)
+            hit = (path, rows)
             self._listed[table] = hit
         return hit[1]
 
@@ -142,8 +157,8 @@ class Warehouse:
             # contiguous time range, so a month is written as one or a few
             # files, while the sampled range bounds split a month holding
             # most of the rows across several tasks.
-            spread = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(spread, *[F.col(c) for c in parts], F.col("timestamp"))
+            # No partition count is given, so adaptive execution sizes the files.
+            df = df.repartitionByRange(*[F.col(c) for c in parts], F.col("timestamp"), F.xxhash64("track_id"))
             w = df.write.partitionBy(*parts)
         return w
 
@@ -159,7 +174,7 @@ class Warehouse:
         The old copy stays current until the new one is committed, so a
         failed rewrite changes nothing for readers.
         """
-        path = self._next_version(table)
+        path = self._next_version(table, rewrite=True)
         self._writer(table, self._prepare(table, df)).mode("errorifexists").parquet(path)
         self._listed.pop(table, None)
         return path

@@ -39,6 +39,16 @@ PLAY_PAGES = StructType([
     StructField("body", StringType(), True),
 ])
 
+# One request for a page of history per row, failed tries included.
+PAGE_REQUESTS = StructType([
+    StructField("run", LongType(), True),
+    StructField("page", IntegerType(), True),
+    StructField("from_ts", LongType(), True),
+    StructField("to_ts", LongType(), True),
+    StructField("fetched_at", TimestampType(), True),
+    StructField("body", StringType(), True),
+])
+
 # One landed track-metadata response per row, keyed by the requested names.
 TRACK_INFO = StructType([
     StructField("artist", StringType(), True),
@@ -86,6 +96,7 @@ TABLES = {
     "tracks": TRACKS,
     "scrobbles": SCROBBLES,
     "play_pages": PLAY_PAGES,
+    "page_requests": PAGE_REQUESTS,
     "track_info": TRACK_INFO,
     "duration_fixes": DURATION_FIXES,
     "listening_export": LISTENING_EXPORT,

@@ -9,7 +9,7 @@ unexpected shape into NULL silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.text import blank_to_null, trim_unicode
@@ -90,13 +90,69 @@ def page_status(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("_items", items).withColumn("status", status)
 
 
+def _total_pages() -> Column:
+    """The page total that a parsed body states, where it is all digits."""
+    total = vtext("_v", '$.recenttracks["@attr"].totalPages')
+    return F.when(total.rlike(r"^[0-9]+\z"), total.try_cast("bigint"))
+
+
 def landing_audit(pages: DataFrame) -> DataFrame:
     """One row per landed page row with its status, item count and page total."""
-    total = vtext("_v", '$.recenttracks["@attr"].totalPages')
     return page_status(pages).select(
         "batch", "page", "fetched_at", "status",
         F.when(F.col("status") == "ok", F.size("_items")).otherwise(F.lit(0)).cast("long").alias("items"),
-        F.when(total.rlike(r"^[0-9]+\z"), total.try_cast("bigint")).alias("total_pages"),
+        _total_pages().alias("total_pages"),
+    )
+
+
+def missing_pages(requests: DataFrame) -> DataFrame:
+    """The unbroken blocks of pages that each fetch run never got, and the time range to fetch again.
+
+    A page has arrived when one of its answers is JSON with a ``recenttracks`` object. A run
+    should have pages 1 to the largest page total that it was told, and page 1 in any case. Pages go from the
+    newest play to the oldest, so a block lies between the oldest play before it (``to_ts``) and
+    the newest after it (``from_ts``); where no play bounds it, the bounds that the run asked for do.
+
+    Bodies are reduced to a few numbers a page before anything is shuffled by run, and blocks are
+    found between neighbouring pages, so a huge page total costs nothing.
+    """
+    times = F.transform(
+        F.filter(cleaned_items(F.col("_items")),
+                 lambda i: ~i["now_playing"] & i["reason"].isNull() & (i["timestamp"] > 0)),
+        lambda i: i["timestamp"])
+    answers = page_status(spread(requests)).select(
+        "run", F.col("page").cast("long").alias("page"), "from_ts", "to_ts",
+        F.coalesce(is_object("_v", "$.recenttracks"), F.lit(False)).alias("arrived"),
+        _total_pages().alias("total"), times.alias("times"))
+    pages = answers.groupBy("run", "page").agg(
+        F.max("arrived").alias("arrived"),
+        F.max(F.when(F.col("arrived"), F.col("total"))).alias("total"),
+        F.min(F.when(F.col("arrived"), F.array_min("times"))).alias("oldest"),
+        F.max(F.when(F.col("arrived"), F.array_max("times"))).alias("newest"),
+        F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts"))
+    runs = pages.groupBy("run").agg(
+        F.greatest(F.max("total"), F.lit(1).cast("long")).alias("last"),
+        F.min("from_ts").alias("asked_from"), F.max("to_ts").alias("asked_to"))
+    # The page after the last one closes a block at the end of the run.
+    none = F.lit(None).cast("long")
+    ends = runs.select("run", (F.col("last") + 1).alias("page"), none.alias("oldest"), none.alias("newest"))
+    marks = (
+        pages.where("arrived").select("run", "page", "oldest", "newest").unionByName(ends)
+        .groupBy("run", "page").agg(F.min("oldest").alias("oldest"), F.max("newest").alias("newest"))
+    )
+    in_run = Window.partitionBy("run").orderBy("page")
+    blocks = marks.select(
+        "run",
+        (F.coalesce(F.lag("page").over(in_run), F.lit(0)) + 1).alias("first_page"),
+        (F.col("page") - 1).alias("last_page"),
+        F.max("newest").over(in_run.rowsBetween(0, Window.unboundedFollowing)).alias("newest_after"),
+        F.min("oldest").over(in_run.rowsBetween(Window.unboundedPreceding, -1)).alias("oldest_before"))
+    return (
+        blocks.where(F.col("first_page") <= F.col("last_page")).join(runs, "run")
+        .where(F.col("first_page") <= F.col("last"))
+        .select("run", "first_page", "last_page",
+                F.coalesce("newest_after", "asked_from").alias("from_ts"),
+                F.coalesce("oldest_before", "asked_to").alias("to_ts"))
     )
 
 

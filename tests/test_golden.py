@@ -232,3 +232,18 @@ def test_listening_streaks_match_plain_python(spark, sf0001):
         runs.sort(key=lambda r: (-len(r), r[0]))
         expected += [(scope, k, r[0], r[-1], len(r), sum(map(plays.get, r))) for k, r in enumerate(runs[:10], 1)]
     assert sorted(tuple(r) for r in jobs.listening_streaks(spark, sf0001).collect()) == sorted(expected)
+
+
+def test_artist_details_sum_the_artists_tracks(wh):
+    artists, tracks, _, plays = wh
+    got = {r["name"]: r for r in models.artist_details(plays, tracks, artists, AS_OF, n=2).collect()}
+    assert set(got) == {"Alder", "Birch"}
+    alder = got["Alder"]
+    assert (alder["scrobbles"], alder["tracks_played"]) == (10, 4)
+    assert alder["total_minutes"] == pytest.approx((4 * 180 + 3 * 240 + 2 * 60 + 60) / 60)
+    assert [tuple(t) for t in alder["top_tracks"]] == [(1, "Harbor", 4), (2, "Harbor (Live)", 3)]
+    details = models.track_details(plays, tracks, artists, AS_OF).where(F.col("artist") == "Alder").collect()
+    for column in ("scrobbles", "scrobbles_last_week", "scrobbles_last_month", "scrobbles_last_year"):
+        assert alder[column] == sum(r[column] for r in details)
+    # Tracks played equally often come in the order of their names.
+    assert [t["track"] for t in got["Birch"]["top_tracks"]] == ["Ember - Remaster", "Harbor"]

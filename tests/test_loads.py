@@ -10,6 +10,7 @@ from playledger.operators.plays import distinct_plays
 from playledger.plans import loads, runs
 from playledger.plans.warehouse import Warehouse
 from playledger.session import shared_dir
+from playledger.sources.landing import track_info_latest
 from playledger.sources.tables import read_table
 from playledger.streaming import ingest as stream_ingest
 
@@ -95,7 +96,44 @@ def test_compaction_is_idempotent(spark, odd):
     assert once.where(F.col("track_id").isNull() | F.col("timestamp").isNull()).count() == 0
     twice = loads.compact_scrobbles(wh)
     assert sorted(once.collect()) == sorted(twice.collect())
-    assert len(wh.versions("scrobbles")) == 3
+    # Each rewrite is a version of its own; the table they started from is not copied.
+    assert len(wh.versions("scrobbles")) == 2
+
+
+def test_loads_write_only_new_rows(spark, sf0001):
+    wh, run = _fresh(spark, sf0001, "in-place")
+    stored = read_table(spark, sf0001, "scrobbles").count()
+    counts = _load(spark, sf0001, wh, run, "a")
+    assert spark.read.parquet(wh.current("scrobbles")).count() == counts["plays_added"] > 0
+    assert wh.read("scrobbles").count() == stored + counts["plays_added"]
+    loads.duration_repair(wh, read_table(spark, sf0001, "duration_fixes"), "fixes")
+    assert wh.versions("scrobbles") == ["v=00000001"] and wh.versions("tracks") == ["v=00000001", "v=00000002"]
+
+
+def test_metadata_repair_fills_only_unknown_values(spark, odd):
+    wh, _ = _fresh(spark, odd, "metadata")
+    before = {r["id"]: r for r in wh.read("tracks").collect()}
+    names = {r["id"]: r["name"] for r in wh.read("artists").collect()}
+    info = track_info_latest(read_table(spark, odd, "track_info")).where("status = 'ok'").collect()
+    answers = {(r["artist"], r["track"]): r for r in info}
+    after = loads.metadata_repair(wh, read_table(spark, odd, "track_info")).collect()
+    assert len(after) == len(before)
+    changed = 0
+    for row in after:
+        old = before[row["id"]]
+        answer = answers.get((names.get(old["artist_id"]), old["name"]))
+        want = old.asDict()
+        if answer:
+            if old["album_name"] is None:
+                want["album_name"] = answer["album"]
+            for column in ("duration_ms", "global_playcount"):
+                if not old[column] and answer[column] > 0:
+                    want[column] = answer[column]
+        assert row.asDict() == want
+        changed += want != old.asDict()
+    assert changed > 0
+    again = loads.metadata_repair(wh, read_table(spark, odd, "track_info")).collect()
+    assert sorted(again, key=lambda r: r["id"]) == sorted(after, key=lambda r: r["id"])
 
 
 def test_duration_repair_changes_only_missing(spark, odd):
