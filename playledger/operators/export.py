@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.runs import unbroken_runs
 from playledger.functions.timefn import epoch_seconds
 from playledger.operators.catalog import track_lookup
 
@@ -59,6 +60,52 @@ def earliest_album(items: DataFrame) -> DataFrame:
     )
 
 
+def _paired_in_time_order(free: DataFrame, tolerance_s: int) -> DataFrame:
+    """Pairs among the candidates that are left, until no two free ones lie within the tolerance.
+
+    The plays of a track are walked in time order; each takes the longest waiting play of the
+    other side that is near enough. Plays more than the tolerance apart never meet, so a
+    track's history is split there over the tasks, and a task holds only the plays still waiting.
+    """
+    names = ["artist", "track"]
+    events = free.select(*names, F.lit(True).alias("exported"), F.col("start_ts").alias("time"),
+                         F.col("timestamp").alias("ref"), F.lit(0).cast("long").alias("track_id")).distinct().unionByName(
+        free.select(*names, F.lit(False).alias("exported"), F.col("matched_ts").alias("time"),
+                    F.col("matched_id").alias("ref"), "track_id").distinct())
+    runs = unbroken_runs(events, "time", tolerance_s, names)
+    ordered = (
+        events.join(runs, [*names, "time"]).repartition(*names, "run_start")
+        .sortWithinPartitions(*names, "time", "exported", "ref")
+    )
+    columns = [*names, "timestamp", "matched_id", "matched_track_id", "matched_ts", "offset_s"]
+
+    # Nested, so that it travels to the executors by value.
+    def pair(batches):
+        from collections import deque
+
+        import pandas as pd
+
+        waiting, current = deque(), None
+        for batch in batches:
+            pairs = []
+            for play in batch.itertuples(index=False):
+                if (play.artist, play.track) != current:
+                    waiting.clear()
+                    current = (play.artist, play.track)
+                while waiting and play.time - waiting[0].time > tolerance_s:
+                    waiting.popleft()
+                if not waiting or waiting[0].exported == play.exported:
+                    waiting.append(play)
+                    continue
+                other = waiting.popleft()
+                mine, stored = (play, other) if play.exported else (other, play)
+                pairs.append((*current, mine.ref, stored.ref, stored.track_id, stored.time, stored.time - mine.time))
+            yield pd.DataFrame(pairs, columns=columns)
+
+    return ordered.mapInPandas(pair, "artist string, track string, timestamp long, matched_id long, "
+                                     "matched_track_id long, matched_ts long, offset_s long")
+
+
 def export_play_matching(export: DataFrame, plays: DataFrame, tracks: DataFrame, artists: DataFrame,
                          tolerance_s: int = 300) -> DataFrame:
     """Match each export play to the stored play recording the same listen.
@@ -68,8 +115,9 @@ def export_play_matching(export: DataFrame, plays: DataFrame, tracks: DataFrame,
     long enough to count, and the two clocks may disagree. A stored play of
     the same artist and track matches when its time lies within
     ``tolerance_s`` of the export play's start (end minus time played).
-    Matching is one-to-one: a pair is kept when each is the other's nearest
-    candidate (ties by smaller stored id, then earlier export time).
+    Matching is one-to-one: first, a pair is kept when each is the other's nearest
+    candidate (ties by smaller stored id, then earlier export time). What is
+    left is paired in time order, so no unmatched play has a free partner in range.
 
     The time range join is an equi-join on (track, time bucket), with the
     export side repeated in the neighbouring buckets, so no cross product is
@@ -100,12 +148,14 @@ def export_play_matching(export: DataFrame, plays: DataFrame, tracks: DataFrame,
     by_export = Window.partitionBy(*key).orderBy(F.abs(F.col("offset_s")), F.col("matched_id"))
     by_stored = Window.partitionBy("matched_id").orderBy(F.abs(F.col("offset_s")), F.col("timestamp"),
                                                           F.col("artist"), F.col("track"))
-    best = (
+    nearest = (
         cand.withColumn("_e", F.row_number().over(by_export))
         .withColumn("_s", F.row_number().over(by_stored))
         .where((F.col("_e") == 1) & (F.col("_s") == 1))
         .select(*key, "matched_id", F.col("track_id").alias("matched_track_id"), "matched_ts", "offset_s")
     )
+    free = cand.join(nearest.select(*key), key, "left_anti").join(nearest.select("matched_id"), "matched_id", "left_anti")
+    best = nearest.unionByName(_paired_in_time_order(free, tolerance_s))
     status = (
         F.when(F.col("matched_id").isNotNull(), F.lit("matched"))
         .when(F.coalesce(F.col("ms_played"), F.lit(0)) < 30_000, F.lit("unmatched_short"))

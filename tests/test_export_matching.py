@@ -72,8 +72,36 @@ def test_matching_matches_brute_force(spark):
         if key in want:
             assert (r["matched_id"], r["offset_s"]) == want[key], key
             assert r["status"] == "matched"
-        else:
-            assert r["matched_id"] is None
+        elif r["matched_id"] is None:
             assert r["status"] == ("unmatched_short" if (ex[key] or 0) < 30_000 else "unmatched")
+    _assert_complete(got, stored, lookup)
+
+
+def _assert_complete(got, stored, lookup):
+    """Each stored play is used once and in range, and no unmatched export play has a free one in range."""
+    times = {sid: (tid, ts) for sid, tid, ts in stored}
     matched = [r["matched_id"] for r in got if r["matched_id"] is not None]
     assert len(matched) == len(set(matched))
+    free = set(times) - set(matched)
+    for r in got:
+        track = lookup.get((r["artist"], r["track"]))
+        if r["matched_id"] is not None:
+            assert times[r["matched_id"]] == (track, r["matched_ts"]) and abs(r["offset_s"]) <= TOL
+            assert r["offset_s"] == r["matched_ts"] - r["start_ts"]
+        else:
+            assert not [i for i in free if times[i][0] == track and abs(times[i][1] - r["start_ts"]) <= TOL]
+
+
+def test_plays_that_lose_their_nearest_partner_take_another(spark):
+    rnd = random.Random(3)
+    stored = [(1, 10, 120), (2, 10, 300)] + [(i, 11, rnd.randrange(5_000, 25_000)) for i in range(3, 80)]
+    stored = list({(t, ts): (i, t, ts) for i, t, ts in stored}.values())
+    starts = [("Harbor", 100), ("Harbor", 150)] + [("Drift", rnd.randrange(5_000, 25_000)) for _ in range(80)]
+    export = spark.createDataFrame([("Alder", name, start + 60, 60_000) for name, start in starts],
+                                   "artist string, track string, timestamp long, ms_played long")
+    got = export_play_matching(
+        export, local_plays(spark.createDataFrame([(*s, False) for s in stored], schemas.SCROBBLES)),
+        spark.createDataFrame([(10, 1, "Harbor", None, 0, 0), (11, 1, "Drift", None, 0, 0)], schemas.TRACKS),
+        spark.createDataFrame([(1, "Alder")], schemas.ARTISTS), TOL).collect()
+    assert {r["start_ts"]: r["matched_id"] for r in got if r["track"] == "Harbor"} == {100: 1, 150: 2}
+    _assert_complete(got, stored, {("Alder", "Harbor"): 10, ("Alder", "Drift"): 11})
