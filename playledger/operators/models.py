@@ -229,8 +229,8 @@ def weekly_rank_history(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each track's rank by plays in each local week, and its rank the week before.
 
     Ranks come from a per-week histogram of play counts, so no window sorts
-    a whole week's tracks; the previous rank is an equi-join on the week
-    shifted by seven days.
+    a whole week's tracks. The previous rank is that of the track's row before,
+    if it is seven days older.
     """
     weekly = (
         plays.groupBy(F.trunc("listen_date", "week").alias("week"), "track_id")
@@ -239,5 +239,7 @@ def weekly_rank_history(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     )
     ranks = count_histogram_ranks(weekly, "plays", ["week"])
     ranked = weekly.join(ranks, ["week", "plays"])
-    prev = ranked.select(F.date_add("week", 7).alias("week"), "track_id", F.col("rank").alias("prev_rank"))
-    return ranked.join(prev, ["week", "track_id"], "left").select("week", "track_id", "plays", "rank", "prev_rank")
+    by_week = Window.partitionBy("track_id").orderBy("week")
+    follows = F.lag("week").over(by_week) == F.date_sub("week", 7)
+    return ranked.select("week", "track_id", "plays", "rank",
+                         F.when(follows, F.lag("rank").over(by_week)).alias("prev_rank"))

@@ -34,9 +34,14 @@ def _limit(df: DataFrame, n: int | None) -> DataFrame:
 
 
 def recent_plays(plays: DataFrame, tracks: DataFrame, artists: DataFrame, n: int = 10) -> DataFrame:
-    """The n latest plays with track, artist, album and length in minutes."""
+    """The n latest plays with track, artist, album and length in minutes.
+
+    Only each track's own n latest plays are joined; Spark applies that limit before the shuffle.
+    """
+    latest = Window.partitionBy("track_id").orderBy(F.col("ts_utc").desc())
     joined = (
         plays.select("id", "track_id", "ts_utc", "ts_local")
+        .withColumn("position", F.row_number().over(latest)).where(F.col("position") <= n)
         .join(tracks.select(F.col("id").alias("track_id"), "artist_id", F.col("name").alias("track"),
                             F.col("album_name").alias("album"), "duration_ms"), "track_id")
         .join(artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist")), "artist_id")

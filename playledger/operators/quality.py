@@ -141,6 +141,8 @@ def integrity_report(artists: DataFrame, tracks: DataFrame, scrobbles: DataFrame
 
     artist_ids = artists.select(F.col("id").alias("artist_id"))
     track_ids = tracks.select(F.col("id").alias("track_id"))
+    # Counted before the join, so that a much-played track is one row in it.
+    plays_per_track = scrobbles.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
     checks = [
         dup_rows(artists, ["id"], "artist_duplicate_id"),
         dup_rows(tracks, ["id"], "track_duplicate_id"),
@@ -151,7 +153,8 @@ def integrity_report(artists: DataFrame, tracks: DataFrame, scrobbles: DataFrame
         count_rows(artists.where(F.col("name").isNull()).select("id")
                    .unionByName(tracks.where(F.col("name").isNull()).select("id")), "null_name"),
         count_rows(tracks.join(artist_ids, "artist_id", "left_anti"), "track_orphan_artist"),
-        count_rows(scrobbles.join(track_ids, "track_id", "left_anti"), "play_orphan_track"),
+        plays_per_track.join(track_ids, "track_id", "left_anti").agg(F.sum("n").alias("violations"))
+        .select(F.lit("play_orphan_track").alias("check"), "violations"),
     ]
     out = checks[0]
     for c in checks[1:]:
