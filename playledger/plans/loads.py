@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from playledger import schemas
 from playledger.functions.timefn import in_calendar
-from playledger.operators import catalog, models, quality
+from playledger.operators import catalog, models, quality, repair
 from playledger.operators import ingest as ing
 from playledger.operators.plays import distinct_plays, local_plays
 from playledger.plans.warehouse import Warehouse, month_of
@@ -230,6 +230,28 @@ def metadata_repair(wh: Warehouse, info: DataFrame) -> DataFrame:
     return wh.read("tracks")
 
 
+def warehouse_repair(wh: Warehouse, run_dir: str) -> DataFrame:
+    """Restore the keys and references of the stored tables; one row per id that is gone.
+
+    Rejected rows are kept whole under ``quarantine/``. Plays are published first and artists last, so
+    that every reference holds at each moment and a repair that was interrupted can run again.
+    """
+    artists = repair.repaired_artists(wh.read("artists"))
+    tracks = repair.repaired_tracks(wh.read("tracks"), artists)
+    plays = repair.repaired_plays(wh.read("scrobbles"), tracks)
+    gone = None
+    for table, fate in (("artists", artists), ("tracks", tracks), ("scrobbles", plays)):
+        rejected = stage(fate.rejected, f"{wh.root}/quarantine/rejected_{table}/run={run_key(run_dir)}", wh)
+        ids = fate.merged.select("id", F.lit("merged").alias("reason"), "merged_into").unionByName(
+            rejected.select("id", F.lit("rejected").alias("reason"), F.lit(None).cast("long").alias("merged_into")).distinct())
+        ids = ids.select(F.lit(table).alias("table_name"), "*")
+        gone = ids if gone is None else gone.unionByName(ids)
+    gone = stage(gone, f"{run_dir}/removed_ids", wh)
+    for table, fate in (("scrobbles", plays), ("tracks", tracks), ("artists", artists)):
+        wh.replace(table, fate.kept)
+    return gone
+
+
 MODEL_NAMES = ["artists", "tracks", "local_plays", "track_details", "rank_movement"]
 
 

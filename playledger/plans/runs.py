@@ -86,6 +86,12 @@ def metadata_repair(spark, folder):
     return loads.metadata_repair(wh, read_table(spark, folder, "track_info"))
 
 
+def warehouse_repair(spark, folder):
+    """Merge duplicates and set orphans aside in all stored tables; one row per id that is gone."""
+    wh, run = open_warehouse(spark, folder, "keys")
+    return loads.warehouse_repair(wh, f"{run}/stage")
+
+
 def ingest_stream(spark, folder):
     """Stream every landed page file into a fresh warehouse; totals appended."""
     wh, run = open_warehouse(spark, folder, "stream")
