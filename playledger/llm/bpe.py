@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from playledger.llm.common import find_package_on_workers
 
 #: Text bytes that are encoded at a time; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: New fragments are given to the tokenizer so many bytes at a time: it needs about a hundred times as much memory.
+CALL_BYTES = 1 << 16
 #: Distinct fragments whose ids a worker remembers, about 200 bytes each, before it starts afresh.
 CACHED_FRAGMENTS = 300_000
 WHITE = b" \t\n\x0b\x0c\r"
@@ -90,11 +92,12 @@ class Codec:
         row, rest = [], []
         for f in fragments:
             (row if f[0] in WHITE and 0x20 < f[-1] < 0x7F else rest).append(f)
-        if row:
-            ids = np.array(encode([b"".join(row).decode()], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.searchsorted(np.cumsum(self.piece_bytes[ids]), np.cumsum([*map(len, row)])) + 1
+        for part in _slices(row, np.array([len(f) for f in row]), CALL_BYTES):
+            joined = row[part]
+            ids = np.array(encode([b"".join(joined).decode()], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.searchsorted(np.cumsum(self.piece_bytes[ids]), np.cumsum([*map(len, joined)])) + 1
             raw, ends = ids.tobytes(), (ends * 4).tolist()
-            self.known.update((f, raw[a:b]) for f, a, b in zip(row, [0, *ends[:-1]], ends, strict=True))
+            self.known.update((f, raw[a:b]) for f, a, b in zip(joined, [0, *ends[:-1]], ends, strict=True))
         done = encode([f.decode() for f in rest], add_special_tokens=False)
         self.known.update((f, np.array(x.ids, np.int32).tobytes()) for f, x in zip(rest, done, strict=True))
 
@@ -141,13 +144,38 @@ def codec(tokenizer_json: str) -> Codec:
     return Codec(tokenizer_json)
 
 
-def _slices(column: pa.Array, sizes: np.ndarray, most: int) -> Iterator[slice]:
+def _slices(column: pa.Array | list, sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Neighbouring rows that hold about ``most`` together."""
     part = np.cumsum(sizes) // most
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(column)]
     return (slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if a < b)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` from ``doc_id`` and ``text``."""
+    bpe = codec(tokenizer_json)
+    for batch in batches:
+        texts = batch.column("text").cast(pa.large_string()).fill_null("")
+        sizes = pc.binary_length(texts).to_numpy()
+        for part in _slices(texts, sizes, SLICE_BYTES):
+            ids = bpe.encode(texts[part]).cast(pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], ids], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``ids`` and ``text`` from ``doc_id`` and ``ids``."""
+    bpe = codec(tokenizer_json)
+    for batch in batches:
+        ids = batch.column("ids")
+        for part in _slices(ids, ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 4):
+            text = bpe.decode(ids[part]).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], ids[part], text], ["doc_id", "ids", "text"])
+
+
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["doc_id"].dataType.simpleString()
+
+
 def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each whole text, in one pass without a shuffle.
 
@@ -156,18 +184,8 @@ def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     id. No documents give no rows.
     """
     shipped = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(shipped.value)
-        for batch in batches:
-            texts = batch.column("text").cast(pa.large_string()).fill_null("")
-            sizes = pc.binary_length(texts).to_numpy()
-            for part in _slices(texts, sizes, SLICE_BYTES):
-                ids = bpe.encode(texts[part]).cast(pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], ids], ["doc_id", "ids"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return find_package_on_workers(documents.select("doc_id", "text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    rows = find_package_on_workers(documents.select("doc_id", "text"))
+    return rows.mapInArrow(lambda b: _encoded(b, shipped.value), f"doc_id {_id_type(documents)}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -176,15 +194,18 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     Null or no ids give an empty text.
     """
     shipped = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
+    rows = find_package_on_workers(encoded.select("doc_id", "ids"))
+    return rows.mapInArrow(lambda b: _decoded(b, shipped.value), f"doc_id {_id_type(encoded)}, ids array<int>, text string")
+
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(shipped.value)
-        for batch in batches:
-            ids = batch.column("ids")
-            for part in _slices(ids, ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // 4):
-                text = bpe.decode(ids[part]).cast(pa.string())
-                columns = [batch.column("doc_id")[part], ids[part], text]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return find_package_on_workers(encoded.select("doc_id", "ids")).mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
+def round_trip(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``doc_id``, ``ids`` and ``text``: each text encoded and decoded again.
+
+    The same as ``decode_documents`` after ``encode_documents``, but both steps share one Python
+    worker and one vocabulary per task.
+    """
+    shipped = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    rows = find_package_on_workers(documents.select("doc_id", "text"))
+    return rows.mapInArrow(
+        lambda b: _decoded(_encoded(b, shipped.value), shipped.value), f"doc_id {_id_type(documents)}, ids array<int>, text string"
+    )

@@ -34,9 +34,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the ids and of the text that they decode to."""
-    vocabulary = tokenizer_file()
-    encoded = bpe.encode_documents(_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.round_trip(_table(spark, folder, "documents"), tokenizer_file()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

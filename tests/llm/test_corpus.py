@@ -143,6 +143,8 @@ def test_encoding_equals_the_library_and_decodes_back(spark, corpus):
     ids = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in rows}
     assert {r.doc_id: r.ids for r in encoded.collect()} == ids
     decoded = bpe.decode_documents(encoded, bpe.read_tokenizer(path))
+    both = bpe.round_trip(table(spark, rows), bpe.read_tokenizer(path))
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, decoded.collect()))
     assert {r.doc_id: r.text for r in decoded.collect()} == {i: t or "" for i, t in rows}
 
 
