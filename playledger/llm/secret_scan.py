@@ -17,6 +17,8 @@ from playledger.llm.common import WHITESPACE, text_of
 
 #: At least 16 characters that keys and tokens are made of, one of them a digit.
 CANDIDATE = r"(?=[A-Za-z+/=_-]*[0-9])[A-Za-z0-9+/=_-]{16,}"
+#: So many characters before a candidate tell what it is. Text without white space, such as minified code, has no nearer bound.
+LEAD = 80
 #: Words that people write into names, paths and placeholders but that random strings rarely hold.
 DICTIONARY = (
     "example test sample dummy fake placeholder changeme change your here value default token secret password "
@@ -51,18 +53,32 @@ def candidates(texts: DataFrame) -> DataFrame:
         F.concat(F.array(none), words).alias("before"),
         F.concat(F.array(none, none), words).alias("before2"),
     )
-    found = holding.select(
-        "doc_id", "path", F.explode(F.filter(near, lambda w: w["word"].rlike(CANDIDATE))).alias("near")
-    ).select(
-        "doc_id",
-        "path",
-        F.regexp_extract("near.word", CANDIDATE, 0).alias("candidate"),
-        "near.word",
-        F.concat_ws(" ", "near.before2", "near.before").alias("before"),
+    found = (
+        holding.select("doc_id", "path", F.explode(F.filter(near, lambda w: w["word"].rlike(CANDIDATE))).alias("near"))
+        .select(
+            "doc_id",
+            "path",
+            F.concat_ws(" ", "near.before2", "near.before").alias("before"),
+            F.regexp_extract_all("near.word", F.lit(CANDIDATE), F.lit(0)).alias("candidates"),
+            F.split("near.word", CANDIDATE, -1).alias("gaps"),
+        )
+        # A word such as compact JSON or an address can hold many; each one's gap is the text up to it.
+        .select(
+            "doc_id",
+            "path",
+            F.explode(
+                F.arrays_zip(
+                    F.col("candidates").alias("candidate"),
+                    F.slice("gaps", F.lit(1), F.size("candidates")).alias("gap"),
+                    F.slice(F.concat(F.array("before"), "candidates"), F.lit(1), F.size("candidates")).alias("before"),
+                )
+            ).alias("found"),
+        )
+        .select("doc_id", "path", "found.*")
     )
     c, n = F.col("candidate"), F.length("candidate")
-    # What stands before the candidate, in its own word (token="...) or the two before it.
-    lead = F.concat_ws(" ", "before", F.expr("substring_index(word, candidate, 1)"))
+    # What stands just before the candidate: in its own word (token="...), and the two words or the candidate before that.
+    lead = F.right(F.concat_ws(" ", "before", "gap"), F.lit(LEAD))
     runs = F.regexp_count(c, F.lit("[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+"))
     flag = lambda condition: condition.cast("int")
     values = {
@@ -87,9 +103,15 @@ def candidates(texts: DataFrame) -> DataFrame:
 
 def train(findings: DataFrame, trees: int = 40, depth: int = 8, seed: int = 11) -> PipelineModel:
     """A forest from labelled findings: ``doc_id``, ``text`` around the finding, ``path`` and ``secret``
-    (1 for a real secret, 0 for a false alarm). Findings without a label or candidate are left out."""
-    labels = findings.where(F.col("secret").isNotNull()).select("doc_id", F.col("secret").cast("double").alias("secret"))
-    rows = candidates(findings).join(labels, "doc_id")
+    (1 for a real secret, 0 for a false alarm). Findings without a label or candidate are left out.
+
+    A text can hold several candidates. The label is about those that contain ``finding``, if there is such
+    a column, and else about all of them."""
+    finding = F.col("finding") if "finding" in findings.columns else F.lit("")
+    labels = findings.where(F.col("secret").isNotNull()).select(
+        "doc_id", F.col("secret").cast("double").alias("secret"), finding.alias("finding")
+    )
+    rows = candidates(findings).join(labels, "doc_id").where(F.col("candidate").contains(F.col("finding")))
     forest = RandomForestClassifier(
         labelCol="secret", numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="sqrt", seed=seed
     )

@@ -233,6 +233,24 @@ def test_secret_scan_keeps_keys_and_drops_lookalikes(spark):
     assert rows_of(found, "doc_id", "secret_sha256") == [(i, hashlib.sha256(h(i).encode()).hexdigest()) for i in range(901, 920, 2)]
 
 
+def test_every_candidate_of_a_word_is_judged_by_what_stands_before_it(spark):
+    # All keys are made up from hashes.
+    h = lambda i: hashlib.sha1(f"made up {i}".encode()).hexdigest()
+    address = "com/v1/projects/12345/items"
+    texts = {
+        1: f"https://api.example.{address}?access_token={h(1)}",
+        2: f'{{"commit":"{h(2)}","token":"{h(3)}","commit":"{h(2)}"}}',
+        3: "".join(f'var a{i}="{h(i)}";' for i in range(300)),
+    }
+    rows = spark.createDataFrame([(i, t, None) for i, t in texts.items()], "doc_id long, text string, path string")
+    found = collections.defaultdict(list)
+    for r in secret_scan.candidates(rows).collect():
+        found[r.doc_id].append((r.candidate, r.after_secret_word, r.after_public_word))
+    assert [c for c, *_ in found[1]] == [address, f"access_token={h(1)}"]
+    assert found[2] == [(h(2), 0, 1), (h(3), 1, 0), (h(2), 0, 1)]
+    assert [c for c, *_ in found[3]] == [h(i) for i in range(300)]
+
+
 def test_empty_tables_and_repeated_or_missing_ids(spark):
     none = table(spark, [])
     odd = table(spark, [(None, "some words here"), (None, None), (4, "x " * 90), (4, "x " * 90), (5, "x " * 90)])
