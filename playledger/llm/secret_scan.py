@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from playledger.llm.common import WHITESPACE, text_of
 
-#: At least 16 characters that keys and tokens are made of, one of them a digit.
-CANDIDATE = r"(?=[A-Za-z+/=_-]*[0-9])[A-Za-z0-9+/=_-]{16,}"
+#: At least 16 characters that keys and tokens are made of. Some random keys hold letters only, so long words count too.
+CANDIDATE = r"[A-Za-z0-9+/=_-]{16,}"
 #: So many characters before a candidate tell what it is. Text without white space, such as minified code, has no nearer bound.
 LEAD = 80
 #: Words that people write into names, paths and placeholders but that random strings rarely hold.
@@ -25,11 +25,16 @@ DICTIONARY = (
     "user name mail file data image index html http www com org net usr local lib bin src main config version "
     "release build python node modules site packages docs assets static backup report order number page"
 ).split()
+#: Pairs of letters that are common in written words and rare in random strings.
+WORD_PAIRS = (
+    "th he in er an re nd on en at ou ed ha to or it is hi es ng st ar te se me de le al ti ve ro ra la el as ne ri li io ce ec ch ei ie "
+    "un ge be ic il us ur ai qu ue em co ma si ni om ta tr ac et ad ag am ca ct di ec id lo no ol os po pr so ul un ut ss ll ee oo sh ke ck"
+).split()
 SECRET_WORDS = r"(?i)token|secret|passw|pwd|api.?key|auth|bearer|credential|private|access.?key"
 PUBLIC_WORDS = r"(?i)commit|sha\d*|hash|digest|checksum|uuid|guid|\bid\b|order|version|revision|etag|build|see"
 HARMLESS_PATHS = r"(?i)test|example|sample|fixture|mock|docs?/|readme"
 FEATURES = (
-    "length", "transitions", "transition_share", "dictionary_share", "digit_share", "capital_share", "distinct_share", "hex_only",
+    "length", "transitions", "transition_share", "dictionary_share", "word_pair_share", "digit_share", "capital_share", "distinct_share", "hex_only",
     "dashes", "slashes", "after_secret_word", "after_public_word", "assigned", "quoted", "harmless_path",
 )
 
@@ -75,6 +80,7 @@ def candidates(texts: DataFrame) -> DataFrame:
             ).alias("found"),
         )
         .select("doc_id", "path", "found.*")
+        .where(F.col("candidate").rlike("[A-Za-z0-9]"))  # not a ruled line
     )
     c, n = F.col("candidate"), F.length("candidate")
     # What stands just before the candidate: in its own word (token="...), and the two words or the candidate before that.
@@ -86,6 +92,7 @@ def candidates(texts: DataFrame) -> DataFrame:
         "transitions": runs - 1,
         "transition_share": (runs - 1) / n,
         "dictionary_share": _removed(F.lower(c), "|".join(DICTIONARY)) / n,
+        "word_pair_share": _removed(F.lower(c), "|".join(WORD_PAIRS)) / n,
         "digit_share": _removed(c, "[0-9]") / n,
         "capital_share": _removed(c, "[A-Z]") / n,
         "distinct_share": F.size(F.array_distinct(F.split(c, ""))) / n,

@@ -251,6 +251,21 @@ def test_every_candidate_of_a_word_is_judged_by_what_stands_before_it(spark):
     assert [c for c, *_ in found[3]] == [h(i) for i in range(300)]
 
 
+def test_keys_of_letters_only_are_found_and_long_words_are_not(spark):
+    # All keys are made up at random.
+    r = random.Random(8)
+    kinds = ["abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"]
+    key = lambda i: "".join(r.choice(kinds[i % 3]) for _ in range(20))
+    parts = "the inter nation connection handler reader station control under standing mentions".split()
+    name = lambda i: [str.title, str.upper, str.lower][i % 3](" ".join(r.choice(parts) for _ in range(5))).replace(" ", "")
+    value = {i: key(i // 2) if i % 2 else name(i // 2) for i in range(700)}
+    rows = [(i, f'set token = "{v}" here\n{"-" * 40}', None, i % 2) for i, v in value.items()]
+    findings = spark.createDataFrame(rows, "doc_id long, text string, path string, secret int")
+    model = secret_scan.train(findings.where("doc_id < 600"), trees=10, depth=4)
+    found = {x.doc_id for x in secret_scan.scan_secrets(findings.where("doc_id >= 600"), model).collect()}
+    assert len(found ^ set(range(601, 700, 2))) <= 2
+
+
 def test_empty_tables_and_repeated_or_missing_ids(spark):
     none = table(spark, [])
     odd = table(spark, [(None, "some words here"), (None, None), (4, "x " * 90), (4, "x " * 90), (5, "x " * 90)])
