@@ -18,6 +18,8 @@ from playledger.llm.rolling import Windows
 MIN_MATCH = 5
 #: The share of a test item's words that must be found in a document.
 MIN_COVERAGE = 0.8
+#: A single run of so many words is a copy, however little of a long test item it covers.
+LONG_MATCH = 13
 #: Test items are searched in blocks of so many characters, which bounds what is sent to executors.
 BLOCK_CHARS = 32 << 20
 
@@ -77,8 +79,8 @@ class TestItems:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owner, self.place = hashes[order], owner[order], place[order]
 
-    def candidates(self, words: np.ndarray, min_coverage: float) -> list[int]:
-        """Items whose words could reach the coverage: those under any shared seed count."""
+    def candidates(self, words: np.ndarray, min_coverage: float, long_match: int) -> list[int]:
+        """Items whose words could reach the coverage or a long match: those under any shared seed count."""
         known = np.convolve(words >= 0, np.ones(self.min_match, int), "valid") == self.min_match
         if not known.any():
             return []
@@ -90,19 +92,20 @@ class TestItems:
             covered = np.zeros(len(self.words[k]), bool)
             for shift in range(self.min_match):
                 covered[self.place[hit][self.owner[hit] == k] + shift] = True
-            if covered.mean() >= min_coverage:
+            if covered.mean() >= min_coverage or covered.sum() >= long_match:
                 out.append(int(k))
         return out
 
-    def search(self, text: str | None, min_coverage: float) -> Iterator[tuple[int, int, int]]:
-        """(item id, its words, words covered) of each item that the text covers."""
+    def search(self, text: str | None, min_coverage: float, long_match: int) -> Iterator[tuple[int, int, int]]:
+        """(item id, its words, words covered) of each item that the text covers or has a long run of."""
         number = self.vocabulary.get
         words = np.array([number(w, -1) for w in words_of(text)], np.int64)
         if len(words) < self.min_match:
             return
-        for k in self.candidates(words, min_coverage):
-            covered = sum(n for *_, n in tiles(words, self.words[k], self.min_match))
-            if covered >= min_coverage * len(self.words[k]):
+        for k in self.candidates(words, min_coverage, long_match):
+            found = [n for *_, n in tiles(words, self.words[k], self.min_match)]
+            covered = sum(found)
+            if covered >= min_coverage * len(self.words[k]) or max(found, default=0) >= long_match:
                 yield self.ids[k], len(self.words[k]), covered
 
 
@@ -123,14 +126,15 @@ def benchmark_matches(
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
     block_chars: int = BLOCK_CHARS,
+    long_match: int = LONG_MATCH,
 ) -> DataFrame:
     """One row per contaminated document and test item that it holds: ``doc_id``, ``item_id``,
     ``item_words``, ``covered_words`` and ``coverage``.
 
     Words are runs of letters, digits and underscores in lower case. Matches of at least
     ``min_match`` words are tiled onto the item without overlap; at ``min_coverage`` the
-    document counts as contaminated, in whatever order the pieces stand. Whole documents are
-    searched, each on its own, so popular passages need no shuffle. The items are sent out in
+    document counts as contaminated, in whatever order the pieces stand, and so it does with a
+    single match of ``long_match`` words. Whole documents are searched, each on its own, so popular passages need no shuffle. The items are sent out in
     blocks of ``block_chars`` and the documents are read once per block.
 
     Null or empty texts, and items of fewer than ``min_match`` words, match nothing. Repeated
@@ -149,7 +153,7 @@ def benchmark_matches(
                 rows = [
                     (doc_id, *match)
                     for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for match in items.search(text, min_coverage)
+                    for match in items.search(text, min_coverage, long_match)
                 ]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "item_words", "covered_words"])
 

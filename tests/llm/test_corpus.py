@@ -194,11 +194,13 @@ def test_benchmark_items_are_found_whole_and_reordered(spark):
         (4, " ".join(w for k in range(0, 30, 3) for w in [*item[k : k + 3], "gap"])),
         (5, None),
         (6, ""),
+        (7, " ".join(["x", *item[4:17], "y"])),
+        (8, " ".join([*item[:12], "between", *item[18:]][:20])),
     ]
     items = spark.createDataFrame([(9, " ".join(item).upper()), (8, "too short"), (7, None)], "item_id long, text string")
     for block in (1, 1 << 20):
         found = decontamination.benchmark_matches(table(spark, rows), items, block_chars=block)
-        assert rows_of(found, "doc_id", "item_id", "covered_words") == [(1, 9, 30), (2, 9, 30)]
+        assert rows_of(found, "doc_id", "item_id", "covered_words") == [(1, 9, 30), (2, 9, 30), (3, 9, 20), (7, 9, 13)]
 
 
 def test_toxicity_on_held_out_texts(spark):
