@@ -23,7 +23,10 @@ LONG_MATCH = 13
 #: Test items are searched in blocks of so many characters, which bounds what is sent to executors.
 BLOCK_CHARS = 32 << 20
 
-_WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese are written without spaces, so each of their letters is a word.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
+_LETTER = re.compile(f"[{_UNSPACED}]")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -70,9 +73,18 @@ class TestItems:
         self.vocabulary: dict[str, int] = defaultdict(lambda: len(self.vocabulary))
         self.ids = [i for i, _ in items]
         self.words = [np.array([self.vocabulary[w] for w in words_of(t)], np.int64) for _, t in items]
+        # Two letters of a script without spaces make about one word of a long match.
+        weight = np.array([0.5 if _LETTER.match(w) else 1.0 for w in self.vocabulary])
+        self.weights = [weight[w] for w in self.words]
         self.vocabulary.default_factory = None
         self.min_match = min_match
         seeds = [Windows(w).of(min_match) if len(w) >= min_match else np.empty(0, np.uint64) for w in self.words]
+        # Shorter items are looked up whole: by length, their hashes and numbers.
+        self.short = {}
+        for n in range(1, min_match):
+            own = [k for k, w in enumerate(self.words) if len(w) == n]
+            if own:
+                self.short[n] = np.array([Windows(self.words[k]).of(n)[0] for k in own]), np.array(own)
         owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         place = np.concatenate([np.arange(len(s)) for s in seeds] or [np.empty(0, int)])
         hashes = np.concatenate([np.empty(0, np.uint64), *seeds])
@@ -92,7 +104,7 @@ class TestItems:
             covered = np.zeros(len(self.words[k]), bool)
             for shift in range(self.min_match):
                 covered[self.place[hit][self.owner[hit] == k] + shift] = True
-            if covered.mean() >= min_coverage or covered.sum() >= long_match:
+            if covered.mean() >= min_coverage or self.weights[k][covered].sum() >= long_match:
                 out.append(int(k))
         return out
 
@@ -100,12 +112,16 @@ class TestItems:
         """(item id, its words, words covered) of each item that the text covers or has a long run of."""
         number = self.vocabulary.get
         words = np.array([number(w, -1) for w in words_of(text)], np.int64)
+        for n, (hashes, own) in self.short.items():
+            if len(words) >= n:
+                for k in own[np.isin(hashes, Windows(words).of(n))]:
+                    yield self.ids[k], n, n
         if len(words) < self.min_match:
             return
         for k in self.candidates(words, min_coverage, long_match):
-            found = [n for *_, n in tiles(words, self.words[k], self.min_match)]
-            covered = sum(found)
-            if covered >= min_coverage * len(self.words[k]) or max(found, default=0) >= long_match:
+            found = tiles(words, self.words[k], self.min_match)
+            covered = sum(n for *_, n in found)
+            if covered >= min_coverage * len(self.words[k]) or any(self.weights[k][j : j + n].sum() >= long_match for _, j, n in found):
                 yield self.ids[k], len(self.words[k]), covered
 
 
@@ -131,13 +147,15 @@ def benchmark_matches(
     """One row per contaminated document and test item that it holds: ``doc_id``, ``item_id``,
     ``item_words``, ``covered_words`` and ``coverage``.
 
-    Words are runs of letters, digits and underscores in lower case. Matches of at least
+    Words are runs of letters, digits and underscores in lower case, and single letters in scripts
+    without spaces; there, two count as one word of a long match. Matches of at least
     ``min_match`` words are tiled onto the item without overlap; at ``min_coverage`` the
     document counts as contaminated, in whatever order the pieces stand, and so it does with a
     single match of ``long_match`` words. Whole documents are searched, each on its own, so popular passages need no shuffle. The items are sent out in
     blocks of ``block_chars`` and the documents are read once per block.
 
-    Null or empty texts, and items of fewer than ``min_match`` words, match nothing. Repeated
+    An item of fewer than ``min_match`` words matches where it stands whole, even if it is a single
+    word. Null or empty texts and items match nothing. Repeated
     rows give repeated matches. No documents or no items give no rows.
     """
     spark = documents.sparkSession

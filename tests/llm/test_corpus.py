@@ -203,6 +203,19 @@ def test_benchmark_items_are_found_whole_and_reordered(spark):
         assert rows_of(found, "doc_id", "item_id", "covered_words") == [(1, 9, 30), (2, 9, 30), (3, 9, 20), (7, 9, 13)]
 
 
+def test_short_items_and_scripts_without_spaces_match(spark):
+    rows = [
+        (1, "So: who wrote Hamlet? Nobody knows."),
+        (2, "who once wrote hamlet"),
+        (3, "他问道日本的首都是哪个城市然后离开了"),
+        (4, "日本的城市"),
+        (5, "Who wrote Hamlet"),
+    ]
+    items = spark.createDataFrame([(7, "Who wrote Hamlet?"), (8, "日本的首都是哪个城市?"), (9, "?")], "item_id long, text string")
+    found = decontamination.benchmark_matches(table(spark, rows), items)
+    assert rows_of(found, "doc_id", "item_id", "covered_words") == [(1, 7, 3), (3, 8, 10), (5, 7, 3)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up sentences; every tenth label is wrong on purpose.
     r = random.Random(5)
