@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import bpe, decontamination, exact_dedup, line_dedup, near_dedup, sharding, substring_dedup, toxicity, url_filter
-from playledger.llm.common import text_of
+from playledger.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    line_dedup,
+    near_dedup,
+    sharding,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from playledger.llm.common import WHITESPACE, text_of
 
 #: Which parts of the web a crawl takes, as host and start of path.
 URL_RULES = [
@@ -108,3 +120,23 @@ def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common quality filters remove from each language, in every order they could run in.
+
+    A: fewer than 100 words. B: under 80 % different words. C: over 10 % capitals. D: signs of markup or code.
+    E: copies of another text.
+    """
+    text = text_of()
+    spaced = F.translate(text, WHITESPACE, " " * len(WHITESPACE))
+    documents = _table(spark, folder, "documents").withColumn("words", F.array_remove(F.split(spaced, " "), ""))
+    without = lambda signs: F.octet_length(F.translate(text, signs, ""))
+    filters = {
+        "A": F.size("words") < 100,
+        "B": 100 * F.size(F.array_distinct("words")) < 80 * F.size("words"),
+        "C": 100 * (F.octet_length(text) - without(string.ascii_uppercase)) > 10 * F.char_length(text),
+        "D": F.octet_length(text) > without("#$%&*|"),
+    }
+    effects = filter_audit.audit_filters(documents, _table(spark, folder, "labels"), filters, repeats="E")
+    return effects.withColumn("filter_order", F.concat_ws("", "filter_order"))
