@@ -19,6 +19,7 @@ from playledger.llm import (
     substring_dedup,
     toxicity,
     url_filter,
+    whitening,
 )
 from playledger.llm.common import WHITESPACE, text_of
 
@@ -140,3 +141,9 @@ def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
     }
     effects = filter_audit.audit_filters(documents, _table(spark, folder, "labels"), filters, repeats="E")
     return effects.withColumn("filter_order", F.concat_ws("", "filter_order"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest components of every embedding, uncorrelated and of unit variance."""
+    result = whitening.whiten(_table(spark, folder, "embeddings"), components=32, per_unit=64, offset=1_000_000)
+    return result.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
