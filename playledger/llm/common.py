@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def merged_in_tree(parts: DataFrame, merge: Callable[[pd.Series], bytes], fan_in: int = 32) -> bytes | None:
+    """The column ``packed`` of all ``parts`` merged into one value, at most about ``fan_in`` at a time.
+
+    ``merge`` gets some values and returns one of the same kind; the order must not matter. Every round is
+    written to the shared folder. No parts give None.
+    """
+    parts = stored(parts, "parts")
+    while (n := parts.count()) > 1:
+        groups = F.pmod(F.xxhash64("packed"), F.lit(-(-n // fan_in))).alias("group")
+        merged = parts.groupBy(groups).applyInPandas(lambda g: pd.DataFrame({"packed": [merge(g.packed)]}), "packed binary")
+        parts = stored(merged, "parts")
+    first = parts.first()
+    return first and bytes(first.packed)
+
+
 def find_package_on_workers(df: DataFrame) -> DataFrame:
     """Let Python workers import this package from where the driver has it.
 

@@ -13,6 +13,7 @@ from playledger.llm import (
     decontamination,
     exact_dedup,
     filter_audit,
+    language_model,
     line_dedup,
     near_dedup,
     sharding,
@@ -147,3 +148,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 32 strongest components of every embedding, uncorrelated and of unit variance."""
     result = whitening.whiten(_table(spark, folder, "embeddings"), components=32, per_unit=64, offset=1_000_000)
     return result.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the corpus that a seventh of it was kept from."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.train(documents.where(~held_out))
+    scored = language_model.score_texts(documents, model)
+    return scored.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})

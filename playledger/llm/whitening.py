@@ -9,17 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.common import find_package_on_workers, stored
+from playledger.llm.common import find_package_on_workers, merged_in_tree, stored
 from playledger.llm.singular import right_singular
 
-#: So many triangles are merged by one task.
-FAN_IN = 32
 #: Rows that one QR step takes in.
 BLOCK_ROWS = 8192
 #: Squares are summed in two halves of so many bits each, as their sum can exceed 64 bits.
@@ -88,14 +85,9 @@ def triangle(vectors: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[np.nd
         packed = _merged(x for batch in batches for x in rows(batch) if len(x))
         yield pa.RecordBatch.from_arrays([pa.array([packed] if packed else [], pa.binary())], ["packed"])
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"packed": [_merged(np.frombuffer(p).reshape(-1, width) for p in group.packed)]})
-
-    parts = stored(vectors.mapInArrow(reduce_rows, "packed binary"), "triangles")
-    while (n := parts.count()) > 1:
-        groups = F.pmod(F.xxhash64("packed"), F.lit(-(-n // FAN_IN))).alias("group")
-        parts = stored(parts.groupBy(groups).applyInPandas(merge, "packed binary"), "triangles")
-    return np.frombuffer(parts.first().packed).reshape(-1, width)
+    merge = lambda packed: _merged(np.frombuffer(p).reshape(-1, width) for p in packed)
+    whole = merged_in_tree(vectors.mapInArrow(reduce_rows, "packed binary"), merge)
+    return np.frombuffer(whole).reshape(-1, width)
 
 
 def whiten(

@@ -27,14 +27,13 @@ def test_singular_values_and_vectors(kind):
     np.testing.assert_allclose(vectors.T @ matrix.T @ matrix @ vectors / scale, np.eye(len(values)), atol=1e-9)
 
 
-def test_whitened_rows_equal_an_eigendecomposition(spark, monkeypatch):
-    monkeypatch.setattr(whitening, "FAN_IN", 2)
+def test_whitened_rows_equal_an_eigendecomposition(spark):
     r = np.random.default_rng(3)
     table = r.normal(size=(400, 6)) @ r.normal(size=(6, 6)) + 5
     table[50:90] = table[50]
     rows = [(i, v.tolist(), "x") for i, v in enumerate(table)]
     odd = [(900, None, "x"), (901, [1.0, None, 1.0, 1.0, 1.0, 1.0], "x"), (902, [float("nan")] * 6, "x"), (903, [], "x"), (904, [1.0], "x")]
-    embeddings = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, component string").repartition(7)
+    embeddings = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, component string").repartition(40)
     found = whitening.whiten(embeddings, components=4, offset=1_000_000).collect()
     assert len(found) == 400 * 4
     x = np.floor(64 * table.astype(np.float32).astype(float)).astype(int) + 1_000_000
