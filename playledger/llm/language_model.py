@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ MOST_COMMON = 1 << 20
 #: The same for words that predict the next ones. All others look alike to the model.
 MOST_CONTEXT = 1 << 12
 
+#: What a class without words counts for, so that every choice has a chance.
+EMPTY_CLASS = 1e-3
+
 _IS_SPACE = np.isin(np.arange(256), list(WHITESPACE.encode()))
 #: A-Z count as a-z.
 _LOWER = np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))
@@ -73,6 +77,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, places, END), places + np.arange(1, len(places) + 1)
 
 
+def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Neighbouring texts of about PIECE_BYTES together; a longer text is a slice of its own."""
+    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // PIECE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    return (texts[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True) if a < b)
+
+
 @dataclass
 class Predictor:
     """The part of the model that tasks need. Its size has a bound, however large the corpus is."""
@@ -80,11 +91,11 @@ class Predictor:
     common: np.ndarray  # hashes of common words, sorted
     counts: np.ndarray  # and how often each occurs
     context: np.ndarray  # hashes of the words that predict others, each at the place its first bits give
-    mass: np.ndarray  # words, different words and one for all unknown ones, by class
+    mass: np.ndarray  # words and different words by class
     weights: np.ndarray
 
     def __post_init__(self) -> None:
-        below = [self.mass.astype(float)]
+        below = [np.maximum(self.mass, EMPTY_CLASS)]
         while len(below[0]) > 1:
             below.insert(0, below[0].reshape(-1, 2).sum(axis=1))
         tree = np.concatenate([[1.0], *below])
@@ -92,15 +103,13 @@ class Predictor:
         self.odds = np.concatenate([[0.0], np.log(tree[3::2] / tree[2::2])]).astype(np.float32)
         self.choice_places = (mixed(np.arange(CLASSES)) >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
 
-    def features(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def features(self, known: np.ndarray, depth: np.ndarray, block: slice) -> np.ndarray:
         """Places in the weights for the word before, the two before, and those two and three back."""
-        known = np.where(self.context[words >> np.uint64(48)] == words, words, RARE)
-        starts, before = np.insert(ends[:-1], 0, 0), []
+        before = []
         for distance in (1, 2, 3):
-            back = np.roll(known, distance)
-            for k in range(distance):  # nothing of the text before is seen
-                own = starts + k
-                back[own[own < ends]] = END
+            back = np.full(len(depth[block]), END)
+            inside = np.flatnonzero(depth[block] >= distance)  # nothing of the text before is seen
+            back[inside] = known[inside + (block.start - distance)]
             before.append(back)
         one, two, three = before
         values = one * _SPREAD[0], (one * _SPREAD[1]) ^ (two * _SPREAD[2]), two * _SPREAD[3], three * _SPREAD[3]
@@ -108,13 +117,16 @@ class Predictor:
 
     def blocks(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """Block after block: its words, the active weights, whether each choice goes right, and its log odds."""
-        features, leaves = self.features(words, ends), class_of(words) + CLASSES
+        known = np.where(self.context[words >> np.uint64(48)] == words, words, RARE)
+        starts = np.insert(ends[:-1], 0, 0)
+        depth = np.arange(len(words)) - np.repeat(starts, ends - starts)
         steps = np.arange(CHOICES, 0, -1)[:, None]
         for start in range(0, len(words), BLOCK):
             block = slice(start, start + BLOCK)
-            choices = leaves[block] >> steps
-            active = (features[:, None, block] + self.choice_places[choices]) & ((1 << WEIGHT_BITS) - 1)
-            yield block, active, (leaves[block] >> (steps - 1)) & 1, self.odds[choices] + self.weights[active].sum(axis=0)
+            leaves = class_of(words[block]) + CLASSES
+            choices = leaves >> steps
+            active = (self.features(known, depth, block)[:, None] + self.choice_places[choices]) & ((1 << WEIGHT_BITS) - 1)
+            yield block, active, (leaves >> (steps - 1)) & 1, self.odds[choices] + self.weights[active].sum(axis=0)
 
     def class_chances(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's class's chance after the words before it."""
@@ -164,7 +176,8 @@ class LanguageModel:
 def _word_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, n = np.unique(word_hashes(batch.column("text"))[0], return_counts=True)
+            hashes = np.concatenate([np.empty(0, np.uint64), *(word_hashes(t)[0] for t in in_slices(batch.column("text")))])
+            words, n = np.unique(hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -177,7 +190,7 @@ def _trained(documents: DataFrame, start: Predictor) -> np.ndarray:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(shipped.value, weights=shipped.value.weights.copy())
-        seen = own.learn(word_hashes(batch.column("text")) for batch in batches)
+        seen = own.learn(word_hashes(texts) for batch in batches for texts in in_slices(batch.column("text")))
         packed = [np.append(own.weights * seen, seen).astype(np.float32).tobytes()] if seen else []
         yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["packed"])
 
@@ -200,7 +213,7 @@ def train(documents: DataFrame, rounds: int = 2) -> LanguageModel:
     # The first bits of the hash, as an unsigned number.
     own_class = F.shiftrightunsigned("word", 64 - CHOICES).cast("int").alias("class")
     by_class = counts.groupBy(own_class).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    mass = np.ones(CLASSES, np.int64)
+    mass = np.zeros(CLASSES, np.int64)
     for r in by_class:
         mass[r["class"]] += r.n + r.words
     tokens, vocabulary = sum(r.n for r in by_class), sum(r.words for r in by_class)
@@ -220,58 +233,77 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those that the model has
     seen), ``base_score`` and ``score``.
 
-    Both scores are the log10 chance of the whole text: ``base_score`` by counts alone, with one added to each word's and
-    one unknown word, ``score`` by the model. Words are what white space separates, with A-Z in lower case. A null or
+    Both scores are the log10 chance of the whole text: ``base_score`` by counts alone, with one added to each word's,
+    ``score`` by the model. In both, all unknown words together are one more word that was never seen. Words are what white space separates, with A-Z in lower case. A null or
     empty text is its end alone. Repeated rows and missing ids are scored like any others; no documents give no rows.
     """
     shipped = model.predictor
+    every = float(np.log10(model.tokens + model.vocabulary + 1))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_slice(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         predictor = shipped.value
+        words, ends = word_hashes(texts)
+        starts = np.insert(ends[:-1], 0, 0)
+        place = np.searchsorted(predictor.common, words).clip(max=max(len(predictor.common) - 1, 0))
+        is_common = predictor.common[place] == words if len(predictor.common) else np.zeros(len(words), bool)
+        counted = np.zeros(len(words))
+        counted[is_common] = np.log10(predictor.counts[place[is_common]] + 1)
+        # The chance of the word's class, shared by all that the class has counted.
+        share = predictor.class_chances(words, ends) / np.log(10) - np.log10(np.maximum(predictor.mass, 1))[class_of(words)]
+        total = lambda values: pa.array(np.add.reduceat(np.where(is_common, values, 0), starts))
+        # Other words are looked up in the full table, each once per text.
+        text, others = np.repeat(np.arange(len(ends)), ends - starts)[~is_common], words[~is_common]
+        order = np.lexsort([others, text])
+        text, others, shares = text[order], others[order], share[~is_common][order]
+        new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(others, prepend=~others[:1]) != 0))
+        fields = {
+            "word": others[new].view(np.int64),
+            "times": np.diff(new, append=len(others)),
+            "share": np.add.reduceat(shares, new) if len(new) else shares,
+        }
+        pairs = pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], [*fields])
+        bounds = np.searchsorted(text[new], np.arange(len(ends) + 1)).astype(np.int32)
+        columns = {
+            "doc_id": doc_ids,
+            "n_tokens": pa.array(ends - starts),
+            "n_common": total(1),
+            "counted": total(counted),
+            "share": total(share),
+            "others": pa.ListArray.from_arrays(bounds, pairs),
+        }
+        return pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, ends = word_hashes(batch.column("text"))
-            starts = np.insert(ends[:-1], 0, 0)
-            total = lambda values: pa.array(np.add.reduceat(values, starts) if len(starts) else values)
-            place = np.searchsorted(predictor.common, words).clip(max=max(len(predictor.common) - 1, 0))
-            is_common = predictor.common[place] == words if len(predictor.common) else np.zeros(len(words), bool)
-            counted = np.zeros(len(words))
-            counted[is_common] = np.log10(predictor.counts[place[is_common]] + 1)
-            given_context = predictor.class_chances(words, ends) / np.log(10) - np.log10(predictor.mass)[class_of(words)]
-            # Other words are looked up in the full table, each once per text.
-            text = np.repeat(np.arange(len(ends)), ends - starts)[~is_common]
-            order = np.lexsort([words[~is_common], text])
-            text, others = text[order], words[~is_common][order]
-            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(others, prepend=~others[:1]) != 0))
-            pairs = pa.StructArray.from_arrays(
-                [pa.array(others[new].view(np.int64)), pa.array(np.diff(new, append=len(others)))], ["word", "times"]
-            )
-            bounds = np.searchsorted(text[new], np.arange(len(ends) + 1)).astype(np.int32)
-            columns = {
-                "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array(ends - starts),
-                "n_common": total(is_common.astype(np.int64)),
-                "counted": total(counted),
-                "given_context": total(given_context),
-                "others": pa.ListArray.from_arrays(bounds, pairs),
-            }
-            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+            start = 0
+            for texts in in_slices(batch.column("text")):
+                yield score_slice(batch.column("doc_id")[start : start + len(texts)], texts)
+                start += len(texts)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, n_common long, counted double, given_context double, others array<struct<word: long, times: long>>"
+    others = "array<struct<word: long, times: long, share: double>>"
+    schema = f"doc_id {kind}, n_tokens long, n_common long, counted double, share double, others {others}"
     scored = find_package_on_workers(documents.select("doc_id", "text")).mapInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     looked_up = (
         scored.select("row", F.inline("others"))
         .join(model.counts, "word")
         .groupBy("row")
-        .agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
+        .agg(
+            F.sum("times").alias("found"),
+            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_counted"),
+            F.sum("share").alias("more_share"),
+        )
     )
-    counted = F.col("counted") + F.coalesce("more", F.lit(0.0))
-    every = float(np.log10(model.tokens + model.vocabulary + 1))
+    or_zero = lambda column: F.coalesce(column, F.lit(0))
+    n_known = F.col("n_common") + or_zero("found")
+    counted = F.col("counted") + or_zero("more_counted")
+    # Known words share what the one unknown word leaves.
+    left = float(np.log10(1 - 10.0**-every)) if every else 0.0
     return scored.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        n_known.alias("n_known"),
         (counted - F.col("n_tokens") * every).alias("base_score"),
-        (counted + F.col("given_context")).alias("score"),
+        (counted + F.col("share") + or_zero("more_share") + n_known * left - (F.col("n_tokens") - n_known) * every).alias("score"),
     )
