@@ -51,12 +51,17 @@ def stage(df: DataFrame, path: str, wh: Warehouse) -> DataFrame:
 
 
 def stored_max_ids(wh: Warehouse) -> dict[str, int]:
-    """The largest stored id of each table, in one job that reads only the id columns."""
-    parts = [wh.read(t).agg(F.max("id").alias("top")).select(F.lit(t).alias("table"), "top") for t in NATURAL_KEYS]
+    """The largest id of each table that is stored or referred to, in one job that reads only the id columns.
+
+    Some rows refer to ids that no longer exist; a new row must not get such an id, or it would inherit them.
+    """
+    used = {"artists": [("tracks", "artist_id")], "tracks": [("scrobbles", "track_id")], "scrobbles": []}
+    parts = [wh.read(t).agg(F.max(c).alias("top")).select(F.lit(table).alias("table"), "top")
+             for table, references in used.items() for t, c in [(table, "id"), *references]]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return {r["table"]: (r["top"] or 0) for r in out.collect()}
+    return {r["table"]: (r["top"] or 0) for r in out.groupBy("table").agg(F.max("top").alias("top")).collect()}
 
 
 def with_new_ids(rows: DataFrame, base: int) -> DataFrame:

@@ -26,6 +26,8 @@ from playledger.sources.export import export_plays as _export_plays
 from playledger.sources.tables import read_table
 from playledger.streaming import ingest as stream_ingest
 from playledger.streaming import live
+from playledger.streaming.sessions import LiveSessions
+from playledger.streaming.statistics import LiveTrackModels
 
 BACKFILL_RANGE = (dt.datetime(2019, 1, 1, 0, 0, 0), dt.datetime(2020, 12, 31, 23, 59, 59))
 REFRESH_AS_OF = dt.datetime(2027, 1, 1)
@@ -118,6 +120,24 @@ def live_daily_plays(spark, folder):
     return live.current_values(spark, f"{run}/changes", ["day"], "day date, scrobbles long")
 
 
+def live_track_models(spark, folder, as_of=REFRESH_AS_OF):
+    """The track page's figures, kept by the stream that loads the landed pages."""
+    wh, run = open_warehouse(spark, folder, "live-models")
+    live_models = LiveTrackModels(wh, f"{run}/stream", as_of)
+    pages = stream_ingest.landed_pages_stream(spark, folder, glob="play_pages.parquet")
+    live_models.start(pages, read_table(spark, folder, "track_info")).awaitTermination()
+    return live_models.read()
+
+
+def live_sessions(spark, folder, gap_minutes=30):
+    """Listening sessions, kept by the stream that loads the landed pages."""
+    wh, run = open_warehouse(spark, folder, "live-sessions")
+    live_sittings = LiveSessions(wh, f"{run}/stream", gap_minutes)
+    pages = stream_ingest.landed_pages_stream(spark, folder, glob="play_pages.parquet")
+    live_sittings.start(pages, read_table(spark, folder, "track_info")).awaitTermination()
+    return live_sittings.read()
+
+
 # Export --------------------------------------------------------------------
 
 def export_plays(spark, folder):

@@ -14,6 +14,9 @@ cluster file system.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -73,12 +76,15 @@ class Warehouse:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
-    def versions(self, table: str) -> list[str]:
-        base = f"{self.root}/{table}"
+    def finished(self, base: str, prefix: str) -> list[str]:
+        """The names of the committed writes in a folder that start with ``prefix``, sorted."""
         if not self.exists(base):
             return []
         names = [s.getPath().getName() for s in self._fs(base).listStatus(self._path(base)) if s.isDirectory()]
-        return sorted(n for n in names if n.startswith("v=") and self.exists(f"{base}/{n}/_SUCCESS"))
+        return sorted(n for n in names if n.startswith(prefix) and self.exists(f"{base}/{n}/_SUCCESS"))
+
+    def versions(self, table: str) -> list[str]:
+        return self.finished(f"{self.root}/{table}", "v=")
 
     def current(self, table: str) -> str | None:
         v = self.versions(table)
@@ -139,6 +145,17 @@ class Warehouse:
             return self.read("scrobbles")
         return df.where(F.col(MONTH).isin(list(months))).select(*[f.name for f in self.schemas["scrobbles"].fields])
 
+    def read_plays_between(self, spans: Iterable[tuple[int, int]]) -> DataFrame:
+        """Stored plays of all months that the half-open spans of epoch seconds touch; plays outside the spans may be among them."""
+        months = set()
+        for low, high in spans:
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=low // 86400)
+            last = dt.date(1970, 1, 1) + dt.timedelta(days=max(low, high - 1) // 86400)
+            while (day.year, day.month) <= (last.year, last.month):
+                months.add(f"{day.year:04d}-{day.month:02d}")
+                day = (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        return self.read_plays_in_months(sorted(months))
+
     # Writing ------------------------------------------------------------
     def _prepare(self, table: str, df: DataFrame) -> DataFrame:
         if table not in self.schemas:

@@ -10,12 +10,14 @@ only what its first attempt did not, and count it once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.plans.loads import load_items, parse_landed, run_key
 from playledger.plans.warehouse import Warehouse, committed
-from playledger.schemas import PLAY_PAGES
+from playledger.schemas import PLAY_PAGES, SCROBBLES
 
 STREAM_LOG = "stream_log"
 
@@ -32,17 +34,20 @@ def landed_pages_stream(spark: SparkSession, folder: str, glob: str | None = Non
 
 
 def ingest_stream(wh: Warehouse, pages: DataFrame, info: DataFrame, work_dir: str,
-                  available_now: bool = True):
+                  available_now: bool = True, after_batch: Callable[[int, DataFrame], None] | None = None):
     """Start the continuous load; returns the StreamingQuery.
 
     ``work_dir`` holds the checkpoint and the per-batch staging folders and
     must stay the same across restarts. Per micro-batch: quarantine, then
-    artists, tracks and plays, then one log row of appended counts.
+    artists, tracks and plays, then one log row of appended counts. ``after_batch`` gets each
+    batch's number and the plays that it added, and gets the same again if the batch is replayed.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run_dir = f"{work_dir}/batches/batch={batch_id}"
         items, rejected = parse_landed(wh, batch, run_dir)
         counts = load_items(wh, items, info, run_dir, staged=True)
+        if after_batch:
+            after_batch(batch_id, wh.spark.read.schema(SCROBBLES).parquet(f"{run_dir}/new_plays"))
         row = (batch_id, counts["artists_added"], counts["tracks_added"], counts["plays_added"],
                counts["plays_attempted"], rejected)
         log = wh.spark.createDataFrame([row], "batch_id long, artists_added long, tracks_added long, "
