@@ -15,23 +15,26 @@ def unbroken_runs(events: DataFrame, time: str, gap_s: int, keys: Sequence[str]
 
     An event more than ``gap_s`` seconds after the one before it opens a new run. Times are
     first cut into pieces within each day, so a window sorts at most the 86,400 seconds of a
-    day; only the pieces, whose number per day the gap bounds, are then ordered over the whole
-    history to join those that continue past midnight.
+    day. Only a day's first and last piece can go on past midnight; these, two a day at most, are
+    ordered over the whole history to join those that do.
     """
     day = F.floor(F.col(time) / _DAY_S)
     in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    whole_day = Window.partitionBy(*keys, "_day")
     opens = F.coalesce(F.col(time) - F.lag(time).over(in_day) > gap_s, F.lit(True))
     seconds = (
         events.select(*keys, time).distinct().withColumn("_day", day)
         .withColumn("_open", F.when(opens, F.col(time)))
         .withColumn("_piece", F.max("_open").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_at_edge", F.col("_piece").isin(F.min("_open").over(whole_day), F.max("_open").over(whole_day)))
     )
     over_days = Window.partitionBy(*keys).orderBy("_piece")
-    pieces = seconds.groupBy(*keys, "_piece").agg(F.max(time).alias("_end"))
+    pieces = seconds.where("_at_edge").groupBy(*keys, "_piece").agg(F.max(time).alias("_end"))
     continued = F.coalesce(F.col("_piece") - F.lag("_end").over(over_days) <= gap_s, F.lit(False))
     runs = (
         pieces.withColumn("_first", F.when(~continued, F.col("_piece")))
         .select(*keys, "_piece",
-                F.max("_first").over(over_days.rowsBetween(Window.unboundedPreceding, 0)).alias("run_start"))
+                F.max("_first").over(over_days.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"))
     )
-    return seconds.join(runs, [*keys, "_piece"]).select(*keys, time, "run_start")
+    return seconds.join(runs, [*keys, "_piece"], "left").select(
+        *keys, time, F.coalesce("_run", "_piece").alias("run_start"))

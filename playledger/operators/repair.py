@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.runs import unbroken_runs
+from playledger.operators.plays import distinct_plays
+
 
 class Repaired(NamedTuple):
     """What became of a table's rows."""
@@ -73,3 +78,31 @@ def repaired_plays(scrobbles: DataFrame, tracks: Repaired) -> Repaired:
     timeless = valid.where(F.col("timestamp").isNull())
     kept, merged = merge_duplicates(valid.where(F.col("timestamp").isNotNull()), ["track_id", "timestamp"])
     return Repaired(kept, merged, rejected=orphans.unionByName(timeless))
+
+
+def double_plays(scrobbles: DataFrame, min_gap_seconds: int = 30) -> DataFrame:
+    """Plays that start less than ``min_gap_seconds`` after the last kept play of their track: id, track_id,
+    timestamp and kept_timestamp.
+
+    Whether a play is kept depends on which one was kept before, so close plays are walked through in order. A play after
+    a longer gap is always kept, which cuts a track's plays into short chains; these are spread over all tasks, however
+    often a track was played, and a task remembers one time only.
+    """
+    known = distinct_plays(scrobbles).where(F.col("timestamp") != 0).select("id", "track_id", "timestamp")
+    chained = unbroken_runs(known, "timestamp", min_gap_seconds - 1, ["track_id"])
+    chains = chained.groupBy("track_id", "run_start").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    close = known.join(chained.join(chains, ["track_id", "run_start"]), ["track_id", "timestamp"])
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chain, kept = None, 0
+        for batch in batches:
+            doubles = []
+            for row in batch.itertuples(index=False):
+                if (row.track_id, row.run_start) != chain or row.timestamp - kept >= min_gap_seconds:
+                    chain, kept = (row.track_id, row.run_start), row.timestamp
+                else:
+                    doubles.append((row.id, row.track_id, row.timestamp, kept))
+            yield pd.DataFrame(doubles, columns=["id", "track_id", "timestamp", "kept_timestamp"])
+
+    in_order = close.repartition("track_id", "run_start").sortWithinPartitions("track_id", "run_start", "timestamp")
+    return in_order.mapInPandas(walk, "id long, track_id long, timestamp long, kept_timestamp long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators import catalog, habits, models, overview, quality
+from playledger.operators import catalog, company, habits, models, overview, quality
 from playledger.operators import ingest as ing
 from playledger.operators.plays import local_plays as _local_plays
 from playledger.session import new_run_dir
@@ -52,6 +52,22 @@ def recent_plays(spark, folder, n=10):
     return overview.recent_plays(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"), n)
 
 
+def tracks_played_together(spark, folder, n=10, min_hours=3):
+    """For each track the ones most often heard in the same hours."""
+    return company.tracks_played_together(_plays(spark, folder), _t(spark, folder, "tracks"), n, min_hours)
+
+
+def listening_variety(spark, folder):
+    """Different artists and tracks of the last week, four weeks and year before each day with plays."""
+    return company.listening_variety(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"))
+
+
+def tag_history(spark, folder):
+    """How each local year's plays spread over genre tags."""
+    return company.tag_history(_items(spark, folder), _plays(spark, folder), _t(spark, folder, "tracks"),
+                               _t(spark, folder, "artists"), landing.track_tags(_t(spark, folder, "track_info")))
+
+
 def total_plays(spark, folder, years=HEADLINE_YEARS):
     """How many plays fall in the selected local years (default 2025 and 2026)."""
     return overview.total_plays(_plays(spark, folder, years), None)

@@ -22,6 +22,7 @@ from playledger import schemas
 from playledger.functions.timefn import in_calendar
 from playledger.operators import catalog, models, quality, repair
 from playledger.operators import ingest as ing
+from playledger.operators.changes import changed_rows
 from playledger.operators.plays import distinct_plays, local_plays
 from playledger.plans.warehouse import Warehouse, month_of
 from playledger.sources import landing
@@ -257,6 +258,36 @@ def warehouse_repair(wh: Warehouse, run_dir: str) -> DataFrame:
     return gone
 
 
+def double_play_repair(wh: Warehouse, run_dir: str, min_gap_seconds: int = 30) -> DataFrame:
+    """Take plays that were recorded twice a few seconds apart out of the stored plays; one row per double.
+
+    Every stored row of a double is kept under ``quarantine/``.
+    """
+    stored = wh.read("scrobbles")
+    doubles = stage(repair.double_plays(stored, min_gap_seconds), f"{run_dir}/double_plays", wh)
+    keys = ["track_id", "timestamp"]
+    stage(stored.join(doubles.select(*keys), keys, "left_semi").select(*stored.columns),
+          f"{wh.root}/quarantine/double_plays/run={run_key(run_dir)}", wh)
+    wh.replace("scrobbles", stored.join(doubles.select(*keys), keys, "left_anti"))
+    return doubles
+
+
+def maintenance_run(wh: Warehouse, info: DataFrame, fixes: DataFrame, run_dir: str) -> DataFrame:
+    """Restore keys and references, then fill metadata, then lengths; one row per stored id that is gone or changed.
+
+    Each repair works on the result of the one before and writes new versions of the tables.
+    """
+    before = {table: wh.read(table) for table in NATURAL_KEYS}
+    warehouse_repair(wh, run_dir)
+    metadata_repair(wh, info)
+    duration_repair(wh, fixes, run_key(run_dir))
+    changes = None
+    for table, old in before.items():
+        part = changed_rows(old, wh.read(table), table)
+        changes = part if changes is None else changes.unionByName(part)
+    return stage(changes, f"{run_dir}/changes", wh)
+
+
 MODEL_NAMES = ["artists", "tracks", "local_plays", "track_details", "rank_movement"]
 
 

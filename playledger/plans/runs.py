@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timefn import epoch_seconds
-from playledger.operators import approx
+from playledger.operators import approx, company, search
 from playledger.operators import export as exp
+from playledger.operators.catalog import track_catalog
 from playledger.operators.overview import daily_plays
 from playledger.operators.plays import local_plays
 from playledger.plans import loads
@@ -94,6 +95,19 @@ def warehouse_repair(spark, folder):
     return loads.warehouse_repair(wh, f"{run}/stage")
 
 
+def double_play_repair(spark, folder, min_gap_seconds=30):
+    """Remove plays recorded twice a few seconds apart; one row per double."""
+    wh, run = open_warehouse(spark, folder, "doubles")
+    return loads.double_play_repair(wh, f"{run}/stage", min_gap_seconds)
+
+
+def maintenance_run(spark, folder):
+    """All repairs of the stored tables in one go; one row per id that they remove or change."""
+    wh, run = open_warehouse(spark, folder, "maintenance")
+    return loads.maintenance_run(wh, read_table(spark, folder, "track_info"), read_table(spark, folder, "duration_fixes"),
+                                 f"{run}/stage")
+
+
 def ingest_stream(spark, folder):
     """Stream every landed page file into a fresh warehouse; totals appended."""
     wh, run = open_warehouse(spark, folder, "stream")
@@ -138,6 +152,20 @@ def live_sessions(spark, folder, gap_minutes=30):
     return live_sittings.read()
 
 
+def artist_name_variants(spark, folder):
+    """Stored artists whose names are probably spellings of one name."""
+    plays = local_plays(read_table(spark, folder, "scrobbles"))
+    return company.artist_name_variants(plays, read_table(spark, folder, "tracks"), read_table(spark, folder, "artists"))
+
+
+def indexed_search(spark, folder, text="harbor", n=10):
+    """Build the catalogue's search index and answer a search from it."""
+    out = Warehouse(spark, new_run_dir(spark, "search"))
+    plays = local_plays(read_table(spark, folder, "scrobbles"))
+    search.publish_index(out, track_catalog(read_table(spark, folder, "tracks"), read_table(spark, folder, "artists"), plays))
+    return search.indexed_search(out, text, n)
+
+
 # Export --------------------------------------------------------------------
 
 def export_plays(spark, folder):

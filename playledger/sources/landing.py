@@ -338,6 +338,15 @@ def track_info_latest(info: DataFrame) -> DataFrame:
     top-level error. Values come from the usable response fetched last
     (ties: the larger body text); keys with none are 'failed' with NULLs.
     """
+    return _latest_answers(info).drop("tags")
+
+
+def track_tags(info: DataFrame) -> DataFrame:
+    """The tag names of each requested (artist, track), as the answer used by ``track_info_latest`` has them."""
+    return _latest_answers(info).select("artist", "track", "tags")
+
+
+def _latest_answers(info: DataFrame) -> DataFrame:
     parsed = info.withColumn("_v", parse("body"))
     ok = F.col("_v").isNotNull() & vget("_v", "$.error").isNull() & is_object("_v", "$.track")
     album = F.when(
@@ -350,11 +359,16 @@ def track_info_latest(info: DataFrame) -> DataFrame:
         s = vstr("_v", path)
         return F.coalesce(F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint")), F.lit(0).cast("bigint"))
 
+    # A lone tag comes as an object instead of a list.
+    tags = F.expr("""transform(coalesce(try_variant_get(_v, '$.track.toptags.tag', 'array<variant>'),
+                                        array(try_variant_get(_v, '$.track.toptags.tag', 'variant'))),
+                               t -> try_variant_get(t, '$.name', 'string'))""")
     best = (
         parsed.groupBy("artist", "track")
         .agg(F.max(F.when(ok, F.struct(
             F.col("fetched_at").alias("f"), F.col("body").alias("b"), album.alias("album"),
             digits("$.track.duration").alias("duration_ms"), digits("$.track.playcount").alias("global_playcount"),
+            tags.alias("tags"),
         ))).alias("_best"))
     )
     return best.select(
@@ -363,4 +377,5 @@ def track_info_latest(info: DataFrame) -> DataFrame:
         F.col("_best.album").alias("album"),
         F.col("_best.duration_ms").alias("duration_ms"),
         F.col("_best.global_playcount").alias("global_playcount"),
+        F.col("_best.tags").alias("tags"),
     )

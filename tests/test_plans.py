@@ -12,9 +12,9 @@ READ_ONLY = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
              if not name.startswith("_") and fn.__module__ == jobs.__name__]
 
 # Reports whose only unpartitioned windows run over inputs with a fixed bound:
-# one row per week of history, a histogram of distinct play counts, or the sittings of
-# each day, of which there are at most as many as gaps fit into it (48 by default).
-BOUNDED_GLOBAL_WINDOWS = {"weekly_trend", "period_ranks", "rank_movement", "track_rank_card", "listening_sessions"}
+# a few rows per day or week of history, or a histogram of distinct play counts.
+BOUNDED_GLOBAL_WINDOWS = {"weekly_trend", "period_ranks", "rank_movement", "track_rank_card", "listening_sessions",
+                          "listening_variety"}
 
 
 def _plan(df):
