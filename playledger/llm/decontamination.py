@@ -20,6 +20,8 @@ MIN_MATCH = 5
 MIN_COVERAGE = 0.8
 #: A single run of so many words is a copy, however little of a long test item it covers.
 LONG_MATCH = 13
+#: A question of so many words counts where it is asked word for word, though it is shorter than a match.
+MIN_QUESTION = 3
 #: Test items are searched in blocks of so many characters, which bounds what is sent to executors.
 BLOCK_CHARS = 32 << 20
 
@@ -27,6 +29,7 @@ BLOCK_CHARS = 32 << 20
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
 _LETTER = re.compile(f"[{_UNSPACED}]")
+_ASKED = r"\W{0,2}[?\uff1f\u061f]"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -66,6 +69,25 @@ def tiles(document: np.ndarray, item: np.ndarray, min_match: int = MIN_MATCH) ->
     return found
 
 
+def can_be_judged(text: str | None, min_match: int = MIN_MATCH) -> bool:
+    """Whether a test item is long enough to tell a copy from ordinary language.
+
+    "Yes" or "I don't know" stand in many texts that never saw the test. Of the items shorter than a match, only
+    questions of MIN_QUESTION words can be told.
+    """
+    words = words_of(text)
+    if len(words) >= min_match:
+        return True
+    size = sum(0.5 if _LETTER.match(w) else 1.0 for w in words)
+    return size >= MIN_QUESTION and re.search(_ASKED + r"\W*$", text) is not None
+
+
+def items_without_judgement(benchmark: DataFrame, min_match: int = MIN_MATCH) -> DataFrame:
+    """The rows of ``benchmark`` that ``benchmark_matches`` can't find, so that they can be checked in another way."""
+    judged = F.udf(lambda text: can_be_judged(text, min_match), "boolean")
+    return find_package_on_workers(benchmark).where(~judged("text"))
+
+
 class TestItems:
     """A block of test items, indexed by the hashes of their runs of ``min_match`` words."""
 
@@ -79,12 +101,14 @@ class TestItems:
         self.vocabulary.default_factory = None
         self.min_match = min_match
         seeds = [Windows(w).of(min_match) if len(w) >= min_match else np.empty(0, np.uint64) for w in self.words]
-        # Shorter items are looked up whole: by length, their hashes and numbers.
-        self.short = {}
-        for n in range(1, min_match):
-            own = [k for k, w in enumerate(self.words) if len(w) == n]
-            if own:
-                self.short[n] = np.array([Windows(self.words[k]).of(n)[0] for k in own]), np.array(own)
+        # Shorter questions are looked up whole: by length, their hashes and numbers.
+        self.short, self.asked = {}, {}
+        for k, (_, text) in enumerate(items):
+            if len(self.words[k]) < min_match and can_be_judged(text, min_match):
+                self.asked[k] = re.compile(r"(?<!\w)" + r"\W*".join(map(re.escape, words_of(text))) + _ASKED)
+        for n in {len(self.words[k]) for k in self.asked}:
+            own = [k for k in self.asked if len(self.words[k]) == n]
+            self.short[n] = np.array([Windows(self.words[k]).of(n)[0] for k in own]), np.array(own)
         owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         place = np.concatenate([np.arange(len(s)) for s in seeds] or [np.empty(0, int)])
         hashes = np.concatenate([np.empty(0, np.uint64), *seeds])
@@ -115,7 +139,8 @@ class TestItems:
         for n, (hashes, own) in self.short.items():
             if len(words) >= n:
                 for k in own[np.isin(hashes, Windows(words).of(n))]:
-                    yield self.ids[k], n, n
+                    if len(words) == n or self.asked[k].search(text.lower()):
+                        yield self.ids[k], n, n
         if len(words) < self.min_match:
             return
         for k in self.candidates(words, min_coverage, long_match):
@@ -154,8 +179,8 @@ def benchmark_matches(
     single match of ``long_match`` words. Whole documents are searched, each on its own, so popular passages need no shuffle. The items are sent out in
     blocks of ``block_chars`` and the documents are read once per block.
 
-    An item of fewer than ``min_match`` words matches where it stands whole, even if it is a single
-    word. Null or empty texts and items match nothing. Repeated
+    An item of fewer than ``min_match`` words is found only if it is a question of at least three words, where it is asked
+    word for word or is the whole document; ``items_without_judgement`` lists the others. Null or empty texts and items match nothing. Repeated
     rows give repeated matches. No documents or no items give no rows.
     """
     spark = documents.sparkSession

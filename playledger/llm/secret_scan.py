@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from playledger.llm.common import WHITESPACE, text_of
 
 #: At least 16 characters that keys and tokens are made of. Some random keys hold letters only, so long words count too.
-CANDIDATE = r"[A-Za-z0-9+/=_-]{16,}"
+#: Equals signs belong to a key as padding at its end only; elsewhere they assign it.
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 #: So many characters before a candidate tell what it is. Text without white space, such as minified code, has no nearer bound.
 LEAD = 80
 #: Words that people write into names, paths and placeholders but that random strings rarely hold.
@@ -108,9 +109,10 @@ def candidates(texts: DataFrame) -> DataFrame:
     return found.select("doc_id", "path", "candidate", *(values[f].cast("double").alias(f) for f in FEATURES))
 
 
-def train(findings: DataFrame, trees: int = 40, depth: int = 8, seed: int = 11) -> PipelineModel:
+def train(findings: DataFrame, trees: int = 40, depth: int = 8, seed: int = 11) -> PipelineModel | None:
     """A forest from labelled findings: ``doc_id``, ``text`` around the finding, ``path`` and ``secret``
-    (1 for a real secret, 0 for a false alarm). Findings without a label or candidate are left out.
+    (1 for a real secret, 0 for a false alarm). Findings without a label or candidate are left out; if none is left,
+    there is no model.
 
     A text can hold several candidates. The label is about those that contain ``finding``, if there is such
     a column, and else about all of them."""
@@ -119,23 +121,28 @@ def train(findings: DataFrame, trees: int = 40, depth: int = 8, seed: int = 11)
         "doc_id", F.col("secret").cast("double").alias("secret"), finding.alias("finding")
     )
     rows = candidates(findings).join(labels, "doc_id").where(F.col("candidate").contains(F.col("finding")))
+    if rows.isEmpty():
+        return None
     forest = RandomForestClassifier(
         labelCol="secret", numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="sqrt", seed=seed
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(rows)
 
 
-def scan_secrets(texts: DataFrame, model: PipelineModel, min_score: float = 0.5) -> DataFrame:
+def scan_secrets(texts: DataFrame, model: PipelineModel | None, min_score: float = 0.5) -> DataFrame:
     """The secrets in ``texts``: ``doc_id``, ``path``, ``length``, ``score`` and ``secret_sha256``, which tells
     secrets apart without repeating them.
 
     Whole texts are searched, each on its own. Null and empty texts hold nothing, a null path counts
     as empty, repeated rows give repeated findings, and a secret that a text repeats is found each
-    time. No texts give no rows.
+    time. No texts give no rows, and neither does a scan without a model.
     """
+    if model is None:
+        judged = candidates(texts).where("false").withColumn("score", F.lit(0.0))
+    else:
+        judged = model.transform(candidates(texts)).withColumn("score", vector_to_array("probability")[1])
     return (
-        model.transform(candidates(texts))
-        .withColumn("score", vector_to_array("probability")[1])
+        judged
         .where(F.col("score") >= min_score)
         .select("doc_id", "path", F.col("length").cast("int").alias("length"), "score", F.sha2("candidate", 256).alias("secret_sha256"))
     )

@@ -216,6 +216,15 @@ def test_short_items_and_scripts_without_spaces_match(spark):
     assert rows_of(found, "doc_id", "item_id", "covered_words") == [(1, 7, 3), (3, 8, 10), (5, 7, 3)]
 
 
+def test_short_answers_are_no_sign_of_a_test(spark, corpus):
+    rows = [(-1, "The end."), (-2, "yes"), (-3, "I don't know. Yes, the end?"), (-4, "Is it? Who wrote Hamlet, the play"), (-5, "(WHO wrote 'Hamlet'?)")]
+    texts = ["The", "yes", "Yes?", "I don't know", "the end", "Who wrote Hamlet?", "", None, "one two three four five"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = decontamination.benchmark_matches(table(spark, corpus + rows), items)
+    assert rows_of(found, "doc_id", "item_id") == [(-5, 5)]
+    assert rows_of(decontamination.items_without_judgement(items), "item_id") == [(k,) for k in (0, 1, 2, 3, 4, 6, 7)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up sentences; every tenth label is wrong on purpose.
     r = random.Random(5)
@@ -261,11 +270,26 @@ def test_every_candidate_of_a_word_is_judged_by_what_stands_before_it(spark):
     found = collections.defaultdict(list)
     for r in secret_scan.candidates(rows).collect():
         found[r.doc_id].append((r.candidate, r.after_secret_word, r.after_public_word))
-    assert [c for c, *_ in found[1]] == [address, f"access_token={h(1)}"]
+    assert [c for c, *_ in found[1]] == [address, h(1)]
     assert found[2] == [(h(2), 0, 1), (h(3), 1, 0), (h(2), 0, 1)]
     assert [c for c, *_ in found[3]] == [h(i) for i in range(300)]
 
 
+def test_a_key_is_the_same_in_every_notation(spark):
+    # The key is made up from a hash.
+    key = hashlib.sha1(b"made up").hexdigest() + "=="
+    texts = [f"api_key={key}", f'token = "{key}"', f"client_secret_value={key}&x=1", f"{{'private_access_key':'{key}'}}", key, f"long_name_of_a_setting=={key}"]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, path string")
+    found = {r.doc_id for r in secret_scan.candidates(rows).collect() if r.candidate == key}
+    assert found == set(range(len(texts)))
+
+
+def test_nothing_to_learn_from_finds_nothing(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, path string, secret int")
+    model = secret_scan.train(none)
+    assert model is None and secret_scan.scan_secrets(none, model).count() == 0
+
+
 def test_keys_of_letters_only_are_found_and_long_words_are_not(spark):
     # All keys are made up at random.
     r = random.Random(8)
