@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators import catalog, company, habits, models, overview, quality
+from playledger.operators import catalog, company, habits, history, models, overview, quality
 from playledger.operators import ingest as ing
 from playledger.operators.plays import local_plays as _local_plays
 from playledger.session import new_run_dir
@@ -62,6 +62,12 @@ def listening_variety(spark, folder):
     return company.listening_variety(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"))
 
 
+def album_history(spark, folder):
+    """Plays per track and the album that was known when it was played."""
+    return history.album_history(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"),
+                                 _t(spark, folder, "track_info"))
+
+
 def tag_history(spark, folder):
     """How each local year's plays spread over genre tags."""
     return company.tag_history(_items(spark, folder), _plays(spark, folder), _t(spark, folder, "tracks"),

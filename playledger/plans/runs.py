@@ -10,12 +10,13 @@ returns its result as a DataFrame read back from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timefn import epoch_seconds
-from playledger.operators import approx, company, search
+from playledger.operators import approx, company, history, search
 from playledger.operators import export as exp
 from playledger.operators.catalog import track_catalog
 from playledger.operators.overview import daily_plays
@@ -210,6 +211,15 @@ def approx_active_artists(spark, folder):
                                         read_table(spark, folder, "tracks"), read_table(spark, folder, "artists"))
 
 
+def estimated_variety(spark, folder, periods=("week", "month", "quarter", "year")):
+    """Different artists and tracks of every calendar period, from one written sketch per day."""
+    sketches = Warehouse(spark, new_run_dir(spark, "sketches"))
+    sketches.replace("daily_sketches", history.daily_sketches(local_plays(read_table(spark, folder, "scrobbles")),
+                                                              read_table(spark, folder, "tracks")))
+    parts = [history.estimated_variety(sketches.read("daily_sketches"), period) for period in periods]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def approx_top_tracks(spark, folder):
     """Heavily played tracks with their plays, without counting every track."""
     return approx.approx_top_tracks(read_table(spark, folder, "scrobbles"))

@@ -338,17 +338,16 @@ def track_info_latest(info: DataFrame) -> DataFrame:
     top-level error. Values come from the usable response fetched last
     (ties: the larger body text); keys with none are 'failed' with NULLs.
     """
-    return _latest_answers(info).drop("tags")
+    return _latest_answers(info, ["album", "duration_ms", "global_playcount"])
 
 
 def track_tags(info: DataFrame) -> DataFrame:
     """The tag names of each requested (artist, track), as the answer used by ``track_info_latest`` has them."""
-    return _latest_answers(info).select("artist", "track", "tags")
+    return _latest_answers(info, ["tags"]).drop("status")
 
 
-def _latest_answers(info: DataFrame) -> DataFrame:
-    parsed = info.withColumn("_v", parse("body"))
-    ok = F.col("_v").isNotNull() & vget("_v", "$.error").isNull() & is_object("_v", "$.track")
+def answers(info: DataFrame) -> DataFrame:
+    """Every response: ``artist``, ``track``, ``fetched_at``, ``body``, whether it is ``usable``, and the values read from it."""
     album = F.when(
         is_object("_v", "$.track.album"),
         F.when(_nonempty(vstr("_v", "$.track.album.title")), vstr("_v", "$.track.album.title"))
@@ -363,19 +362,18 @@ def _latest_answers(info: DataFrame) -> DataFrame:
     tags = F.expr("""transform(coalesce(try_variant_get(_v, '$.track.toptags.tag', 'array<variant>'),
                                         array(try_variant_get(_v, '$.track.toptags.tag', 'variant'))),
                                t -> try_variant_get(t, '$.name', 'string'))""")
-    best = (
-        parsed.groupBy("artist", "track")
-        .agg(F.max(F.when(ok, F.struct(
-            F.col("fetched_at").alias("f"), F.col("body").alias("b"), album.alias("album"),
-            digits("$.track.duration").alias("duration_ms"), digits("$.track.playcount").alias("global_playcount"),
-            tags.alias("tags"),
-        ))).alias("_best"))
-    )
+    return info.withColumn("_v", parse("body")).select(
+        "artist", "track", "fetched_at", "body",
+        (F.col("_v").isNotNull() & vget("_v", "$.error").isNull() & is_object("_v", "$.track")).alias("usable"),
+        album.alias("album"), digits("$.track.duration").alias("duration_ms"),
+        digits("$.track.playcount").alias("global_playcount"), tags.alias("tags"))
+
+
+def _latest_answers(info: DataFrame, values: list[str]) -> DataFrame:
+    best = answers(info).groupBy("artist", "track").agg(
+        F.max(F.when(F.col("usable"), F.struct("fetched_at", "body", *values))).alias("_best"))
     return best.select(
         "artist", "track",
         F.when(F.col("_best").isNotNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
-        F.col("_best.album").alias("album"),
-        F.col("_best.duration_ms").alias("duration_ms"),
-        F.col("_best.global_playcount").alias("global_playcount"),
-        F.col("_best.tags").alias("tags"),
+        *(F.col(f"_best.{c}").alias(c) for c in values),
     )
