@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -225,14 +225,16 @@ def rank_movement(counts: DataFrame) -> DataFrame:
     return ranked.select("id", *_movement("_4w"), *_movement("_6m"))
 
 
-def weekly_rank_history(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def weekly_rank_history(plays: DataFrame, tracks: DataFrame,
+                        keep: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> DataFrame:
     """Each track's rank by plays in each local week, and its rank the week before.
 
     Ranks come from a per-week histogram of play counts, so no window sorts
     a whole week's tracks. The previous rank is that of the track's row before,
-    if it is seven days older.
+    if it is seven days older. ``keep`` may write the weekly counts and return what was written, so
+    that the plays are read once.
     """
-    weekly = (
+    weekly = keep(
         plays.groupBy(F.trunc("listen_date", "week").alias("week"), "track_id")
         .agg(F.count(F.lit(1)).alias("plays"))
         .join(tracks.select(F.col("id").alias("track_id")), "track_id", "left_semi")

@@ -9,7 +9,7 @@ so that every limit has a total order.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -281,16 +281,23 @@ def _summary(day_track: DataFrame, tracks: DataFrame, artists: DataFrame, keys:
     }
 
 
-def overview_headline(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
-                      years: Iterable[int] | None = None) -> DataFrame:
+def as_it_is(counts: DataFrame) -> DataFrame:
+    return counts
+
+
+def overview_headline(plays: DataFrame, tracks: DataFrame, artists: DataFrame, years: Iterable[int] | None = None,
+                      keep: Callable[[DataFrame], DataFrame] = as_it_is) -> DataFrame:
     """The headline row for a year selection, as one plan and one job.
 
     Figures are roll-ups of one (day, track) count table; the one-row
     results are stacked by name and folded into one row, so no cross join
     is needed. The peak day always covers all years.
+
+    ``keep`` may write the count table and return what was written, so that the plays are read once
+    however many figures come from them.
     """
-    everything = _day_track_counts(plays)
-    chosen = everything if years is None else _day_track_counts(_in_years(plays, years))
+    everything = keep(_day_track_counts(plays))
+    chosen = everything if years is None else everything.where(F.year("listen_date").isin([int(y) for y in years]))
     part = _summary(chosen, tracks, artists, [])
     peak_all = part["peak"] if years is None else _summary(everything, tracks, artists, [])["peak"]
     pieces = [
@@ -315,13 +322,14 @@ def overview_headline(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
     )
 
 
-def year_in_review(plays: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+def year_in_review(plays: DataFrame, tracks: DataFrame, artists: DataFrame,
+                   keep: Callable[[DataFrame], DataFrame] = as_it_is) -> DataFrame:
     """Per local year: plays, minutes, active artists, top artist and track, busiest day.
 
     Every figure is a per-year roll-up of one (day, track) count table; the
-    per-year results have one row per year and are joined on it.
+    per-year results have one row per year and are joined on it. ``keep`` is as in ``overview_headline``.
     """
-    day_track = _day_track_counts(plays).withColumn("year", F.year("listen_date"))
+    day_track = keep(_day_track_counts(plays)).withColumn("year", F.year("listen_date"))
     part = _summary(day_track, tracks, artists, ["year"])
     out = part["plays"]
     for name in ("minutes", "active", "top_artist", "top_track", "peak"):

@@ -40,6 +40,13 @@ def _quarantined(spark, rows: DataFrame, table: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _written(counts: DataFrame) -> DataFrame:
+    """Counts that several figures need, written under the shared folder and read back."""
+    path = new_run_dir(counts.sparkSession, "counts")
+    counts.write.parquet(path)
+    return counts.sparkSession.read.schema(counts.schema).parquet(path)
+
+
 # Plays model and overview ------------------------------------------------
 
 def local_plays(spark, folder):
@@ -163,13 +170,13 @@ def available_years(spark, folder):
 
 def year_in_review(spark, folder):
     """Per local year: plays, minutes, active artists, top artist and track, busiest day."""
-    return overview.year_in_review(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"))
+    return overview.year_in_review(_plays(spark, folder), _t(spark, folder, "tracks"), _t(spark, folder, "artists"), _written)
 
 
 def overview_headline(spark, folder, years=None):
     """The dashboard's headline row for a year selection, in one job."""
     return overview.overview_headline(_plays(spark, folder), _t(spark, folder, "tracks"),
-                                      _t(spark, folder, "artists"), years)
+                                      _t(spark, folder, "artists"), years, _written)
 
 
 def top_artists(spark, folder, years=HEADLINE_YEARS, n=10):
@@ -225,7 +232,7 @@ def rank_movement(spark, folder, as_of=MODELS_AS_OF):
 
 def weekly_rank_history(spark, folder):
     """Each track's weekly chart rank against its rank the week before."""
-    return models.weekly_rank_history(_plays(spark, folder), _t(spark, folder, "tracks"))
+    return models.weekly_rank_history(_plays(spark, folder), _t(spark, folder, "tracks"), _written)
 
 
 # Catalogue and drill-downs ---------------------------------------------
