@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding of whole corpora.
 
 A pair of neighbouring bytes that no vocabulary token holds can never end up inside one
-token, so the text may be cut there and the fragments encoded on their own. Natural text
-falls into word-sized fragments this way, most of which recur: each distinct one is encoded
-once per slice of text and its ids are copied to every place where it stands.
+token, so the text may be cut there and the fragments encoded on their own. Text falls into
+word-sized fragments this way, with or without spaces. Most of them recur: each distinct one is
+encoded once per slice of text and its ids are copied to every place where it stands.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ CALL_BYTES = 1 << 16
 #: Distinct fragments whose ids a worker remembers, about 200 bytes each, before it starts afresh.
 CACHED_FRAGMENTS = 300_000
 WHITE = b" \t\n\x0b\x0c\r"
+APOSTROPHE = 0x27
+#: The last byte but one of white space outside ASCII (and of some other characters).
+WIDE_SPACE = np.isin(np.arange(256), (0xC2, 0x80, 0x81, 0x9A))
 
 
 def read_tokenizer(path: str) -> str:
@@ -60,19 +63,18 @@ class Codec:
         self.forced = np.ones((256, 256), bool)
         for piece in pieces.values():
             self.forced[list(piece[:-1]), list(piece[1:])] = False
-        # The vocabulary's pre-tokenizer looks at what surrounds a character, too. Between a
-        # visible character and white space it always splits, whatever else is near, so only
-        # forced cuts of that kind leave the fragments independent.
-        space = np.zeros(256, bool)
-        space[list(WHITE)] = True
-        self.forced &= space[None, :] & (np.arange(256) > 0x20)[:, None]
+        # The pre-tokenizer splits text into runs of letters, digits or signs before any pair is
+        # merged. A run that is cut goes on as the same kind of run, but for two cases in which it
+        # looks at the neighbours: after white space, and at an apostrophe ('s, 're). Those places,
+        # and the middle of a character, are never cut.
+        byte = np.arange(256)
+        self.forced &= ((byte > 0x20) & (byte != APOSTROPHE))[:, None]
+        self.forced &= ((byte & 0xC0 != 0x80) & (byte != APOSTROPHE))[None, :]
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Positions (over 0) before which ``data`` may be cut."""
         at = np.flatnonzero(self.forced[data[:-1], data[1:]]) + 1
-        # White space outside ASCII ends in these bytes and isn't a visible character.
-        before = data[np.maximum(at - 2, 0)]
-        return at[~((data[at - 1] >= 0x80) & np.isin(before, (0xC2, 0x80, 0x81, 0x9A)))]
+        return at[~((data[at - 1] >= 0x80) & WIDE_SPACE[data[np.maximum(at - 2, 0)]])]
 
     def encode_fragments(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all fragments in a row, and where each fragment's ids end."""
@@ -83,23 +85,31 @@ class Codec:
         return np.frombuffer(b"".join(found), np.int32), np.cumsum([len(x) // 4 for x in found], dtype=np.int64)
 
     def _learn(self, fragments: list[bytes]) -> None:
-        """Encode new fragments.
+        """Encode new fragments, many in one call.
 
-        Fragments that start with white space and end visibly cut themselves off from each
-        other again when they stand in a row, so they are encoded in one call.
+        Fragments that end visibly cut themselves off from a next one that starts with white space.
+        Others are kept apart by a line break, which is a token of its own between visible characters.
         """
-        encode = self.tokenizer.encode_batch_fast  # leaves out offsets, which nothing here needs
-        row, rest = [], []
+        spaced, solid, rest = [], [], []
         for f in fragments:
-            (row if f[0] in WHITE and 0x20 < f[-1] < 0x7F else rest).append(f)
-        for part in _slices(row, np.array([len(f) for f in row]), CALL_BYTES):
-            joined = row[part]
-            ids = np.array(encode([b"".join(joined).decode()], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.searchsorted(np.cumsum(self.piece_bytes[ids]), np.cumsum([*map(len, joined)])) + 1
+            visible = 0x20 < f[-1] < 0x7F or (f[-1] >= 0x80 and not WIDE_SPACE[f[-2]])
+            (rest if not visible else spaced if f[0] in WHITE else solid if 0x20 < f[0] < 0x7F else rest).append(f)
+        self._learn_joined(spaced, b"")
+        self._learn_joined(solid, b"\n")
+        for part in _slices(rest, np.array([len(f) for f in rest]), CALL_BYTES):
+            done = self.tokenizer.encode_batch_fast([f.decode() for f in rest[part]], add_special_tokens=False)
+            self.known.update((f, np.array(x.ids, np.int32).tobytes()) for f, x in zip(rest[part], done, strict=True))
+
+    def _learn_joined(self, fragments: list[bytes], between: bytes) -> None:
+        """Encode fragments that don't affect each other with ``between`` (no or one token) after each."""
+        extra = len(between)
+        for part in _slices(fragments, np.array([len(f) + extra for f in fragments]), CALL_BYTES):
+            joined = fragments[part]
+            text = b"".join(f + between for f in joined).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.searchsorted(np.cumsum(self.piece_bytes[ids]), np.cumsum([len(f) + extra for f in joined])) + 1
             raw, ends = ids.tobytes(), (ends * 4).tolist()
-            self.known.update((f, raw[a:b]) for f, a, b in zip(joined, [0, *ends[:-1]], ends, strict=True))
-        done = encode([f.decode() for f in rest], add_special_tokens=False)
-        self.known.update((f, np.array(x.ids, np.int32).tobytes()) for f, x in zip(rest, done, strict=True))
+            self.known.update((f, raw[a : b - 4 * extra]) for f, a, b in zip(joined, [0, *ends[:-1]], ends, strict=True))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text."""
@@ -111,16 +121,22 @@ class Codec:
             return pa.array([[]] * len(texts), pa.large_list(pa.int32()))
         edges = np.sort(np.concatenate([self.cuts(data), ends]))
         edges = edges[np.diff(edges, prepend=-1) > 0]
+        parts = [self._encode_slice(data, edges[p.start : p.stop + 1]) for p in _slices(edges[1:], np.diff(edges), SLICE_BYTES)]
+        until = np.concatenate([[0], np.cumsum(np.concatenate([lengths for _, lengths in parts]), dtype=np.int64)])
+        return pa.LargeListArray.from_arrays(until[np.searchsorted(edges, ends)], np.concatenate([ids for ids, _ in parts]))
+
+    def _encode_slice(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the fragments between ``edges``, and how many each fragment has."""
         fragments = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
         ids, stops = self.encode_fragments(fragments.dictionary.to_pylist())
         starts, which = np.concatenate([[0], stops[:-1]]), fragments.indices.to_numpy()
         lengths = (stops - starts)[which]
-        until = np.concatenate([[0], np.cumsum(lengths)])
+        before = np.cumsum(lengths) - lengths
         # Where each output id comes from: its fragment's start plus its place in the fragment.
-        source = np.repeat(starts[which] - until[:-1], lengths) + np.arange(until[-1])
-        return pa.LargeListArray.from_arrays(until[np.searchsorted(edges, ends)], pa.array(ids[source]))
+        source = np.repeat(starts[which] - before, lengths) + np.arange(lengths.sum())
+        return ids[source], lengths.astype(np.int32)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; bytes that aren't UTF-8 become U+FFFD."""

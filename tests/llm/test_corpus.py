@@ -5,6 +5,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from playledger.llm import (
     exact_dedup,
     line_dedup,
     near_dedup,
+    queries,
     secret_scan,
     sharding,
     substring_dedup,
@@ -148,6 +151,36 @@ def test_encoding_equals_the_library_and_decodes_back(spark, corpus):
     assert {r.doc_id: r.text for r in decoded.collect()} == {i: t or "" for i, t in rows}
 
 
+def test_texts_without_spaces_are_cut_and_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    codec, library, r = bpe.Codec(bpe.read_tokenizer(path)), Tokenizer.from_file(path), random.Random(8)
+    pieces = ["漢", "字", "。", "の", "é", "क", "ि", "a", "qz", "7", "٣", "'", "'s", "'re", "{", '"', "\u3000", "\u0301", " ", "\n", "<|endoftext|>"]
+    texts = ["".join(r.choices(pieces, k=r.randint(1, 12))) for _ in range(3000)]
+    han = "".join(chr(r.randint(0x4E00, 0x9FA0)) for _ in range(400_000))
+    minified = "".join(r.choices('{}[]":,();=abcdefghijklmnopqrstuvwxyz0123456789', k=400_000))
+    texts += [han, minified]
+    expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts, pa.large_string())).to_pylist() == expected
+    for text in (han, minified):
+        cuts = codec.cuts(np.frombuffer(text.encode(), np.uint8))
+        assert np.diff(cuts).max() < 1000
+
+
+def test_token_digests(spark, corpus, tmp_path):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    table(spark, corpus).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for i, text in sorted(corpus):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected.append((i, len(ids), digest(",".join(map(str, ids))), digest(text or "")))
+    assert rows_of(queries.token_round_trip(spark, str(tmp_path)), "*") == expected
+
+
 def test_shards_are_even_complete_and_repeatable(spark, corpus):
     deal = lambda seed: sharding.shard_documents(table(spark, corpus), shards=7, seed=seed, bucket_bytes=2000)
     rows = deal(1).collect()
