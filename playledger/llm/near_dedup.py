@@ -11,8 +11,10 @@ what may be linked, and comparing the full shingle sets decides.
 4. Inside a family, full sets are compared in the same way. The components of these exact links are
    the result.
 
-Lists and families that are too large for a task are split into blocks, and every pair of blocks
-is compared, so nothing is left out.
+Lists and families that are too large for a task are split into blocks. A few members, the hubs,
+go into every block and hold the blocks together. Most members of a group of near copies are joined to
+one hub this way, and need no further comparison with each other. Only those that aren't are
+compared with the other blocks, so no link between groups is lost and popular pages cost linear work.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -38,6 +40,8 @@ MISS_CHANCE = 1e-6
 #: Documents of a list, and shingles of a family, that one block holds.
 LIST_BLOCK = 2048
 FAMILY_BLOCK = 1_000_000
+#: Members of a large list or family that stand in each of its blocks.
+HUBS = 8
 
 _FACTORS = mixed(np.arange(COORDINATES)) | np.uint64(1)
 
@@ -145,49 +149,92 @@ def similar_texts(texts: list[str], shingle_words: int, min_similarity: int) ->
     return spanning_links(len(sets), near)
 
 
-def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """``rows`` with ``pair``, repeated for every pair of blocks of its group that holds it."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (
-        rows.withColumn("blocks", blocks.cast("long"))
-        .select("*", own.alias("own"), other)
-        .withColumn("pair", F.array(F.least("own", "other"), F.greatest("own", "other")))
-        .drop("blocks", "own", "other")
-        .repartition(group, "pair")
-        .sortWithinPartitions(group, "pair", "doc_id")
-    )
+def _compared(placed: DataFrame, values: DataFrame, link: Callable[[list], list[tuple[int, int]]]) -> DataFrame:
+    """Apply ``link`` to the values of each (group, block) of ``placed`` (group, block, doc_id, hub).
 
+    Returns edges ``a``, ``b``. Where a block has hubs, every other member also gives a row with its id as
+    ``a``, no ``b``, its ``group`` and the first ``hub`` that links of this block lead to.
+    """
 
-def _link_groups(rows: DataFrame, group: str, value: str, link: Callable[[list], list[tuple[int, int]]]) -> DataFrame:
-    """Apply ``link`` to the values of each (group, pair) of sorted rows; returns edges ``a``, ``b``."""
+    def linked(key: tuple, ids: list, hubs: list, members: list) -> list[tuple]:
+        links = link(members) if len(ids) > 1 else []
+        if not any(hubs):
+            return [(ids[i], ids[j], None, None) for i, j in links]
+        start = list(range(len(ids)))
+        for i, j in links:  # each link leads from a member that was reached before
+            start[j] = start[i]
+        first: dict[int, int] = {}
+        for at, hub in zip(start, hubs, strict=True):
+            if hub:
+                first[at] = min(hub, first.get(at, hub))
+        reached = [(i, None, key[0], first.get(at)) for i, at, hub in zip(ids, start, hubs, strict=True) if not hub]
+        return [(ids[i], ids[j], None, None) for i, j in links] + reached
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def edges(ids: list, values: list) -> list[tuple]:
-            return [(ids[i], ids[j]) for i, j in link(values)] if len(ids) > 1 else []
-
-        key, ids, values = None, [], []
+        key, ids, hubs, members = None, [], [], []
         for batch in batches:
             found = []
-            columns = [batch.column(c).to_pylist() for c in (group, "pair", "doc_id", value)]
-            for g, pair, doc_id, v in zip(*columns, strict=True):
-                if (g, pair) != key:
-                    found += edges(ids, values)
-                    key, ids, values = (g, pair), [], []
+            for group, block, doc_id, hub, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (group, block) != key:
+                    found += linked(key, ids, hubs, members)
+                    key, ids, hubs, members = (group, block), [], [], []
                 ids.append(doc_id)
-                values.append(v)
-            yield _edge_batch(found)
-        yield _edge_batch(edges(ids, values))
+                hubs.append(hub)
+                members.append(value)
+            yield _rows(found)
+        yield _rows(linked(key, ids, hubs, members))
+
+    rows = placed.join(values.toDF("doc_id", "value"), "doc_id").select("group", "block", "doc_id", "hub", "value")
+    rows = rows.repartition("group", "block").sortWithinPartitions("group", "block", "doc_id")
+    return find_package_on_workers(rows).mapInArrow(run, "a long, b long, group long, hub int")
+
 
-    return find_package_on_workers(rows.select(group, "pair", "doc_id", value)).mapInArrow(run, "a long, b long")
+def _rows(found: list[tuple]) -> pa.RecordBatch:
+    types = {"a": pa.int64(), "b": pa.int64(), "group": pa.int64(), "hub": pa.int32()}
+    return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate(types.values())], list(types))
 
 
-def _edge_batch(found: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([e[k] for e in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+def group_links(
+    members: DataFrame, values: DataFrame, block_weight: int, link: Callable[[list], list[tuple[int, int]]]
+) -> DataFrame:
+    """Edges ``a``, ``b`` that hold together what all links inside the groups do.
+
+    ``members`` has ``group``, ``doc_id``, ``weight`` and ``blocks``, the number of blocks its group needs when
+    one holds about ``block_weight``; ``values`` has each id's value for ``link``.
+    """
+    members = stored(members.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), "group-members")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    hubs = (
+        members.where("blocks > 1")
+        .withColumn("hub", F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")))
+        .where(F.col("hub") <= HUBS)
+        .select("group", every_block.alias("block"), "doc_id", "hub")
+    )
+    placed = members.select("group", F.col("own").alias("block"), "doc_id", F.lit(None).cast("int").alias("hub"))
+    found = stored(_compared(placed.unionByName(hubs), values, link), "block-links")
+    edges, reached = found.where("b IS NOT NULL").select("a", "b"), found.where("b IS NULL")
+    # All members that are joined to the group's main hub belong together already.
+    votes = reached.where("hub IS NOT NULL").groupBy("group", "hub").agg(F.count("*").alias("votes"))
+    main = votes.groupBy("group").agg(F.max(F.struct("votes", "hub"))["hub"].alias("main"))
+    apart = reached.join(main, "group", "left").where(F.col("hub").isNull() | (F.col("hub") != F.col("main")))
+    apart = stored(apart.select("group", F.col("a").alias("doc_id")).distinct().join(members, ["group", "doc_id"]), "apart")
+    if apart.isEmpty():
+        return edges
+    # The members apart are dealt into parts of their own; each part meets every block of the group.
+    parts = apart.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts"))
+    block = lambda own, part: (F.col(own) * F.col("parts") + F.col(part)).alias("block")
+    others = members.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    guests = apart.join(parts, "group").withColumn("part", part).withColumn("other", every_block).where("other != own")
+    meeting = others.select("group", block("own", "part"), "doc_id").unionByName(
+        guests.select("group", block("other", "part"), "doc_id")
+    )
+    more = _compared(meeting.withColumn("hub", F.lit(None).cast("int")), values, link)
+    return edges.unionByName(more.select("a", "b"))
 
 
 def rare_postings(distinct: DataFrame, min_matches: int) -> DataFrame:
-    """``minimum``, ``holders``, ``doc_id`` and ``sketch``: each document under its rarest coordinate values.
+    """``minimum``, ``holders`` and ``doc_id``: each document under its rarest coordinate values.
 
     Of a document's COORDINATES values, the ``min_matches - 1`` most frequent are skipped, and so are those
     that no other document has. Every list thus leaves out the documents that can't reach
@@ -196,13 +243,13 @@ def rare_postings(distinct: DataFrame, min_matches: int) -> DataFrame:
     posted = distinct.select("doc_id", F.explode("minima").alias("minimum"))
     shared = posted.groupBy("minimum").agg(F.count("*").alias("holders")).where("holders > 1")
     own = Window.partitionBy("doc_id")
-    ranked = (
+    return (
         posted.join(shared, "minimum")
         .withColumn("place", F.row_number().over(own.orderBy("holders", "minimum")))
         .withColumn("shared", F.count("*").over(own))
         .where(F.col("place") <= F.col("shared") - (min_matches - 1))
+        .select("minimum", "holders", "doc_id")
     )
-    return ranked.select("minimum", "holders", "doc_id").join(distinct.select("doc_id", "sketch"), "doc_id")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_similarity: int = 80) -> DataFrame:
@@ -224,18 +271,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_similarity
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "minima", "sketch"))),
         "distinct-sets",
     )
-    lists = _in_blocks(rare_postings(distinct, min_matches), "minimum", F.ceil(F.col("holders") / LIST_BLOCK))
+    lists = rare_postings(distinct, min_matches).select(
+        F.col("minimum").alias("group"), "doc_id", F.lit(1).alias("weight"), F.ceil(F.col("holders") / LIST_BLOCK).alias("blocks")
+    )
     families = stored(
-        connected_components(_link_groups(lists, "minimum", "sketch", agreeing)).withColumnsRenamed(
-            {"node": "doc_id", "component": "family"}
-        ),
+        connected_components(group_links(lists, distinct.select("doc_id", "sketch"), LIST_BLOCK, agreeing))
+        .withColumnsRenamed({"node": "doc_id", "component": "group"})
+        .join(distinct.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id"),
         "families",
     )
-    members = families.join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("family_blocks"))
-    texts = documents.select("doc_id", "text").join(members.join(sizes, "family").drop("n_shingles"), "doc_id")
-    blocks = _in_blocks(texts, "family", F.col("family_blocks"))
-    components = connected_components(_link_groups(blocks, "family", "text", similar))
+    sizes = families.groupBy("group").agg(F.ceil(F.sum("weight") / FAMILY_BLOCK).alias("blocks"))
+    texts = documents.select("doc_id", "text")
+    components = connected_components(group_links(families.join(sizes, "group"), texts, FAMILY_BLOCK, similar))
     classes = distinct.select("set_digest", F.col("doc_id").alias("node")).join(components, "node", "left")
     return signed.join(
         classes.select("set_digest", F.coalesce("component", "node").alias("component")), "set_digest", "left"

@@ -114,6 +114,36 @@ def test_near_duplicates_match_all_pairs(spark, corpus, monkeypatch):
     monkeypatch.setattr(near_dedup, "LIST_BLOCK", 2)
     monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 100)
     assert rows_of(near_dedup.near_duplicates(table(spark, corpus), 3, 85), *columns) == expected
+    monkeypatch.setattr(near_dedup, "HUBS", 1)
+    assert rows_of(near_dedup.near_duplicates(table(spark, corpus), 3, 85), *columns) == expected
+
+
+def test_work_in_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    compared, placed = near_dedup._compared, []
+    monkeypatch.setattr(near_dedup, "_compared", lambda p, *rest: placed.append(p.count()) or compared(p, *rest))
+    monkeypatch.setattr(near_dedup, "LIST_BLOCK", 50)
+    monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 10_000)
+    page = [f"word{k}" for k in range(200)]
+    counts = []
+    for n in (500, 1000):
+        placed.clear()
+        copies = [(i, " ".join([*page[: i % 190], f"own{i}", *page[i % 190 :]])) for i in range(n)]
+        assert {r.component_id for r in near_dedup.near_duplicates(table(spark, copies)).collect()} == {0}
+        counts.append(sum(placed))
+    assert counts[1] < 2.3 * counts[0]
+
+
+def test_links_of_far_members_cross_blocks(spark):
+    """A long chain: no member is near a hub, but each is linked with the next one."""
+    n = 60
+    chain = spark.createDataFrame([(7, k, 1, 12) for k in range(n)], "group long, doc_id long, weight int, blocks long")
+    values = spark.createDataFrame([(k, k) for k in range(n)], "doc_id long, value long")
+
+    def next_to_each_other(members):
+        return near_dedup.spanning_links(len(members), lambda u, rest: np.array([abs(members[u] - members[v]) <= 1 for v in rest]))
+
+    links = near_dedup.group_links(chain, values, 5, next_to_each_other)
+    assert {r.component for r in components.connected_components(links).collect()} == {0}
 
 
 def test_components_of_long_paths(spark):
