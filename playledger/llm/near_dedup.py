@@ -229,7 +229,9 @@ def group_links(
     meeting = others.select("group", block("own", "part"), "doc_id").unionByName(
         guests.select("group", block("other", "part"), "doc_id")
     )
-    more = _compared(meeting.withColumn("hub", F.lit(None).cast("int")), values, link)
+    # Once written, its true size is known, so that few members apart don't shuffle all values.
+    meeting = stored(meeting.withColumn("hub", F.lit(None).cast("int")), "meeting")
+    more = _compared(meeting, values, link)
     return edges.unionByName(more.select("a", "b"))
 
 
