@@ -130,7 +130,7 @@ def live_track_counts(spark, folder):
 def live_daily_plays(spark, folder):
     """Play counts per local day of the landed plays, kept by a stream."""
     run = new_run_dir(spark, "live-days")
-    pages = stream_ingest.landed_pages_stream(spark, folder, glob="play_pages.parquet")
+    pages = stream_ingest.landed_table_stream(spark, folder)
     live.live_daily_plays(pages, f"{run}/changes", run).awaitTermination()
     return live.current_values(spark, f"{run}/changes", ["day"], "day date, scrobbles long")
 

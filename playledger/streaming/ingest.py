@@ -33,6 +33,12 @@ def landed_pages_stream(spark: SparkSession, folder: str, glob: str | None = Non
     return reader.parquet(folder)
 
 
+def landed_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of ``<folder>/play_pages.parquet`` as a stream, whether it is one file or a folder of files."""
+    # A plain path must lead to a folder, a pattern may lead to either.
+    return landed_pages_stream(spark, f"{folder.rstrip('/')}/{{play_pages.parquet}}")
+
+
 def ingest_stream(wh: Warehouse, pages: DataFrame, info: DataFrame, work_dir: str,
                   available_now: bool = True, after_batch: Callable[[int, DataFrame], None] | None = None):
     """Start the continuous load; returns the StreamingQuery.

@@ -5,7 +5,8 @@ import uuid
 from pyspark.sql import functions as F
 
 from playledger.functions.timefn import local_date
-from playledger.session import shared_dir
+from playledger.plans import runs
+from playledger.session import new_run_dir, shared_dir
 from playledger.sources import landing
 from playledger.sources.tables import read_table
 from playledger.streaming import ingest as stream_ingest
@@ -41,3 +42,12 @@ def test_live_daily_plays(spark, odd):
     want = (items.select("artist", "track", "timestamp").distinct()
             .groupBy(local_date(F.col("timestamp")).alias("day")).count().collect())
     assert as_bag(got) == as_bag(want)
+
+
+def test_landed_table_of_several_files(spark, odd):
+    folder = new_run_dir(spark, "several-files")
+    pages = read_table(spark, odd, "play_pages")
+    pages.repartition(3).write.parquet(f"{folder}/play_pages.parquet")
+    items = landing.normalized_plays(pages).select("artist", "track", "timestamp").distinct()
+    days = items.where(F.col("timestamp") > 0).groupBy(local_date(F.col("timestamp")).alias("day")).count()
+    assert as_bag(runs.live_daily_plays(spark, folder).collect()) == as_bag(days.collect())
