@@ -49,5 +49,6 @@ def test_landed_table_of_several_files(spark, odd):
     pages = read_table(spark, odd, "play_pages")
     pages.repartition(3).write.parquet(f"{folder}/play_pages.parquet")
     items = landing.normalized_plays(pages).select("artist", "track", "timestamp").distinct()
+    assert as_bag(runs.live_track_counts(spark, folder).collect()) == as_bag(items.groupBy("artist", "track").count().collect())
     days = items.where(F.col("timestamp") > 0).groupBy(local_date(F.col("timestamp")).alias("day")).count()
     assert as_bag(runs.live_daily_plays(spark, folder).collect()) == as_bag(days.collect())
