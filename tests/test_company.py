@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,25 @@ def test_a_search_reads_few_postings(index):
 def test_search_job_equals_the_scan(spark, sf0001):
     assert runs.indexed_search(spark, sf0001).collect() == jobs.search_tracks(spark, sf0001).collect()
     assert collections.Counter(runs.indexed_search(spark, sf0001, "a", 3).columns) == collections.Counter(jobs.search_tracks(spark, sf0001).columns)
+
+
+def test_tracks_of_the_same_hours_in_any_number_of_blocks(spark):
+    # Made-up plays: 40 tracks, each in its own choice of 60 hours.
+    rng = random.Random(7)
+    heard = {t: set(rng.sample(range(60), rng.randint(1, 30))) for t in range(1, 41)}
+    plays = local_plays(spark.createDataFrame([(t * 100 + h, t, 1_700_000_000 // 3600 * 3600 + h * 3600 + t, False) for t in heard for h in heard[t]],
+                                              "id long, track_id long, timestamp long, is_loved boolean"))
+    tracks = spark.createDataFrame([(t,) for t in heard], "id long")
+    want = []
+    for a in heard:
+        both = {b: len(heard[a] & heard[b]) for b in heard if b != a}
+        others = sorted((-n / len(heard[a] | heard[b]), -n, b) for b, n in both.items() if n >= 3)[:4]
+        want += [(a, b, i, -n, -similarity) for i, (similarity, n, b) in enumerate(others, 1)]
+    for block_hours in (50, 20_000_000):
+        found = company.tracks_played_together(plays, tracks, n=4, block_hours=block_hours).collect()
+        assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_pairs_of_tracks_are_never_rows_of_a_join(spark, odd):
+    plan = jobs.tracks_played_together(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
