@@ -7,6 +7,7 @@ import io
 import pytest
 
 from playledger.plans import jobs
+from playledger.session import configure
 
 READ_ONLY = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
              if not name.startswith("_") and fn.__module__ == jobs.__name__]
@@ -56,3 +57,11 @@ def test_one_track_filter_reaches_the_scan(spark, sf0001):
 def test_reports_read_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.daily_plays(spark, sf0001))
     assert "ReadSchema: struct<track_id:bigint,timestamp:bigint>" in plan
+
+
+def test_a_task_reads_little_of_a_shuffle_unless_the_session_says_so(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    assert configure(spark.newSession()).conf.get(key) == "16MB"
+    own = spark.newSession()
+    own.conf.set(key, "5MB")
+    assert configure(own).conf.get(key) == "5MB"
