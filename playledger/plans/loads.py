@@ -243,8 +243,10 @@ def warehouse_repair(wh: Warehouse, run_dir: str) -> DataFrame:
     that every reference holds at each moment and a repair that was interrupted can run again.
     """
     artists = repair.repaired_artists(wh.read("artists"))
-    tracks = repair.repaired_tracks(wh.read("tracks"), artists)
-    plays = repair.repaired_plays(wh.read("scrobbles"), tracks)
+    moved = stage(repair.moved_references(wh.read("tracks"), "artist_id", artists), f"{run_dir}/moved_artists", wh)
+    tracks = repair.repaired_tracks(wh.read("tracks"), moved)
+    moved = stage(repair.moved_references(wh.read("scrobbles"), "track_id", tracks), f"{run_dir}/moved_tracks", wh)
+    plays = repair.repaired_plays(wh.read("scrobbles"), moved)
     gone = None
     for table, fate in (("artists", artists), ("tracks", tracks), ("scrobbles", plays)):
         rejected = stage(fate.rejected, f"{wh.root}/quarantine/rejected_{table}/run={run_key(run_dir)}", wh)
@@ -254,7 +256,7 @@ def warehouse_repair(wh: Warehouse, run_dir: str) -> DataFrame:
         gone = ids if gone is None else gone.unionByName(ids)
     gone = stage(gone, f"{run_dir}/removed_ids", wh)
     for table, fate in (("scrobbles", plays), ("tracks", tracks), ("artists", artists)):
-        wh.replace(table, fate.kept)
+        wh.replace(table, fate.kept, by_time=table == "scrobbles")
     return gone
 
 

@@ -166,10 +166,12 @@ class Warehouse:
             out = out.withColumn(MONTH, month_of(F.col("timestamp")))
         return out
 
-    def _writer(self, table: str, df: DataFrame):
+    def _writer(self, table: str, df: DataFrame, by_time: bool = False):
         w = df.write
         parts = PARTITIONS.get(table)
-        if parts:
+        if parts and by_time:
+            w = df.write.partitionBy(*parts)
+        elif parts:
             # Range-partition on (month, timestamp): each writer task holds a
             # contiguous time range, so a month is written as one or a few
             # files, while the sampled range bounds split a month holding
@@ -185,13 +187,15 @@ class Warehouse:
         self._writer(table, self._prepare(table, df)).mode("append").parquet(path)
         self._listed.pop(table, None)
 
-    def replace(self, table: str, df: DataFrame) -> str:
+    def replace(self, table: str, df: DataFrame, by_time: bool = False) -> str:
         """Write a whole new copy as the next version and return its path.
 
+        ``by_time`` says that each task of ``df`` holds a range of time already, so its rows aren't moved again.
+
         The old copy stays current until the new one is committed, so a
         failed rewrite changes nothing for readers.
         """
         path = self._next_version(table, rewrite=True)
-        self._writer(table, self._prepare(table, df)).mode("errorifexists").parquet(path)
+        self._writer(table, self._prepare(table, df), by_time).mode("errorifexists").parquet(path)
         self._listed.pop(table, None)
         return path

@@ -2,6 +2,7 @@
 
 from playledger import schemas
 from playledger.operators.quality import integrity_report
+from playledger.operators import repair
 from playledger.plans import loads
 from playledger.plans.warehouse import Warehouse
 
@@ -29,3 +30,14 @@ def test_repair_follows_references_through_all_tables(spark, tmp_path):
     report = integrity_report(*(wh.read(t) for t in ("artists", "tracks", "scrobbles"))).collect()
     assert {r["violations"] for r in report} == {0}
     assert loads.warehouse_repair(wh, str(tmp_path / "second")).count() == 0
+
+
+def test_repairing_the_plays_moves_them_once(spark, tmp_path):
+    spark.createDataFrame([(1, 7, 50, True), (2, 8, 50, False), (3, 9, 70, None)], schemas.SCROBBLES).write.parquet(f"{tmp_path}/plays")
+    spark.createDataFrame([(8, 7), (9, None)], "track_id long, moved_to long").write.parquet(f"{tmp_path}/moved")
+    found = repair.repaired_plays(spark.read.parquet(f"{tmp_path}/plays"), spark.read.parquet(f"{tmp_path}/moved"))
+    assert [tuple(r) for r in found.kept.collect()] == [(1, 7, 50, True)]
+    assert [tuple(r) for r in found.merged.collect()] == [(2, 1)]
+    assert [tuple(r) for r in found.rejected.collect()] == [(3, 9, 70, None)]
+    plan = found.kept._jdf.queryExecution().sparkPlan().toString() + found.kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange rangepartitioning" in plan and "Exchange hashpartitioning" not in plan
