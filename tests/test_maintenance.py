@@ -76,3 +76,9 @@ def test_maintenance_lists_what_it_did_and_finds_nothing_the_second_time(spark,
     assert {k[0] for k in found} >= {"tracks", "scrobbles"}
     assert wh.read("tracks").join(wh.read("artists").select(F.col("id").alias("artist_id")), "artist_id", "left_anti").count() == 0
     assert loads.maintenance_run(wh, info, fixes, f"{run}/b").count() == 0
+
+
+def test_versions_are_compared_without_reducing_them_before(spark):
+    rows = spark.range(5).selectExpr("id", "id AS n")
+    plan = changed_rows(rows, rows, "things")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
