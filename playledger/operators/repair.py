@@ -83,6 +83,23 @@ def repaired_plays(scrobbles: DataFrame, moved_tracks: DataFrame) -> Repaired:
     return Repaired(kept.drop(SPREAD), merged, rejected=orphans.unionByName(timeless))
 
 
+def close_plays(scrobbles: DataFrame, min_gap_seconds: int = 30) -> DataFrame:
+    """The stored rows of plays that may lie less than ``min_gap_seconds`` from another row of their track.
+
+    All rows that do are among them, and those that close to midnight, as each day is looked at alone.
+    """
+    second = F.pmod("timestamp", F.lit(86400))
+    day = Window.partitionBy("track_id", "day").orderBy("timestamp")
+    near = lambda other: F.coalesce(F.abs(F.col("timestamp") - other) < min_gap_seconds, F.lit(False))
+    return (
+        scrobbles.where(F.col("track_id").isNotNull() & (F.col("timestamp") != 0))
+        .withColumn("day", F.floor(F.col("timestamp") / 86400))
+        .withColumn("before", F.lag("timestamp").over(day)).withColumn("after", F.lead("timestamp").over(day))
+        .where(near(F.col("before")) | near(F.col("after")) | (second < min_gap_seconds) | (second >= 86400 - min_gap_seconds))
+        .select(*scrobbles.columns)
+    )
+
+
 def double_plays(scrobbles: DataFrame, min_gap_seconds: int = 30) -> DataFrame:
     """Plays that start less than ``min_gap_seconds`` after the last kept play of their track: id, track_id,
     timestamp and kept_timestamp.

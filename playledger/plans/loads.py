@@ -266,9 +266,11 @@ def double_play_repair(wh: Warehouse, run_dir: str, min_gap_seconds: int = 30) -
     Every stored row of a double is kept under ``quarantine/``.
     """
     stored = wh.read("scrobbles")
-    doubles = stage(repair.double_plays(stored, min_gap_seconds), f"{run_dir}/double_plays", wh)
+    # The few plays near another one are written first. All that follows needs no others, but for the table without doubles.
+    close = stage(repair.close_plays(stored, min_gap_seconds), f"{run_dir}/close_plays", wh)
+    doubles = stage(repair.double_plays(close, min_gap_seconds), f"{run_dir}/double_plays", wh)
     keys = ["track_id", "timestamp"]
-    stage(stored.join(doubles.select(*keys), keys, "left_semi").select(*stored.columns),
+    stage(close.join(doubles.select(*keys), keys, "left_semi").select(*stored.columns),
           f"{wh.root}/quarantine/double_plays/run={run_key(run_dir)}", wh)
     wh.replace("scrobbles", stored.join(doubles.select(*keys), keys, "left_anti"))
     return doubles

@@ -82,3 +82,12 @@ def test_versions_are_compared_without_reducing_them_before(spark):
     rows = spark.range(5).selectExpr("id", "id AS n")
     plan = changed_rows(rows, rows, "things")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_only_plays_near_another_are_looked_at_closely(spark):
+    day = 86400 * 20_000
+    rows = [(1, 1, day + 100, None), (2, 1, day + 129, None), (3, 1, day + 159, None), (4, 2, day + 130, None), (5, 1, day + 5000, None),
+            (6, 1, day + 5000, None), (7, 1, day - 1, None), (8, 1, 0, None), (9, 1, None, None), (10, None, day + 100, None)]
+    found = repair.close_plays(spark.createDataFrame(rows, SCROBBLES))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r.id for r in found.collect()) == [1, 2, 5, 6, 7]
