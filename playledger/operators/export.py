@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playledger.functions.runs import unbroken_runs
 from playledger.functions.timefn import epoch_seconds
 from playledger.operators.catalog import track_lookup
+from playledger.session import written
 
 EXPORT_WINDOW = (dt.datetime(2024, 1, 1), dt.datetime(2026, 1, 1))
 
@@ -121,7 +122,8 @@ def export_play_matching(export: DataFrame, plays: DataFrame, tracks: DataFrame,
 
     The time range join is an equi-join on (track, time bucket), with the
     export side repeated in the neighbouring buckets, so no cross product is
-    formed. Output: one row per distinct export play (artist, track,
+    formed. The candidate pairs are written once, since every later step
+    reads them and none needs the other plays. Output: one row per distinct export play (artist, track,
     timestamp): ms_played, start_ts, matched_id, matched_track_id,
     matched_ts, offset_s (stored minus start) and status ('matched',
     'unmatched_short' for plays under 30 s, else 'unmatched').
@@ -139,10 +141,11 @@ def export_play_matching(export: DataFrame, plays: DataFrame, tracks: DataFrame,
         F.explode(F.array(bucket - 1, bucket, bucket + 1)).alias("bucket"))
     stored = plays.select(F.col("id").alias("matched_id"), "track_id", F.col("ts_utc").alias("matched_ts"),
                           F.floor(F.col("ts_utc") / tolerance_s).alias("bucket"))
-    cand = (
+    cand = written(
         probe.join(stored, ["track_id", "bucket"])
         .withColumn("offset_s", F.col("matched_ts") - F.col("start_ts"))
-        .where(F.abs(F.col("offset_s")) <= tolerance_s)
+        .where(F.abs(F.col("offset_s")) <= tolerance_s),
+        "candidates",
     )
     key = ["artist", "track", "timestamp"]
     by_export = Window.partitionBy(*key).orderBy(F.abs(F.col("offset_s")), F.col("matched_id"))

@@ -8,6 +8,7 @@ import random
 from playledger import schemas
 from playledger.operators.export import export_play_matching
 from playledger.operators.plays import local_plays
+from playledger.plans import runs
 
 TOL = 300
 
@@ -105,3 +106,8 @@ def test_plays_that_lose_their_nearest_partner_take_another(spark):
         spark.createDataFrame([(1, "Alder")], schemas.ARTISTS), TOL).collect()
     assert {r["start_ts"]: r["matched_id"] for r in got if r["track"] == "Harbor"} == {100: 1, 150: 2}
     _assert_complete(got, stored, {("Alder", "Harbor"): 10, ("Alder", "Drift"): 11})
+
+
+def test_the_stored_plays_are_read_for_the_candidates_only(spark, sf0001):
+    plan = runs.export_play_matching(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "listening_export.parquet" in plan and "scrobbles.parquet" not in plan
