@@ -65,3 +65,8 @@ def test_a_task_reads_little_of_a_shuffle_unless_the_session_says_so(spark):
     own = spark.newSession()
     own.conf.set(key, "5MB")
     assert configure(own).conf.get(key) == "5MB"
+
+
+def test_no_task_holds_the_plays_of_its_part_of_the_input(spark, sf0001):
+    plan = _plan(jobs.local_plays(spark, sf0001))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
