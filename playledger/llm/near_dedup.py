@@ -42,6 +42,8 @@ LIST_BLOCK = 2048
 FAMILY_BLOCK = 1_000_000
 #: Members of a large list or family that stand in each of its blocks.
 HUBS = 8
+#: Places of the table that tells which documents a family may hold: 64 to a row, so at most a million small rows.
+PLACES = 1 << 26
 
 _FACTORS = mixed(np.arange(COORDINATES)) | np.uint64(1)
 
@@ -254,6 +256,19 @@ def rare_postings(distinct: DataFrame, min_matches: int) -> DataFrame:
     )
 
 
+def likely_members(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose id is in ``members``, and perhaps a few others.
+
+    An id is looked up by a place that its hash gives, in a table small enough for every task however many
+    members there are. A join by id then need not shuffle the texts of all documents.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    row, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    # shiftleft takes its distance from a column only as SQL.
+    taken = members.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("taken"))
+    return documents.join(F.broadcast(taken), row == F.col("row")).where(F.getbit("taken", bit) == 1).select(*documents.columns)
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_similarity: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to, itself included) and ``kept`` (whether that is its own).
@@ -283,7 +298,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_similarity
         "families",
     )
     sizes = families.groupBy("group").agg(F.ceil(F.sum("weight") / FAMILY_BLOCK).alias("blocks"))
-    texts = documents.select("doc_id", "text")
+    texts = likely_members(documents.select("doc_id", "text"), families)
     components = connected_components(group_links(families.join(sizes, "group"), texts, FAMILY_BLOCK, similar))
     classes = distinct.select("set_digest", F.col("doc_id").alias("node")).join(components, "node", "left")
     return signed.join(

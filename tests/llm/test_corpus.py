@@ -118,6 +118,16 @@ def test_near_duplicates_match_all_pairs(spark, corpus, monkeypatch):
     assert rows_of(near_dedup.near_duplicates(table(spark, corpus), 3, 85), *columns) == expected
 
 
+def test_only_texts_that_may_have_near_copies_are_joined(spark, monkeypatch):
+    compared, read = near_dedup._compared, []
+    monkeypatch.setattr(near_dedup, "_compared", lambda p, v, link: read.append(v) or compared(p, v, link))
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(30))) for i in range(300)] + [(-7, "w5x0 w5x1 " + " ".join(f"w5x{k}" for k in range(30)))]
+    found = near_dedup.near_duplicates(table(spark, texts), 3, 85).where("NOT kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(5, -7)]
+    joined = {r.doc_id for values in read if "text" in values.columns for r in values.collect()}
+    assert {5, -7} <= joined and len(joined) < 10
+
+
 def test_work_in_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
     compared, placed = near_dedup._compared, []
     monkeypatch.setattr(near_dedup, "_compared", lambda p, *rest: placed.append(p.count()) or compared(p, *rest))
